@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import conform, marts
+from ledgerline.plans import conform, facts, marts
 from ledgerline.sources import staging
 from ledgerline.sources.tables import RawTables
 
@@ -62,6 +62,53 @@ def sku_scan_totals(spark: SparkSession, path: str) -> DataFrame:
     return marts.sku_scan_totals(RawTables(spark, path).scan_data)
 
 
+def order_fulfilment_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.order_fulfilment_facts(t.purchase_orders, t.shipments)
+
+
+def shipment_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.shipment_facts(t.shipments, t.purchase_orders)
+
+
+def shipment_line_shortfalls(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.shipment_line_shortfalls(t.shipments, t.purchase_orders)
+
+
+def receipt_discrepancies(spark: SparkSession, path: str) -> DataFrame:
+    return facts.receipt_discrepancies(RawTables(spark, path).shipments)
+
+
+def remittance_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.remittance_facts(t.remittances, t.deductions, t.disputes)
+
+
+def distribution_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.distribution_facts(t.distribution_log, t.stores, t.scan_data)
+
+
+def dtc_order_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.dtc_order_facts(t.storefront_events, t.product_master)
+
+
+def dtc_payment_fees(spark: SparkSession, path: str) -> DataFrame:
+    return facts.dtc_payment_fees(RawTables(spark, path).storefront_events)
+
+
+def dtc_reversal_facts(spark: SparkSession, path: str) -> DataFrame:
+    return facts.dtc_reversal_facts(RawTables(spark, path).storefront_events)
+
+
+def chargeback_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.chargeback_facts(t.chargebacks, t.trade_partners)
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]
