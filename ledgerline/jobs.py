@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import conform, facts, marts
+from ledgerline.plans import conform, dimensions, facts, marts
 from ledgerline.sources import staging
 from ledgerline.sources.tables import RawTables
 
@@ -109,6 +109,41 @@ def chargeback_facts(spark: SparkSession, path: str) -> DataFrame:
     return facts.chargeback_facts(t.chargebacks, t.trade_partners)
 
 
+
+def dim_products(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.dim_products(t.product_master, t.distribution_log, t.stores, t.purchase_orders)
+
+
+def dim_partners(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.dim_partners(t.trade_partners, t.stores, t.purchase_orders)
+
+
+def dtc_channel_summary(spark: SparkSession, path: str) -> DataFrame:
+    return dimensions.dtc_channel_summary(RawTables(spark, path).storefront_events)
+
+
+def category_benchmarks(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.category_benchmarks(t.scan_data, t.product_master)
+
+
+def shelf_space_cost(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.shelf_space_cost(t.product_master, t.distribution_log)
+
+
+def cannibalization_delta(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.cannibalization_delta(t.distribution_log, t.product_master, t.scan_data)
+
+
+def sku_loaded_contribution(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.sku_loaded_contribution(t.purchase_orders, t.trade_partners, t.product_master,
+                                              t.chargebacks, t.deductions)
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]
