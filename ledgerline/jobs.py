@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import conform, dimensions, facts, marts
+from ledgerline.functions.calendar import periods_frame
+from ledgerline.plans import checks, conform, dimensions, facts, marts, metrics
 from ledgerline.sources import staging
 from ledgerline.sources.tables import RawTables
 
@@ -144,6 +145,93 @@ def sku_loaded_contribution(spark: SparkSession, path: str) -> DataFrame:
     return dimensions.sku_loaded_contribution(t.purchase_orders, t.trade_partners, t.product_master,
                                               t.chargebacks, t.deductions)
 
+
+def data_quality_suite(spark: SparkSession, path: str) -> DataFrame:
+    return checks.data_quality_suite(RawTables(spark, path).all())
+
+
+def check_line_totals(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return checks.check_line_totals(t.purchase_orders, t.storefront_events)
+
+
+def check_net_within_gross(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_net_within_gross(RawTables(spark, path).remittances)
+
+
+def check_recovery_bounded(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return checks.check_recovery_bounded(t.deductions, t.disputes)
+
+
+def check_itemized_within_withheld(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return checks.check_itemized_within_withheld(t.remittances, t.deductions)
+
+
+def check_band_rates(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return checks.check_band_rates(t.purchase_orders, t.shipments, t.deductions, t.chargebacks, t.disputes)
+
+
+def unsupported_chargebacks(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return checks.unsupported_chargebacks(t.chargebacks, t.shipments, t.purchase_orders, t.trade_partners)
+
+
+def dispute_evidence_check(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return checks.dispute_evidence_check(t.disputes, t.deductions, t.shipments, t.trade_partners)
+
+
+def check_metric_consistency(spark: SparkSession, path: str) -> DataFrame:
+    """Wholesale and combined revenue must equal the sum of their channel parts."""
+    rel = spark.createDataFrame(checks.default_relations(), checks.RELATION_SCHEMA)
+    return checks.check_metric_consistency(revenue_metrics(spark, path), rel)
+
+
+def revenue_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.revenue_metrics(t.scan_data, t.purchase_orders, t.trade_partners, t.storefront_events,
+                                   t.remittances, periods_frame(spark))
+
+
+def volume_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.volume_metrics(t.scan_data, t.purchase_orders, t.product_master, t.storefront_events,
+                                  periods_frame(spark))
+
+
+def universe_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.universe_metrics(t.scan_data, t.product_master, t.trade_partners, t.stores, t.distribution_log,
+                                    periods_frame(spark))
+
+
+def trade_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.trade_metrics(t.deductions, t.remittances, t.chargebacks, t.disputes, periods_frame(spark))
+
+
+def distribution_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.distribution_metrics(t.distribution_log, t.scan_data, periods_frame(spark))
+
+
+def data_windows(spark: SparkSession, path: str) -> DataFrame:
+    return metrics.data_windows(RawTables(spark, path).all())
+
+
+def cost_margin_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.cost_margin_metrics(t.purchase_orders, t.product_master, periods_frame(spark))
+
+
+def working_capital_metrics(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return metrics.working_capital_metrics(t.purchase_orders, t.remittances, t.trade_partners, periods_frame(spark))
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]
