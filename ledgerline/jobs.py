@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import periods_frame
-from ledgerline.plans import checks, conform, dimensions, facts, marts, metrics
+from ledgerline.plans import checks, conform, dimensions, facts, marts, metrics, reports
+from ledgerline.session import scratch_path
 from ledgerline.sources import staging
 from ledgerline.sources.tables import RawTables
 
@@ -232,6 +233,81 @@ def working_capital_metrics(spark: SparkSession, path: str) -> DataFrame:
     return metrics.working_capital_metrics(t.purchase_orders, t.remittances, t.trade_partners, periods_frame(spark))
 
 
+def scan_revenue_report(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.scan_revenue_report(t.scan_data, t.stores)
+
+
+def order_revenue_report(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.order_revenue_report(t.purchase_orders, t.trade_partners, t.storefront_events)
+
+
+def payment_report(spark: SparkSession, path: str) -> DataFrame:
+    return reports.payment_report(RawTables(spark, path).remittances)
+
+
+def deduction_report(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.deduction_report(t.deductions, t.disputes)
+
+
+def dtc_revenue_report(spark: SparkSession, path: str) -> DataFrame:
+    return reports.dtc_revenue_report(RawTables(spark, path).storefront_events)
+
+
+def quarterly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.quarterly_revenue(t.purchase_orders, t.storefront_events, t.scan_data, t.stores)
+
+
+def trailing_weeks_revenue(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.trailing_weeks_revenue(t.scan_data, t.stores)
+
+
+def all_in_trade_cost(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.all_in_trade_cost(t.scan_data, t.stores, t.trade_partners, t.deductions)
+
+
+def chargeback_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.chargeback_breakdown(t.chargebacks, t.trade_partners, t.storefront_events)
+
+
+def deduction_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.deduction_breakdown(t.deductions, t.trade_partners)
+
+
+def dispute_recovery_by_tier(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.dispute_recovery_by_tier(t.disputes, t.deductions, t.trade_partners)
+
+
+def remittance_waterfall(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.remittance_waterfall(t.remittances, t.trade_partners, t.deductions)
+
+
+def fulfilment_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.fulfilment_summary(t.shipments, t.purchase_orders, t.trade_partners)
+
+
+def revenue_report(spark: SparkSession, path: str) -> DataFrame:
+    """The long revenue table built from all window reports and the quarterly view."""
+    return reports.revenue_report(scan_revenue_report(spark, path), order_revenue_report(spark, path),
+                                  payment_report(spark, path), deduction_report(spark, path),
+                                  dtc_revenue_report(spark, path), quarterly_revenue(spark, path))
+
+
+def export_revenue_report(spark: SparkSession, path: str) -> DataFrame:
+    """Write the long revenue report as CSV and nested JSON below the checkpoint folder."""
+    return reports.export_revenue_report(revenue_report(spark, path), scratch_path(spark, "revenue-report"))
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]
