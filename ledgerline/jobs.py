@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import periods_frame
-from ledgerline.plans import checks, conform, dimensions, facts, marts, metrics, reports
+from ledgerline.plans import checks, conform, costing, dimensions, facts, marts, metrics, reports, rules
 from ledgerline.session import scratch_path
 from ledgerline.sources import staging
 from ledgerline.sources.tables import RawTables
@@ -308,6 +308,67 @@ def export_revenue_report(spark: SparkSession, path: str) -> DataFrame:
     return reports.export_revenue_report(revenue_report(spark, path), scratch_path(spark, "revenue-report"))
 
 
+def monthly_units(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.monthly_units(t.purchase_orders, t.storefront_events)
+
+
+def freight_allocation(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.freight_allocation(t.product_master, t.purchase_orders, t.storefront_events)
+
+
+def overhead_allocation(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.overhead_allocation(t.purchase_orders, t.storefront_events)
+
+
+def coverage_drops(spark: SparkSession, path: str) -> DataFrame:
+    return costing.coverage_drops(RawTables(spark, path).scan_data)
+
+
+def top_deauthorized(spark: SparkSession, path: str) -> DataFrame:
+    return costing.top_deauthorized(RawTables(spark, path).distribution_log)
+
+
+def point_in_time_quality(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.point_in_time_quality(t.shipments, t.product_master)
+
+
+def deduction_exposure(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return rules.deduction_exposure(t.shipments, t.purchase_orders, t.trade_partners)
+
+
+def chargeback_exposure(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return rules.chargeback_exposure(t.shipments, t.purchase_orders, t.trade_partners)
+
+
+def expected_remittances(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return rules.expected_remittances(t.purchase_orders, t.deductions, t.chargebacks, t.trade_partners)
+
+
+def evidence_tiers(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return rules.evidence_tiers(t.disputes, t.deductions, t.shipments, t.product_master, t.purchase_orders,
+                                t.trade_partners)
+
+
+def payout_batches(spark: SparkSession, path: str) -> DataFrame:
+    return rules.payout_batches(RawTables(spark, path).storefront_events)
+
+
+def barcode_audit(spark: SparkSession, path: str) -> DataFrame:
+    return rules.barcode_audit(RawTables(spark, path).product_master)
+
+
+def product_completeness(spark: SparkSession, path: str) -> DataFrame:
+    return rules.product_completeness(RawTables(spark, path).product_master)
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]

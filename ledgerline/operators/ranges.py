@@ -37,19 +37,36 @@ def fill_periods(per_period: DataFrame, periods: DataFrame, bases: Sequence[str]
             .withColumn(value_col, F.coalesce(F.col(value_col), F.lit(zero).cast(per_period.schema[value_col].dataType))))
 
 
-def asof_backward(events: DataFrame, history: DataFrame, keys: Sequence[str],
-                  event_date: str, history_date: str) -> DataFrame:
-    """Left as-of join: each event row gets the latest history row with
-    ``history_date <= event_date`` for the same keys (null columns if none).
+def asof_backward(events: DataFrame, history: DataFrame, keys: Sequence[str], event_date: str, history_date: str,
+                  how: str = "inner", bucket_months: bool = False) -> DataFrame:
+    """As-of join: each event row gets the latest history row with ``history_date <=
+    event_date`` for the same keys (``how="left"`` keeps events with none, as nulls).
 
     History rows become ``[history_date, next history_date)`` intervals, then an equi-join
-    on the keys with a range residual picks exactly one interval per event.
+    on the keys with a range residual picks exactly one interval per event.  With
+    ``bucket_months`` each interval is also split by calendar month and the month joins as
+    part of the key, so a key with a long event history (one hot SKU) spreads over many
+    join partitions instead of one.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(history_date)
     intervals = history.withColumn("_valid_to", F.lead(history_date).over(w))
-    cond = [events[k] == intervals[k] for k in keys]
-    cond.append(intervals[history_date] <= events[event_date])
-    cond.append(intervals["_valid_to"].isNull() | (intervals["_valid_to"] > events[event_date]))
-    joined = events.join(intervals, cond, "left")
-    return joined.drop(*[intervals[k] for k in keys]).drop("_valid_to")
+    ev = events
+    join_keys = list(keys)
+    if bucket_months:
+        horizon = events.agg(F.max(event_date).alias("_horizon"))
+        last = F.coalesce(F.date_sub("_valid_to", 1), F.col("_horizon"))
+        intervals = (intervals.crossJoin(F.broadcast(horizon))
+                     .withColumn("_month", F.explode(F.sequence(
+                         F.trunc(history_date, "month"),
+                         F.greatest(F.trunc(history_date, "month"), F.trunc(last, "month")),
+                         F.expr("INTERVAL 1 MONTH"))))
+                     .drop("_horizon"))
+        ev = events.withColumn("_month", F.trunc(event_date, "month"))
+        join_keys.append("_month")
+    cond = [ev[k] == intervals[k] for k in join_keys]
+    cond.append(intervals[history_date] <= ev[event_date])
+    cond.append(intervals["_valid_to"].isNull() | (intervals["_valid_to"] > ev[event_date]))
+    joined = ev.join(intervals, cond, how)
+    out = joined.drop(*[intervals[k] for k in join_keys]).drop("_valid_to")
+    return out.drop("_month") if bucket_months else out
