@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.calendar import periods_frame
-from ledgerline.plans import checks, conform, costing, dimensions, facts, marts, metrics, reports, rules
+from ledgerline.plans import analyses, checks, conform, costing, dimensions, facts, marts, metrics, reports, rules
 from ledgerline.session import scratch_path
 from ledgerline.sources import staging
 from ledgerline.sources.tables import RawTables
@@ -369,6 +369,50 @@ def product_completeness(spark: SparkSession, path: str) -> DataFrame:
     return rules.product_completeness(RawTables(spark, path).product_master)
 
 
+def growth_decomposition(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.growth_decomposition(RawTables(spark, path).scan_data)
+
+
+def seasonality_index(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.seasonality_index(RawTables(spark, path).scan_data)
+
+
+def sku_dispersion(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return analyses.sku_dispersion(t.scan_data, t.product_master)
+
+
+def scan_arrival_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return analyses.scan_arrival_audit(t.scan_data, t.stores)
+
+
+def web_customer_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.web_customer_sessions(RawTables(spark, path).storefront_events)
+
+
+def approx_monthly_customers(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return analyses.approx_monthly_customers(t.storefront_events, t.scan_data)
+
+
+def approx_velocity_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.approx_velocity_quantiles(RawTables(spark, path).scan_data)
+
+
+def demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.demand_forecast(RawTables(spark, path).scan_data)
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> DataFrame:
+    return analyses.table_fingerprint(RawTables(spark, path).all())
+
+
+def retired_term_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Search the document table for the default retired terms."""
+    return analyses.retired_term_scan(spark.read.parquet(f"{path.rstrip('/')}/documents.parquet"))
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]
