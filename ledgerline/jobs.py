@@ -8,11 +8,14 @@ default parameters (as-of date, periods, thresholds).  Call the model functions
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import periods_frame
 from ledgerline.plans import analyses, checks, conform, costing, dimensions, facts, marts, metrics, reports, rules
 from ledgerline.session import scratch_path
-from ledgerline.sources import staging
+from ledgerline.sources import copy as copying
+from ledgerline.sources import maintenance, staging
+from ledgerline.streaming import feeds
 from ledgerline.sources.tables import RawTables
 
 
@@ -413,6 +416,74 @@ def retired_term_scan(spark: SparkSession, path: str) -> DataFrame:
     return analyses.retired_term_scan(spark.read.parquet(f"{path.rstrip('/')}/documents.parquet"))
 
 
+def copy_tables_resumable(spark: SparkSession, path: str) -> DataFrame:
+    """Copy every raw table to a fresh target below the checkpoint folder."""
+    return copying.copy_tables(spark, RawTables(spark, path).all(), scratch_path(spark, "copy"))
+
+
+def reconcile_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Copy the raw tables, then reconcile row counts between the source and the copy."""
+    target = scratch_path(spark, "copy")
+    source = RawTables(spark, path).all()
+    copying.copy_tables(spark, source, target)
+    copied = {name: spark.read.parquet(f"{target}/{name}") for name in source}
+    return copying.reconcile_row_counts(source, copied)
+
+
+def _arrival_batches(df: DataFrame, ts_col: str) -> list[DataFrame]:
+    """Split a feed into arrival batches by the year of its arrival timestamp."""
+    years = sorted(r[0] for r in df.select(F.year(ts_col)).distinct().collect())
+    return [df.filter(F.year(ts_col) == y) for y in years]
+
+
+def merge_scan_restatements(spark: SparkSession, path: str) -> DataFrame:
+    """Build the current weekly scan table by merging the feed in arrival batches; each
+    batch's result is written out, which also cuts the plan lineage between batches."""
+    out = scratch_path(spark, "current-scans")
+    current = seen = None
+    for i, batch in enumerate(_arrival_batches(RawTables(spark, path).scan_data, "received_at")):
+        current, seen = maintenance.merge_scan_batch(current, seen, batch)
+        current.write.mode("overwrite").parquet(f"{out}/v{i}/current")
+        seen.write.mode("overwrite").parquet(f"{out}/v{i}/seen")
+        current, seen = spark.read.parquet(f"{out}/v{i}/current"), spark.read.parquet(f"{out}/v{i}/seen")
+    return current
+
+
+def merge_dispute_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Build the current dispute table by merging the change feed in arrival batches."""
+    out = scratch_path(spark, "current-disputes")
+    current = None
+    for i, batch in enumerate(_arrival_batches(RawTables(spark, path).disputes, "updated_at")):
+        current = maintenance.merge_dispute_batch(current, batch)
+        current.write.mode("overwrite").parquet(f"{out}/v{i}")
+        current = spark.read.parquet(f"{out}/v{i}")
+    return current
+
+
+def dedupe_storefront_events(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the webhook feed into a clean event log with delivery counts."""
+    work = scratch_path(spark, "event-intake")
+    source = f"{path.rstrip('/')}/storefront_events*.parquet"
+    feeds.run_event_intake(spark, source, f"{work}/sink", f"{work}/checkpoint")
+    return feeds.event_intake_result(spark, f"{work}/sink")
+
+
+def web_revenue_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the webhook feed into hourly web revenue."""
+    work = scratch_path(spark, "web-revenue")
+    source = f"{path.rstrip('/')}/storefront_events*.parquet"
+    feeds.run_web_revenue(spark, source, f"{work}/sink", f"{work}/checkpoint")
+    return feeds.web_revenue_result(spark, f"{work}/sink")
+
+
+def stream_scan_current_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the scan feed into SKU totals over current (restated) rows."""
+    work = scratch_path(spark, "scan-totals")
+    source = f"{path.rstrip('/')}/scan_data*.parquet"
+    feeds.run_scan_totals(spark, source, f"{work}/sink", f"{work}/checkpoint")
+    return feeds.scan_totals_result(spark, f"{work}/sink")
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]

@@ -8,7 +8,8 @@ import importlib
 
 from ledgerline import jobs
 
-MODULES = ["ledgerline.sources.staging", "ledgerline.plans.conform", "ledgerline.plans.marts",
+MODULES = ["ledgerline.sources.staging", "ledgerline.sources.maintenance", "ledgerline.sources.copy",
+           "ledgerline.streaming.feeds", "ledgerline.plans.conform", "ledgerline.plans.marts",
            "ledgerline.plans.facts", "ledgerline.plans.dimensions", "ledgerline.plans.checks",
            "ledgerline.plans.metrics", "ledgerline.plans.reports", "ledgerline.plans.costing",
            "ledgerline.plans.rules", "ledgerline.plans.analyses"]
