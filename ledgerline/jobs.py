@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import periods_frame
-from ledgerline.plans import analyses, checks, conform, costing, dimensions, facts, marts, metrics, reports, rules
+from ledgerline.plans import (analyses, checks, conform, costing, dimensions, facts, marts, metrics, reports, rules,
+                              warehouse)
 from ledgerline.session import scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
@@ -484,6 +485,11 @@ def stream_scan_current_totals(spark: SparkSession, path: str) -> DataFrame:
     return feeds.scan_totals_result(spark, f"{work}/sink")
 
 
+def nightly_warehouse_build(spark: SparkSession, path: str) -> DataFrame:
+    """Gate on the quality suite, then publish every model below the checkpoint folder."""
+    return warehouse.nightly_warehouse_build(spark, RawTables(spark, path).all(), scratch_path(spark, "warehouse"))
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]

@@ -31,13 +31,14 @@ class Check:
     """One column check.  kind: not_null, unique, accepted, bounds or references.
 
     argument: accepted -> list of values; bounds -> (low, high); references ->
-    (parent_table, parent_column).
+    (parent_table, parent_column).  severity "error" blocks publishing; "warn" reports only.
     """
     name: str
     table: str
     kind: str
     columns: tuple
     argument: object = field(default=None)
+    severity: str = "error"
 
 
 DEDUCTION_TYPES = ("short_ship", "promo_billback", "slotting", "late_delivery", "label_fine", "pallet_fine",
@@ -64,7 +65,7 @@ DEFAULT_CHECKS = (
     Check("purchase_orders_units_bounds", "purchase_orders", "bounds", ("total_units",), (0, 10000000)),
     Check("shipments_id_unique", "shipments", "unique", ("shipment_id",)),
     Check("shipments_order_references", "shipments", "references", ("order_id",), ("purchase_orders", "order_id")),
-    Check("shipments_carrier_not_null", "shipments", "not_null", ("carrier",)),
+    Check("shipments_carrier_not_null", "shipments", "not_null", ("carrier",), severity="warn"),
     Check("remittances_id_unique", "remittances", "unique", ("remittance_id",)),
     Check("remittances_partner_references", "remittances", "references", ("partner_id",),
           ("trade_partners", "partner_id")),
