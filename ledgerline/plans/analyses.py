@@ -260,23 +260,27 @@ def demand_forecast(scan_data: DataFrame, horizon: int = 4, level_weeks: int = 8
 
 
 def forecast_backtest(scan_data: DataFrame, holdout_weeks: int = 4, level_weeks: int = 8) -> DataFrame:
-    """Held-out accuracy: forecast the last ``holdout_weeks`` weeks from the weeks before
-    and compare with the actual current scans.  Returns one row with the weighted absolute
-    percentage error of the forecast and of a zero-change (last-level) baseline."""
+    """Held-out accuracy: forecast the last ``holdout_weeks`` weeks from the weeks before and
+    compare with the actual current scans (a missing row counts as 0 units).
+
+    Store-level demand is intermittent, so accuracy is given as root mean squared error
+    beside that of an all-zero forecast, and as weighted absolute percentage error of the
+    SKU-week totals.
+    """
+    import datetime as dt
     s = current_scans(scan_data, ["units_sold"])
     last = s.agg(F.max("week_ending").alias("last_week")).first()["last_week"]
-    import datetime as dt
     cutoff = last - dt.timedelta(days=7 * holdout_weeks)
     fc = demand_forecast(scan_data, horizon=holdout_weeks, level_weeks=level_weeks, cutoff=cutoff)
     actual = s.filter(F.col("week_ending") > F.lit(cutoff)).select("sku", "store_id", "week_ending", "units_sold")
     d = fc.join(actual, ["sku", "store_id", "week_ending"], "full").fillna(0, ["units_sold", "forecast_units"])
-    base = (s.filter((F.col("week_ending") <= F.lit(cutoff))
-                     & (F.col("week_ending") > F.lit(cutoff - dt.timedelta(days=7 * level_weeks))))
-            .groupBy("sku", "store_id").agg((F.sum("units_sold") / level_weeks).alias("naive")))
-    d = d.join(base, ["sku", "store_id"], "left").fillna(0, ["naive"])
-    return d.agg((F.sum(F.abs(F.col("forecast_units") - F.col("units_sold"))) / F.sum(F.abs("units_sold"))).alias("wape"),
-                 (F.sum(F.abs(F.col("naive") - F.col("units_sold"))) / F.sum(F.abs("units_sold"))).alias("naive_wape"),
-                 F.count("*").alias("cells"))
+    err = F.col("forecast_units") - F.col("units_sold")
+    cells = d.agg(F.sqrt(F.avg(err * err)).alias("rmse"),
+                  F.sqrt(F.avg(F.col("units_sold") * F.col("units_sold"))).alias("zero_rmse"),
+                  F.count("*").alias("cells"))
+    sku = d.groupBy("sku", "week_ending").agg(F.sum("forecast_units").alias("f"), F.sum("units_sold").alias("a"))
+    wape = sku.agg((F.sum(F.abs(F.col("f") - F.col("a"))) / F.sum(F.abs("a"))).alias("sku_week_wape"))
+    return cells.crossJoin(wape)
 
 
 # --- fingerprints ----------------------------------------------------------------------------
@@ -329,6 +333,24 @@ def _glob_regex(glob: str) -> str:
     return fnmatch.translate(glob)
 
 
+# Case folding beyond lower-casing: letters whose folded form differs from their lower case.
+FOLD_EXTRA = (("ß", "ss"), ("ς", "σ"))
+
+
+def fold_text(text: str) -> str:
+    out = text.lower()
+    for a, b in FOLD_EXTRA:
+        out = out.replace(a, b)
+    return out
+
+
+def fold_column(c: F.Column) -> F.Column:
+    out = F.lower(c)
+    for a, b in FOLD_EXTRA:
+        out = F.regexp_replace(out, a, b)
+    return out
+
+
 def retired_term_scan(documents: DataFrame, terms: Sequence[tuple] = DEFAULT_TERMS,
                       exclusions: Sequence[str] = DEFAULT_EXCLUSIONS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Find retired terms in documents: case-folded literal search per line.
@@ -345,11 +367,11 @@ def retired_term_scan(documents: DataFrame, terms: Sequence[tuple] = DEFAULT_TER
     for g in exclusions:
         keep = keep & ~path.rlike(_glob_regex(g))
     docs = documents.filter(keep).select("doc_id", path.alias("path"), "text")
-    term_arr = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(t.upper().lower()).alias("folded"),
+    term_arr = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(fold_text(t)).alias("folded"),
                                   F.lit(_glob_regex(g) if g else None).cast("string").alias("exc"))
                          for t, g in terms])
     lines = docs.select("doc_id", "path", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    folded = F.lower(F.upper(F.col("line")))
+    folded = fold_column(F.col("line"))
     hits = lines.select("doc_id", "path", "pos", "line", F.explode(F.filter(
         term_arr, lambda t: F.instr(folded, t["folded"]) > 0)).alias("t"))
     # Per-term exceptions: a hit is dropped when the document path matches the term's glob.
