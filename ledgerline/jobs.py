@@ -490,6 +490,11 @@ def nightly_warehouse_build(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.nightly_warehouse_build(spark, RawTables(spark, path).all(), scratch_path(spark, "warehouse"))
 
 
+def forecast_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """Held-out accuracy of the weekly demand forecast over the last four weeks of scans."""
+    return analyses.forecast_backtest(RawTables(spark, path).scan_data)
+
+
 def _job_names():
     return [n for n, f in globals().items() if callable(f) and not n.startswith("_")
             and getattr(f, "__module__", None) == __name__]
