@@ -172,9 +172,12 @@ def channel_contribution(purchase_orders: DataFrame, trade_partners: DataFrame,
     rec = cur.join(ded.select("deduction_id", "channel"), "deduction_id")
     fines = chargebacks.join(chan, "partner_id")
     ev = distinct_events(storefront_events, ["event_type", "amount", "processing_fee", "platform_fee",
-                                              "fulfillment_cost", "lines"]).withColumn("channel", F.lit("dtc"))
+                                              "fulfillment_cost"]).withColumn("channel", F.lit("dtc"))
     created = ev.filter(F.col("event_type") == "order_created")
-    web_lines = (created.select("channel", F.explode("lines").alias("l"))
+    # Line lists are deduplicated on their own, for order events only.
+    created_lines = distinct_events(storefront_events.filter(F.col("event_type") == "order_created"), ["lines"]) \
+        .withColumn("channel", F.lit("dtc"))
+    web_lines = (created_lines.select("channel", F.explode("lines").alias("l"))
                  .select("channel", F.col("l.sku").alias("sku"), F.col("l.quantity").alias("q"))
                  .join(cogs, "sku").withColumn("c", F.col("q") * F.col("cogs_per_unit")))
     et = F.col("event_type")

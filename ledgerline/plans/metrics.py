@@ -253,18 +253,20 @@ def distribution_metrics(distribution_log: DataFrame, scan_data: DataFrame, peri
     """Authorization starts, ends, active count at period end, voids and share selling.
 
     Overlap treats a null deauthorized_date as open.  Scans of any version count as
-    selling, but only for authorized pairs.
+    selling, but only for authorized pairs.  The counters work on authorizations reduced
+    to one row per (authorized_date, deauthorized_date) pair of dates, joined to the
+    broadcast period list with range conditions.
     """
     p = F.broadcast(periods)
     a = distribution_log.select("sku", "store_id", "authorized_date", "deauthorized_date")
     ad, dd = F.col("authorized_date"), F.col("deauthorized_date")
-    # Every authorization touches every period through the three counters, so this
-    # product is (authorizations x periods) with periods a small broadcast parameter.
-    ap = a.crossJoin(p)
-    counts = ap.groupBy("period").agg(
-        F.count_if(ad.between(F.col("start_date"), F.col("end_date"))).alias("starts"),
-        F.count_if(dd.between(F.col("start_date"), F.col("end_date"))).alias("ends"),
-        F.count_if((ad <= F.col("end_date")) & (dd.isNull() | (dd > F.col("end_date")))).alias("active_at_end"))
+    spans = a.groupBy("authorized_date", "deauthorized_date").agg(F.count("*").alias("n"))
+    starts = (spans.join(p, ad.between(p["start_date"], p["end_date"])).groupBy("period")
+              .agg(F.sum("n").alias("starts")))
+    ends = (spans.join(p, dd.between(p["start_date"], p["end_date"])).groupBy("period")
+            .agg(F.sum("n").alias("ends")))
+    active = (spans.join(p, (ad <= p["end_date"]) & (dd.isNull() | (dd > p["end_date"]))).groupBy("period")
+              .agg(F.sum("n").alias("active_at_end")))
     overlap = (a.join(p, (ad <= p["end_date"]) & (dd.isNull() | (dd >= p["start_date"])))
                .select("period", "sku", "store_id").distinct())
     scanned = (scan_data.select(F.col("week_ending").alias("day"), "sku", "store_id").distinct()
@@ -273,7 +275,9 @@ def distribution_metrics(distribution_log: DataFrame, scan_data: DataFrame, peri
     pairs = flagged.groupBy("period").agg(
         F.count("*").alias("overlapping_pairs"), F.count_if(F.col("selling").isNull()).alias("voids"),
         F.count_if(F.col("selling").isNotNull()).alias("selling_pairs"))
-    d = periods.select("period").join(counts, "period", "left").join(pairs, "period", "left")
+    d = periods.select("period")
+    for side in (starts, ends, active, pairs):
+        d = d.join(side, "period", "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
