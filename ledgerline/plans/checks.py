@@ -474,3 +474,21 @@ def check_metric_consistency(metrics: DataFrame, relations: DataFrame, tolerance
 
 def events_for_line_check(storefront_events: DataFrame) -> DataFrame:
     return distinct_events(storefront_events, ["event_type", "order_id", "lines"])
+
+
+CHECK_BAND_RATES_SQL = f"""
+WITH {CURRENT_DISPUTES_CTE},
+sh AS (SELECT order_id, sum(units_shipped) su FROM shipments GROUP BY 1),
+f AS (SELECT partner_id, round(CAST(sum(su) AS DECIMAL(28,8)) / sum(total_units), 4) v
+      FROM purchase_orders JOIN sh USING (order_id) GROUP BY 1 HAVING sum(total_units) > 0),
+l AS (SELECT round(CAST(COALESCE((SELECT sum(amount) FROM deductions), 0) + COALESCE((SELECT sum(amount) FROM chargebacks), 0)
+                   AS DECIMAL(28,8)) / (SELECT sum(total_value) FROM purchase_orders), 4) v),
+c AS (SELECT * FROM (VALUES ('strong', 0.65), ('moderate', 0.27), ('weak', 0.13)) t(tier, e)),
+r AS (SELECT x.evidence_quality tier, round(CAST(sum(COALESCE(x.recovered_amount, 0)) AS DECIMAL(28,8)) / sum(d.amount), 4) v
+      FROM current_disputes x JOIN deductions d USING (deduction_id) WHERE x.outcome <> 'pending' GROUP BY 1
+      HAVING sum(d.amount) > 0)
+SELECT 'fill_rate', partner_id, v, 0.85, 1.0 FROM f WHERE v < 0.85 OR v > 1.0
+UNION ALL SELECT 'trade_leakage', 'wholesale', v, 0.01, 0.09 FROM l WHERE v < 0.01 OR v > 0.09
+UNION ALL SELECT 'recovery_rate', tier, v, round(e - 0.03, 4), round(e + 0.03, 4) FROM r JOIN c USING (tier)
+          WHERE v < round(e - 0.03, 4) OR v > round(e + 0.03, 4)
+"""

@@ -599,3 +599,22 @@ def export_revenue_report(report: DataFrame, path: str) -> DataFrame:
     n_json = spark.read.json(json_path).count()
     return spark.createDataFrame([("csv", csv_path, n_csv), ("json", json_path, n_json)],
                                  "format string, path string, rows bigint")
+
+
+ALL_IN_TRADE_COST_SQL = f"""
+WITH {CURRENT_SCANS_CTE},
+wk AS (SELECT DISTINCT week_ending FROM scan_data ORDER BY week_ending DESC LIMIT 52),
+s AS (SELECT c.*, st.retailer_id FROM current_scans c JOIN wk USING (week_ending) LEFT JOIN stores st USING (store_id)),
+per AS (SELECT retailer_id, sum(dollars_sold) d FROM s WHERE retailer_id IS NOT NULL GROUP BY 1),
+r AS (SELECT per.*, t.trade_spend_pct FROM per LEFT JOIN trade_partners t ON t.partner_id = per.retailer_id),
+x AS (SELECT (SELECT sum(dollars_sold) FROM s) rev,
+             COALESCE((SELECT sum(CAST(d AS DOUBLE) * CAST(trade_spend_pct AS DOUBLE)) FROM r), 0) st,
+             (SELECT count(*) FROM r WHERE d IS NOT NULL AND d <> 0 AND trade_spend_pct IS NULL) unrated,
+             CAST(COALESCE((SELECT sum(amount) FROM deductions WHERE deduction_type <> 'promo_billback'), 0) AS DOUBLE) / 3 w)
+SELECT CASE WHEN unrated = 0 THEN CAST(rev AS DECIMAL(24,2)) END, CASE WHEN unrated = 0 THEN st END,
+       CASE WHEN unrated = 0 THEN w END, CASE WHEN unrated = 0 THEN st + w END,
+       CASE WHEN unrated = 0 AND rev > 0 THEN round(st / CAST(rev AS DOUBLE), 4) END,
+       CASE WHEN unrated = 0 AND rev > 0 THEN round(w / CAST(rev AS DOUBLE), 4) END,
+       CASE WHEN unrated = 0 AND rev > 0 THEN round((st + w) / CAST(rev AS DOUBLE), 4) END, unrated > 0
+FROM x
+"""
