@@ -154,18 +154,31 @@ SESSION_GAP_DAYS = 30
 
 def web_customer_sessions(storefront_events: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
     """Group each customer's web orders into buying sessions split by more than
-    ``gap_days`` of inactivity.  Customers are trimmed, lower-cased emails."""
+    ``gap_days`` of inactivity.  Customers are trimmed, lower-cased emails.
+
+    Orders first collapse to one row per customer and time bucket (a day, or the gap
+    itself when it is shorter): two orders in one bucket are never more than the gap
+    apart, so they always share a session.  The per-customer window then orders at most
+    one row per active bucket, so a customer with a huge order count costs no more than
+    its number of active days, and the collapse runs as a partial aggregation map-side.
+    """
+    gap_us = gap_days * 86400 * 1000000
+    bucket_us = min(gap_us, 86400 * 1000000)
     orders = (distinct_events(storefront_events.filter(F.col("event_type") == "order_created"),
                               ["occurred_at", "email", "amount"])
               .filter(F.col("email").isNotNull()).withColumn("customer", norm_key("email")))
-    w = Window.partitionBy("customer").orderBy("occurred_at", "event_id")
-    gap = F.unix_micros(F.col("occurred_at").cast("timestamp")) - F.unix_micros(
-        F.lag("occurred_at").over(w).cast("timestamp"))
-    flagged = orders.withColumn("new", F.when(gap.isNull() | (gap > F.lit(gap_days * 86400 * 1000000)), 1).otherwise(0))
+    us = F.unix_micros(F.col("occurred_at").cast("timestamp"))
+    buckets = orders.groupBy("customer", F.floor(us / F.lit(bucket_us)).alias("bucket")).agg(
+        F.min("occurred_at").alias("first_order"), F.max("occurred_at").alias("last_order"),
+        F.count("*").alias("orders"), F.sum("amount").alias("value"))
+    w = Window.partitionBy("customer").orderBy("bucket")
+    gap = F.unix_micros(F.col("first_order").cast("timestamp")) - F.unix_micros(
+        F.lag("last_order").over(w).cast("timestamp"))
+    flagged = buckets.withColumn("new", F.when(gap.isNull() | (gap > F.lit(gap_us)), 1).otherwise(0))
     sess = flagged.withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     return sess.groupBy("customer", "session").agg(
-        F.min("occurred_at").alias("first_order"), F.max("occurred_at").alias("last_order"),
-        F.count("*").alias("orders"), F.sum("amount").cast(D24).alias("value"))
+        F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+        F.sum("orders").alias("orders"), F.sum("value").cast(D24).alias("value"))
 
 
 WEB_CUSTOMER_SESSIONS_SQL = f"""

@@ -155,6 +155,57 @@ def test_web_sessions_split_on_thirty_day_gaps(spark):
     assert got == [("a@x.com", 1, 2, Decimal("15.00")), ("a@x.com", 2, 1, Decimal("7.00"))]
 
 
+def _brute_sessions(rows, gap):
+    """Sessions by walking each customer's orders in time order."""
+    seen, by_customer = set(), {}
+    for eid, etype, ts, email, amount in rows:
+        if etype != "order_created" or email is None or eid in seen:
+            continue
+        seen.add(eid)
+        by_customer.setdefault(email.strip().lower(), []).append((ts, amount))
+    out = []
+    for c, orders in by_customer.items():
+        orders.sort()
+        n, prev, acc = 0, None, None
+        for ts, amount in orders:
+            if prev is None or ts - prev > gap:
+                if acc:
+                    out.append(acc)
+                n += 1
+                acc = [c, n, ts, ts, 0, Decimal("0")]
+            acc[3], acc[4], acc[5] = ts, acc[4] + 1, acc[5] + amount
+            prev = ts
+        out.append(acc)
+    return sorted(tuple(a) for a in out)
+
+
+def test_web_sessions_match_brute_force_with_a_hot_customer(spark):
+    rnd = random.Random(7)
+    base = TS(2024, 1, 1)
+    rows = []
+    # One customer holds most orders, many on the same day; gaps of exactly 30 days and of
+    # 30 days plus a second sit on both sides of the boundary.
+    for i in range(400):
+        rows.append((f"h{i}", "order_created", base + dt.timedelta(days=rnd.choice([0, 0, 0, 1, 45, 90]),
+                                                                    seconds=rnd.randrange(86400)),
+                     "Hot@x.com", Decimal(rnd.randrange(1, 999)) / 100))
+    rows += [("b1", "order_created", base, "b@x.com", Decimal("1")),
+             ("b2", "order_created", base + dt.timedelta(days=30), "b@x.com", Decimal("2")),
+             ("b3", "order_created", base + dt.timedelta(days=60, seconds=1), "B@x.com", Decimal("3")),
+             ("b3", "order_created", base + dt.timedelta(days=60, seconds=1), "B@x.com", Decimal("3")),
+             ("c1", "order_created", base, None, Decimal("4")),
+             ("c2", "refund_issued", base, "b@x.com", Decimal("5"))]
+    for i in range(200):
+        rows.append((f"r{i}", "order_created", base + dt.timedelta(days=rnd.randrange(400), hours=rnd.randrange(24)),
+                     f"u{rnd.randrange(20)}@x.com", Decimal(rnd.randrange(1, 999)) / 100))
+    df = spark.createDataFrame(rows, "event_id string, event_type string, occurred_at timestamp_ntz, email string, "
+                                     "amount decimal(10,2)")
+    got = sorted((r.customer, r.session, r.first_order, r.last_order, r.orders, r.value)
+                 for r in analyses.web_customer_sessions(df).collect())
+    assert got == _brute_sessions(rows, dt.timedelta(days=30))
+    assert [g[1] for g in got if g[0] == "b@x.com"] == [1, 2]
+
+
 def test_approx_counts_exact_when_small_and_close_when_large(spark):
     emails = [(f"e{i}", "order_created", TS(2024, 1 + (i % 2), 3), f"c{i % 5000}@x") for i in range(20000)]
     ev = spark.createDataFrame(emails, "event_id string, event_type string, occurred_at timestamp_ntz, email string")
