@@ -317,6 +317,19 @@ def monthly_units(spark: SparkSession, path: str) -> DataFrame:
     return costing.monthly_units(t.purchase_orders, t.storefront_events)
 
 
+def margin_ladder(spark: SparkSession, path: str) -> DataFrame:
+    """All-time margins from gross to fully loaded, from the channel contribution and the
+    freight and overhead allocations."""
+    t = RawTables(spark, path)
+    return metrics.margin_ladder(channel_contribution(spark, path), freight_allocation(spark, path),
+                                 overhead_allocation(spark, path), t.product_master)
+
+
+def dim_stores(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return dimensions.dim_stores(t.stores, t.trade_partners)
+
+
 def freight_allocation(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
     return costing.freight_allocation(t.product_master, t.purchase_orders, t.storefront_events)

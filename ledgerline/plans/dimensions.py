@@ -81,6 +81,20 @@ FROM trade_partners p LEFT JOIN s USING (partner_id) LEFT JOIN o USING (partner_
 """
 
 
+def dim_stores(stores: DataFrame, trade_partners: DataFrame) -> DataFrame:
+    """Store dimension: each store with its retailer's name, chain, region, state and
+    volume tier.  Stores of retailers missing from the partner table drop out."""
+    retailers = trade_partners.select(F.col("partner_id").alias("retailer_id"), F.col("partner_name").alias("retailer"))
+    return stores.join(retailers, "retailer_id").select("store_id", "retailer_id", "retailer", "chain_name", "region",
+                                                         "state", "volume_tier")
+
+
+DIM_STORES_SQL = """
+SELECT s.store_id, s.retailer_id, p.partner_name, s.chain_name, s.region, s.state, s.volume_tier
+FROM stores s JOIN trade_partners p ON p.partner_id = s.retailer_id
+"""
+
+
 def dtc_channel_summary(storefront_events: DataFrame) -> DataFrame:
     """One-row web-store summary; a global aggregate, so it has one row even when empty."""
     ev = distinct_events(storefront_events, ["event_type", "order_id", "occurred_at", "email", "amount"])

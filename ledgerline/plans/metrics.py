@@ -18,6 +18,8 @@ from ledgerline.functions.calendar import DEFAULT_PERIODS, periods_frame, period
 from ledgerline.operators.ranges import by_period, fill_periods
 from ledgerline.operators.versions import current_disputes, current_scans, distinct_events
 from ledgerline.plans.conform import partner_channels
+from ledgerline.plans.costing import FREIGHT_ALLOCATION_SQL, OVERHEAD_ALLOCATION_SQL
+from ledgerline.plans.marts import CHANNEL_CONTRIBUTION_SQL
 from ledgerline.plans.reference_sql import CURRENT_DISPUTES_CTE, CURRENT_SCANS_CTE, EVENTS_CTE, ORDER_LINES_CTE
 from ledgerline.sources.staging import order_lines
 
@@ -390,6 +392,68 @@ def cost_margin_metrics(purchase_orders: DataFrame, product_master: DataFrame, p
     return totals.unionByName(margins.select(F.lit("margin").alias("metric"), "basis", "period", "value"))
 
 
+# --- all-time margin ladder ------------------------------------------------------------------
+
+def margin_ladder(contribution: DataFrame, freight: DataFrame, overhead: DataFrame,
+                  product_master: DataFrame) -> DataFrame:
+    """All-time margins from gross to fully loaded, in the long metric form.
+
+    gross_at_standard_pct = 100 x (gross - COGS) / gross and contribution_pct = 100 x
+    contribution / gross over all channels of ``contribution``; gross_at_landed_pct = 100 x
+    (1 - units x landed cost / gross) over the ordered-unit cost basis; sku_loaded_min_pct
+    and sku_loaded_max_pct are the lowest and highest 100 x (1 - loaded / wholesale price)
+    of SKUs with ordered units, where loaded = COGS + allocated freight + allocated
+    overhead per unit.  Every input is already one row per channel or SKU, so the ladder is
+    a handful of one-row aggregates.  Values have 2 places; null on a zero base.
+    """
+    ch = contribution.agg(F.sum("gross").alias("gross"), F.sum(F.col("gross") - F.col("cogs")).alias("gm"),
+                          F.sum("contribution").alias("cm"))
+    costs = product_master.select("sku", "cogs_per_unit", "landed_cost_per_unit", "wholesale_price")
+    basis = freight.select("sku", "units", "freight_per_unit").join(costs, "sku")
+    landed = basis.agg(F.sum(F.col("units") * F.col("landed_cost_per_unit")).alias("landed"))
+    loaded = (F.col("cogs_per_unit").cast("double") + F.coalesce("freight_per_unit", F.lit(0.0))
+              + F.coalesce("overhead_per_unit", F.lit(0.0)))
+    sku = (basis.filter((F.col("units") > 0) & (F.col("wholesale_price") > 0))
+           .join(overhead.select("sku", "overhead_per_unit"), "sku", "left")
+           .select((F.lit(100.0) * (F.lit(1.0) - loaded / F.col("wholesale_price").cast("double"))).alias("m"))
+           .agg(F.min("m").alias("lo"), F.max("m").alias("hi")))
+    d = ch.crossJoin(landed).crossJoin(sku)
+    g = F.col("gross")
+
+    def share(num):
+        return F.when(g != 0, F.round(F.lit(100) * num.cast("decimal(28,8)") / g, 2))
+
+    rows = [("gross_at_standard_pct", share(F.col("gm"))),
+            ("contribution_pct", share(F.col("cm"))),
+            ("gross_at_landed_pct", share(g - F.col("landed"))),
+            ("sku_loaded_min_pct", F.round("lo", 2)),
+            ("sku_loaded_max_pct", F.round("hi", 2))]
+    out = d.select(F.inline(F.array(*[F.struct(F.lit(b).alias("basis"), v.cast(D24).alias("value"))
+                                        for b, v in rows])))
+    return out.select(F.lit("margin").alias("metric"), "basis", F.lit("all_time").alias("period"), "value")
+
+
+MARGIN_LADDER_SQL = f"""
+WITH ch AS (SELECT * FROM ({CHANNEL_CONTRIBUTION_SQL}) x),
+fr AS (SELECT * FROM ({FREIGHT_ALLOCATION_SQL}) f(sku, dens, cls, units, fpu, pen)),
+oh AS (SELECT * FROM ({OVERHEAD_ALLOCATION_SQL}) o(sku, units, opu, eff)),
+t AS (SELECT sum(gross) g, sum(gross - cogs) gm, sum(contribution) cm FROM ch),
+l AS (SELECT sum(fr.units * pm.landed_cost_per_unit) landed FROM fr JOIN product_master pm USING (sku)),
+s AS (SELECT min(m) lo, max(m) hi FROM (
+        SELECT 100.0 * (1.0 - (CAST(pm.cogs_per_unit AS DOUBLE) + COALESCE(fr.fpu, 0) + COALESCE(oh.opu, 0))
+                              / CAST(pm.wholesale_price AS DOUBLE)) m
+        FROM fr JOIN product_master pm USING (sku) LEFT JOIN oh USING (sku)
+        WHERE fr.units > 0 AND pm.wholesale_price > 0))
+SELECT 'margin', b, 'all_time', CAST(v AS DECIMAL(24,2)) FROM (
+  SELECT 'gross_at_standard_pct' b, CASE WHEN g <> 0 THEN round(100 * CAST(gm AS DECIMAL(28,8)) / g, 2) END v FROM t
+  UNION ALL SELECT 'contribution_pct', CASE WHEN g <> 0 THEN round(100 * CAST(cm AS DECIMAL(28,8)) / g, 2) END FROM t
+  UNION ALL SELECT 'gross_at_landed_pct', CASE WHEN g <> 0 THEN round(100 * CAST(g - landed AS DECIMAL(28,8)) / g, 2) END
+            FROM t, l
+  UNION ALL SELECT 'sku_loaded_min_pct', round(lo, 2) FROM s
+  UNION ALL SELECT 'sku_loaded_max_pct', round(hi, 2) FROM s)
+"""
+
+
 # --- working capital -------------------------------------------------------------------------
 
 def working_capital_metrics(purchase_orders: DataFrame, remittances: DataFrame, trade_partners: DataFrame,

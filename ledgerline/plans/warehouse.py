@@ -28,6 +28,7 @@ def warehouse_models(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFram
     return {
         "dim_products": lambda: dimensions.dim_products(t["product_master"], t["distribution_log"], t["stores"],
                                                         t["purchase_orders"]),
+        "dim_stores": lambda: dimensions.dim_stores(t["stores"], t["trade_partners"]),
         "dim_partners": lambda: dimensions.dim_partners(t["trade_partners"], t["stores"], t["purchase_orders"]),
         "dtc_channel_summary": lambda: dimensions.dtc_channel_summary(t["storefront_events"]),
         "category_benchmarks": lambda: dimensions.category_benchmarks(t["scan_data"], t["product_master"]),
