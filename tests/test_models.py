@@ -257,3 +257,53 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     scans = spark.read.parquet(f"{sf001}/scan_data.parquet")
     r = analyses.forecast_backtest(scans).first()
     assert r.cells > 0 and r.rmse < r.zero_rmse and r.sku_week_wape < 1.0
+
+
+def test_lot_balance_check_flags_oversize_and_growth(spark):
+    lots = spark.createDataFrame([("L1", 100), ("L2", 50)], "lot_id string, lot_units bigint")
+    bal = spark.createDataFrame([(D(2024, 1, 6), "L1", 100), (D(2024, 1, 13), "L1", 60), (D(2024, 1, 20), "L1", 70),
+                                 (D(2024, 1, 27), "L1", 70), (D(2024, 1, 6), "L2", 51), (D(2024, 1, 6), "L3", 5)],
+                                "balance_date date, lot_id string, units bigint")
+    got = sorted(tuple(r) for r in costing.check_lot_balances(bal, lots).collect())
+    assert got == [("above_lot_size", D(2024, 1, 6), "L2", 51, 50), ("above_previous", D(2024, 1, 20), "L1", 70, 60)]
+
+
+def test_inventory_valuation_worked_example(spark):
+    snaps = spark.createDataFrame([(D(2024, 1, 31), "A", 10, 5, 2.5), (D(2024, 2, 1), "A", 0, 0, 0.0),
+                                   (D(2024, 2, 1), "B", 4, 0, 0.0)],
+                                  "snapshot_date date, sku string, on_hand int, in_transit int, demand_per_day double")
+    costs = spark.createDataFrame([("A", D(2024, 1, 1), Decimal("2.0000"), Decimal("2.5000")),
+                                   ("A", D(2024, 2, 1), Decimal("3.0000"), Decimal("3.5000"))],
+                                  "sku string, month date, standard_cost decimal(10,4), actual_cost decimal(10,4)")
+    got = {(r.snapshot_date, r.sku): r for r in costing.inventory_valuation(snaps, costs).collect()}
+    a1, a2, b = got[(D(2024, 1, 31), "A")], got[(D(2024, 2, 1), "A")], got[(D(2024, 2, 1), "B")]
+    assert (a1.value_at_standard, a1.value_at_actual, a1.days_of_supply, a1.is_stockout) == \
+        (Decimal("20.0000"), Decimal("25.0000"), Decimal("4.00"), False)
+    assert a2.is_stockout and a2.days_of_supply is None and a2.value_at_standard == 0
+    assert b.standard_cost == 0 and b.value_at_actual == 0 and b.days_of_supply is None
+
+
+def test_cost_rollup_invoice_terms_and_cogs_match(spark):
+    comp = spark.createDataFrame([("A", D(2024, 1, 15), Decimal("1.00"), Decimal("0.50"), Decimal("0.20"),
+                                   Decimal("0.40"), Decimal("0.10"), None, 100)],
+                                 "sku string, month date, standard_cost decimal(10,4), ingredient decimal(10,4), "
+                                 "packaging decimal(10,4), conversion decimal(10,4), freight decimal(10,4), "
+                                 "overhead decimal(10,4), units int")
+    r = costing.product_cost_rollup(comp).first()
+    assert r.month == D(2024, 1, 1) and r.manufactured_cost == Decimal("1.1000")
+    assert (r.loaded_standard_cost, r.loaded_actual_cost) == (Decimal("1.1000"), Decimal("1.2000"))
+    assert r.price_variance == Decimal("10.0000")
+    inv = spark.createDataFrame([("I1", "A", D(2024, 1, 2), D(2024, 2, 1), D(2024, 2, 5), Decimal("100"), None,
+                                  Decimal("10"), Decimal("4")),
+                                 ("I2", "A", D(2024, 1, 9), D(2024, 2, 8), None, Decimal("5"), Decimal("1"), None, None)],
+                                "invoice_id string, sku string, invoice_date date, due_date date, paid_date date, "
+                                "goods decimal(12,2), surcharge decimal(12,2), min_order_fee decimal(12,2), "
+                                "credit decimal(12,2)")
+    terms = {r.invoice_id: r for r in costing.supplier_invoice_terms(inv).collect()}
+    assert (terms["I1"].amount, terms["I1"].days_against_terms, terms["I1"].days_to_pay) == (Decimal("106.00"), 4, 34)
+    assert terms["I2"].amount == Decimal("6.00") and terms["I2"].days_against_terms is None
+    # 112 invoiced against 110 of cost of goods is within 2%; within 1% it is not.
+    rollup = costing.product_cost_rollup(comp)
+    assert costing.check_invoices_match_cogs(costing.supplier_invoice_terms(inv), rollup).count() == 0
+    row = costing.check_invoices_match_cogs(costing.supplier_invoice_terms(inv), rollup, tolerance=0.01).first()
+    assert (row.invoiced, row.cogs, row.difference) == (Decimal("112.00"), Decimal("110.00"), Decimal("2.00"))
