@@ -36,6 +36,39 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str], o
     return untouched.select(*keys, *value_cols, order_col).unionByName(merged)
 
 
+def upsert_rows(target: DataFrame, changes: DataFrame, keys: list[str], update_cols: list[str] | None = None,
+                mode: str = "upsert") -> DataFrame:
+    """Apply keyed ``changes`` to ``target`` and return the new target.
+
+    ``mode="update"`` rewrites ``update_cols`` (default: every non-key column of
+    ``changes``) on target rows whose key appears in ``changes``, including to null;
+    ``"insert_missing"`` appends change rows whose key the target lacks, leaving existing
+    rows alone; ``"upsert"`` does both.  ``changes`` must hold one row per key.  Keys
+    compare with SQL equality, so a null key never matches.  One left join with a match
+    flag and one anti-join: Spark broadcasts ``changes`` when its size allows, else both
+    sides shuffle on the keys.
+    """
+    if mode not in ("update", "insert_missing", "upsert"):
+        raise ValueError(f"unknown upsert mode {mode!r}")
+    keys = list(keys)
+    if update_cols is None:
+        update_cols = [c for c in changes.columns if c not in keys]
+    out = target
+    if mode in ("update", "upsert"):
+        incoming = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols],
+                                  F.lit(True).alias("_matched"))
+        joined = target.join(incoming, keys, "left")
+        out = joined.select(*[F.when(F.col("_matched"), F.col(f"_new_{c}").cast(target.schema[c].dataType))
+                              .otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
+                              for c in target.columns])
+    if mode in ("insert_missing", "upsert"):
+        new_rows = changes.join(target.select(*keys), keys, "left_anti")
+        out = out.unionByName(new_rows.select(*[F.col(c) if c in changes.columns
+                                                else F.lit(None).cast(target.schema[c].dataType).alias(c)
+                                                for c in target.columns]))
+    return out
+
+
 def merge_scan_batch(current: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply one arrival batch of scan rows.
 

@@ -82,3 +82,24 @@ def test_reporting_windows_clamp_short_months():
     assert w["t3m"] == (D(2024, 3, 1), D(2024, 5, 31))
     assert w["fy"] == (D(2024, 4, 1), D(2025, 3, 31))
     assert dict((n, (s, e)) for n, s, e in reporting_windows(D(2024, 2, 10)))["fy"][0] == D(2023, 4, 1)
+
+
+def test_upsert_rows_modes(spark):
+    from ledgerline.sources.maintenance import upsert_rows
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")], "k string, n int, s string")
+    changes = spark.createDataFrame([("b", 20, None), ("c", 30, "w"), (None, 99, "q")], "k string, n int, s string")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    assert rows(upsert_rows(target, changes, ["k"], mode="update")) == rows(
+        spark.createDataFrame([("a", 1, "x"), ("b", 20, None), (None, 3, "z")], "k string, n int, s string"))
+    assert rows(upsert_rows(target, changes, ["k"], ["n"], mode="update")) == rows(
+        spark.createDataFrame([("a", 1, "x"), ("b", 20, "y"), (None, 3, "z")], "k string, n int, s string"))
+    # A null key never matches, so it is inserted as a new row.
+    assert rows(upsert_rows(target, changes, ["k"], mode="insert_missing")) == rows(
+        spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z"), ("c", 30, "w"), (None, 99, "q")],
+                              "k string, n int, s string"))
+    assert rows(upsert_rows(target, changes.select("k", "n"), ["k"])) == rows(
+        spark.createDataFrame([("a", 1, "x"), ("b", 20, "y"), (None, 3, "z"), ("c", 30, None), (None, 99, None)],
+                              "k string, n int, s string"))
