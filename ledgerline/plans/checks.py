@@ -28,10 +28,13 @@ from ledgerline.sources.staging import order_lines, shipment_lines, web_order_li
 
 @dataclass(frozen=True)
 class Check:
-    """One column check.  kind: not_null, unique, accepted, bounds or references.
+    """One column check.  kind: not_null, unique, accepted, bounds, references or rule.
 
     argument: accepted -> list of values; bounds -> (low, high); references ->
-    (parent_table, parent_column).  severity "error" blocks publishing; "warn" reports only.
+    (parent_table, parent_column) or (parent_table, (parent columns...)) matching
+    ``columns`` one to one, for a composite key; rule -> a SQL boolean expression over the
+    row's columns that must hold (a null result passes, as in a table constraint).
+    severity "error" blocks publishing; "warn" reports only.
     """
     name: str
     table: str
@@ -95,14 +98,24 @@ def _row_rule(check: Check) -> F.Column:
     if check.kind == "bounds":
         low, high = check.argument
         return c.isNotNull() & ((c < F.lit(low)) | (c > F.lit(high)))
+    if check.kind == "rule":
+        return F.coalesce(~F.expr(check.argument), F.lit(False))
     raise ValueError(check.kind)
 
 
+ROW_KINDS = ("not_null", "accepted", "bounds", "rule")
+
+
+def _parent_columns(check: Check) -> list[str]:
+    parent_cols = check.argument[1]
+    return [parent_cols] if isinstance(parent_cols, str) else list(parent_cols)
+
+
 def check_violations(tables: dict[str, DataFrame], check: Check) -> DataFrame:
     """The violating rows (or keys) of one check, for inspection."""
     df = tables[check.table]
     cols = list(check.columns)
-    if check.kind in ("not_null", "accepted", "bounds"):
+    if check.kind in ROW_KINDS:
         return df.filter(_row_rule(check))
     if check.kind == "unique":
         keyed = df.select(*cols)
@@ -110,10 +123,12 @@ def check_violations(tables: dict[str, DataFrame], check: Check) -> DataFrame:
             keyed = keyed.filter(F.col(c).isNotNull())
         return keyed.groupBy(*cols).count().filter(F.col("count") > 1)
     if check.kind == "references":
-        parent_table, parent_col = check.argument
-        parent = tables[parent_table].select(F.col(parent_col).alias(cols[0])).distinct()
-        child = df.select(*cols).filter(F.col(cols[0]).isNotNull()).distinct()
-        return child.join(parent, cols, "left_anti")
+        parent = tables[check.argument[0]].select(
+            *[F.col(p).alias(c) for p, c in zip(_parent_columns(check), cols)]).distinct()
+        child = df.select(*cols)
+        for c in cols:
+            child = child.filter(F.col(c).isNotNull())
+        return child.distinct().join(parent, cols, "left_anti")
     raise ValueError(check.kind)
 
 
@@ -127,7 +142,7 @@ def data_quality_suite(tables: dict[str, DataFrame], checks: Sequence[Check] = D
     parts = []
     by_table: dict[str, list[Check]] = {}
     for chk in checks:
-        if chk.kind in ("not_null", "accepted", "bounds"):
+        if chk.kind in ROW_KINDS:
             by_table.setdefault(chk.table, []).append(chk)
         else:
             v = check_violations(tables, chk)
@@ -158,13 +173,22 @@ def quality_suite_sql(checks: Sequence[Check] = DEFAULT_CHECKS) -> str:
             q = f"SELECT count(*) FROM {c.table} WHERE {col} IS NOT NULL AND {col} NOT IN ({vals})"
         elif c.kind == "bounds":
             q = f"SELECT count(*) FROM {c.table} WHERE {col} < {c.argument[0]} OR {col} > {c.argument[1]}"
+        elif c.kind == "rule":
+            q = f"SELECT count(*) FROM {c.table} WHERE NOT ({c.argument})"
         elif c.kind == "unique":
             q = (f"SELECT count(*) FROM (SELECT {col} FROM {c.table} WHERE {col} IS NOT NULL "
                  f"GROUP BY {col} HAVING count(*) > 1)")
-        else:
-            pt, pc = c.argument
+        elif len(c.columns) == 1:
+            pt, pc = c.argument[0], _parent_columns(c)[0]
             q = (f"SELECT count(DISTINCT {col}) FROM {c.table} WHERE {col} IS NOT NULL "
                  f"AND {col} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)")
+        else:
+            pt, pcs = c.argument[0], _parent_columns(c)
+            keys = ", ".join(c.columns)
+            present = " AND ".join(f"{k} IS NOT NULL" for k in c.columns)
+            match = " AND ".join(f"p.{p} = x.{k}" for p, k in zip(pcs, c.columns))
+            q = (f"SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {c.table} WHERE {present}) x "
+                 f"WHERE NOT EXISTS (SELECT 1 FROM {pt} p WHERE {match})")
         selects.append(f"SELECT '{c.name}', '{c.table}', '{c.kind}', ({q}) AS f, ({q}) = 0")
     return "\nUNION ALL\n".join(selects)
 

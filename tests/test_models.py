@@ -307,3 +307,24 @@ def test_cost_rollup_invoice_terms_and_cogs_match(spark):
     assert costing.check_invoices_match_cogs(costing.supplier_invoice_terms(inv), rollup).count() == 0
     row = costing.check_invoices_match_cogs(costing.supplier_invoice_terms(inv), rollup, tolerance=0.01).first()
     assert (row.invoiced, row.cogs, row.difference) == (Decimal("112.00"), Decimal("110.00"), Decimal("2.00"))
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_row_rules_and_composite_references_match_sql(spark, data):
+    import os
+
+    import helpers
+    from ledgerline.sources.tables import RawTables
+    path = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    custom = (
+        checks.Check("net_within_gross", "remittances", "rule", ("net_amount",), "net_amount <= gross_amount"),
+        checks.Check("delivered_after_ship", "shipments", "rule", ("delivery_date",), "delivery_date >= ship_date"),
+        checks.Check("scanned_pairs_authorized", "scan_data", "references", ("sku", "store_id"),
+                     ("distribution_log", ("sku", "store_id"))),
+        checks.Check("store_retailer_known", "stores", "references", ("retailer_id",), ("trade_partners", "partner_id")),
+    )
+    got = helpers.rows_of_spark(checks.data_quality_suite(RawTables(spark, path).all(), custom))
+    want = helpers.rows_of_duck(helpers.duck(path), checks.quality_suite_sql(custom))
+    helpers.assert_same(got, want, label="custom checks")
+    viol = checks.check_violations(RawTables(spark, path).all(), custom[2])
+    assert viol.count() == dict((r[0], r[3]) for r in got)["scanned_pairs_authorized"]
