@@ -67,3 +67,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(4).hex()}")
     return path
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` as Parquet below the shared checkpoint folder and return a DataFrame
+    reading it back.
+
+    For small derived tables (one row per SKU and week, say) that several branches of a
+    plan reuse: the expensive lineage behind them runs once, in one job (a reliable RDD
+    checkpoint of an unpersisted frame would compute it twice), and a lost executor costs a
+    re-read of the written table rather than a recomputation from the raw feeds.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -91,6 +91,33 @@ def test_lot_depletion_matches_simulation(spark):
                 assert (w, lot) in shown
 
 
+def test_lot_depletion_draws_earliest_expiry_first_across_arrivals(spark):
+    rnd = random.Random(11)
+    weeks = [D(2024, 1, 6) + dt.timedelta(days=7 * i) for i in range(30)]
+    demand = [(w, rnd.randint(0, 40)) for w in weeks]
+    # Shelf lives vary, so a later lot often expires before stock already on hand.
+    lots = [(f"L{i:02d}", weeks[i], weeks[i] + dt.timedelta(days=rnd.choice([21, 70, 140])), rnd.randint(0, 80))
+            for i in range(0, 30, 2)]
+    lots_df = spark.createDataFrame([("A", *lot) for lot in lots] + [("B", "M1", weeks[3], weeks[1], 5)],
+                                    "sku string, lot_id string, received_week date, expiry_date date, lot_units long")
+    dem_df = spark.createDataFrame([("A", w, d) for w, d in demand], "sku string, week_ending date, demand long")
+    got = {(r.sku, r.week_ending, r.lot_id): r for r in costing.lot_depletion(lots_df, dem_df).collect()}
+    stock, want = [], {}
+    for week, need in demand:
+        stock += [[exp, w, lot, units] for lot, w, exp, units in lots if w == week]
+        stock.sort()
+        for s in stock:
+            take = min(s[3], need)
+            s[3] -= take
+            need -= take
+        for exp, _, lot, units in stock:
+            want[("A", week, lot)] = (units, need, week > exp)
+        stock = [s for s in stock if s[3] > 0]
+    # A SKU with a lot but no demand keeps it, already expired on arrival.
+    want[("B", weeks[3], "M1")] = (5, 0, True)
+    assert {k: (r.remaining, r.lost_sales, r.expired) for k, r in got.items()} == want
+
+
 def test_scan_merge_is_order_and_batch_independent(spark):
     rows = [("A", "S1", D(2024, 1, 6), 5, Decimal("10"), TS(2024, 1, 8)),
             ("A", "S1", D(2024, 1, 6), 6, None, TS(2024, 3, 1)),
