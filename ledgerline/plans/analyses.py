@@ -335,9 +335,10 @@ def table_fingerprint(tables: dict[str, DataFrame]) -> DataFrame:
 # --- retired terms ---------------------------------------------------------------------------
 
 # Default search: retired wording to keep out of published documents.  Each entry is
-# (term, glob of document paths where the term is allowed).
+# (term, glob of document paths where the term is allowed).  No path is excluded by
+# default; callers pass globs for folders that should never be searched.
 DEFAULT_TERMS = (("all rights reserved", None), ("confidential", "src1*/*"), ("password", None), ("copyright", None))
-DEFAULT_EXCLUSIONS = ("src0/*",)
+DEFAULT_EXCLUSIONS = ()
 MAX_BYTES = 2_000_000
 EXCERPT_CHARS = 100
 
