@@ -108,3 +108,26 @@ def test_scan_stream_restatement_replaces_earlier_version(spark, workdir):
     feeds.run_scan_totals(spark, f"{src}/*", f"{workdir}/sink", f"{workdir}/ckpt")
     r = feeds.scan_totals_result(spark, f"{workdir}/sink").first()
     assert (r.sku, r.units, r.dollars) == ("A", 8, Decimal("16.00"))
+
+
+def test_guarded_delete_writes_kept_rows_or_refuses(spark, workdir):
+    from ledgerline.sources.maintenance import guarded_scan_delete
+    as_of = dt.date(2024, 6, 29)
+    stores = spark.createDataFrame([("S1", "R1"), ("S2", "R1"), ("S3", "R2"), ("S4", "R3")],
+                                   "store_id string, retailer_id string")
+    weeks = [as_of - dt.timedelta(days=7 * i) for i in range(10)]
+    rows = [(s, w, Decimal("100.00")) for s in ("S1", "S2", "S3") for w in weeks]
+    rows += [("S1", as_of - dt.timedelta(days=400), Decimal("999.00")), ("S3", weeks[0], None)]
+    scans = spark.createDataFrame(rows, "store_id string, week_ending date, dollars_sold decimal(10,2)")
+    # S1 loses its last week: 100 of R1's 2,000 of recent revenue, 5%.
+    cutoffs = spark.createDataFrame([("S1", weeks[1])], "store_id string, cutoff date")
+    out = os.path.join(workdir, "kept")
+    impact = {r.retailer_id: r for r in guarded_scan_delete(scans, cutoffs, stores, out, as_of, 0.06).collect()}
+    assert impact["R1"].lost == Decimal("100.00") and impact["R1"].revenue == Decimal("2000.00")
+    assert impact["R3"].revenue == 0 and impact["R3"].share == 0.0 and not impact["R1"].refused
+    kept = spark.read.parquet(out)
+    assert kept.count() == len(rows) - 1
+    assert kept.filter("store_id = 'S1' AND week_ending > DATE '2024-06-22'").count() == 0
+    refused_out = os.path.join(workdir, "refused")
+    impact = guarded_scan_delete(scans, cutoffs, stores, refused_out, as_of, 0.04).collect()
+    assert all(r.refused for r in impact) and not os.path.exists(refused_out)
