@@ -92,6 +92,10 @@ def remittance_facts(spark: SparkSession, path: str) -> DataFrame:
     return facts.remittance_facts(t.remittances, t.deductions, t.disputes)
 
 
+def scan_facts(spark: SparkSession, path: str) -> DataFrame:
+    return facts.scan_facts(RawTables(spark, path).scan_data)
+
+
 def distribution_facts(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
     return facts.distribution_facts(t.distribution_log, t.stores, t.scan_data)

@@ -151,6 +151,18 @@ FROM remittances r LEFT JOIN pr USING (remittance_id)
 """
 
 
+def scan_facts(scan_data: DataFrame) -> DataFrame:
+    """The weekly scan fact: one row per SKU, store and week with its current units and
+    dollars (the latest received version; restatements replace earlier ones)."""
+    return current_scans(scan_data).select("sku", "store_id", "week_ending", "units_sold", "dollars_sold")
+
+
+SCAN_FACTS_SQL = f"""
+WITH {CURRENT_SCANS_CTE}
+SELECT sku, store_id, week_ending, units_sold, dollars_sold FROM current_scans
+"""
+
+
 def distribution_facts(distribution_log: DataFrame, stores: DataFrame, scan_data: DataFrame) -> DataFrame:
     """Per authorization row: active flag and the full current scan history of its pair.
 

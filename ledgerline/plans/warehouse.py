@@ -41,6 +41,7 @@ def warehouse_models(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFram
         "shipment_line_shortfalls": lambda: facts.shipment_line_shortfalls(t["shipments"], t["purchase_orders"]),
         "receipt_discrepancies": lambda: facts.receipt_discrepancies(t["shipments"]),
         "remittance_facts": lambda: facts.remittance_facts(t["remittances"], t["deductions"], t["disputes"]),
+        "scan_facts": lambda: facts.scan_facts(t["scan_data"]),
         "distribution_facts": lambda: facts.distribution_facts(t["distribution_log"], t["stores"], t["scan_data"]),
         "dtc_order_facts": lambda: facts.dtc_order_facts(t["storefront_events"], t["product_master"]),
         "dtc_payment_fees": lambda: facts.dtc_payment_fees(t["storefront_events"]),
