@@ -3,12 +3,14 @@
 Staging is lazy (column selection and line flattening happen inside each model's plan),
 so the build is: run the check suite (one small result), and if no blocking check fails,
 write each dimension, fact and analysis table to ``target/<model>`` as Parquet.  Models
-are independent plans; each write is one Spark job whose shuffles are sized by AQE.
+are independent plans; each write is one Spark job whose shuffles are sized by AQE, and a
+few run at once so that small models fill the cores a large one leaves free.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +62,15 @@ def warehouse_models(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFram
 
 
 def nightly_warehouse_build(spark: SparkSession, tables: dict[str, DataFrame], target: str,
-                            checks: Sequence[Check] = DEFAULT_CHECKS, models: Sequence[str] | None = None) -> DataFrame:
+                            checks: Sequence[Check] = DEFAULT_CHECKS, models: Sequence[str] | None = None,
+                            parallelism: int = 4) -> DataFrame:
     """Run the quality suite; publish every model only if no error-severity check fails.
 
+    Models are written by up to ``parallelism`` concurrent Spark jobs (submitted from a
+    thread pool), so small models do not leave the cluster idle while a large one runs.
     Returns one row per check (step ``check``: failures and pass/fail/warn) and per model
-    (step ``model``: rows written and ``published``, or ``blocked`` when the gate failed).
+    (step ``model``: rows written and ``published``, or ``blocked`` when the gate failed),
+    in a fixed order.
     """
     suite = data_quality_suite(tables, checks).collect()
     severity = {c.name: c.severity for c in checks}
@@ -74,12 +80,17 @@ def nightly_warehouse_build(spark: SparkSession, tables: dict[str, DataFrame], t
         blocked = blocked or status == "fail"
         rows.append(("check", r["check_name"], r["failures"], status))
     builders = warehouse_models(tables)
-    for name in (models or list(builders)):
-        if blocked:
-            rows.append(("model", name, None, "blocked"))
-            continue
+    names = list(models or builders)
+    if blocked:
+        rows += [("model", name, None, "blocked") for name in names]
+        return spark.createDataFrame(rows, BUILD_SCHEMA)
+
+    def publish(name: str):
         path = f"{target.rstrip('/')}/{name}"
         builders[name]().write.mode("overwrite").parquet(path)
         n = spark.read.parquet(path).agg(F.count("*")).first()[0]
-        rows.append(("model", name, n, "published"))
+        return ("model", name, n, "published")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows += list(pool.map(publish, names))
     return spark.createDataFrame(rows, BUILD_SCHEMA)

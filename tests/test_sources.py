@@ -131,3 +131,21 @@ def test_guarded_delete_writes_kept_rows_or_refuses(spark, workdir):
     refused_out = os.path.join(workdir, "refused")
     impact = guarded_scan_delete(scans, cutoffs, stores, refused_out, as_of, 0.04).collect()
     assert all(r.refused for r in impact) and not os.path.exists(refused_out)
+
+
+def test_nightly_build_publishes_only_behind_a_passing_gate(spark, workdir):
+    from ledgerline.plans import checks, facts, warehouse
+    from ledgerline.sources.tables import RawTables
+    tables = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).all()
+    passing = (checks.Check("stores_id_not_null", "stores", "not_null", ("store_id",)),)
+    failing = passing + (checks.Check("shipments_carrier_not_null", "shipments", "not_null", ("carrier",)),)
+    models = ["scan_facts", "dim_stores", "sku_scan_totals"]
+    blocked = warehouse.nightly_warehouse_build(spark, tables, os.path.join(workdir, "a"), failing, models).collect()
+    assert [r.status for r in blocked if r.step == "model"] == ["blocked"] * 3
+    assert not os.path.exists(os.path.join(workdir, "a"))
+    out = os.path.join(workdir, "b")
+    built = warehouse.nightly_warehouse_build(spark, tables, out, passing, models, parallelism=3).collect()
+    published = [(r.name, r.rows) for r in built if r.step == "model"]
+    assert [n for n, _ in published] == models
+    assert dict(published)["scan_facts"] == facts.scan_facts(tables["scan_data"]).count()
+    assert spark.read.parquet(os.path.join(out, "dim_stores")).count() == dict(published)["dim_stores"]
