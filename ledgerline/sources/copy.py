@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,38 +33,43 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str, resume: bool = False) -> DataFrame:
+def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str, resume: bool = False,
+                parallelism: int = 4) -> DataFrame:
     """Copy every table to ``target/<name>`` (Parquet), replacing what is there.
 
     With ``resume`` a table whose target already holds as many rows as its source is left
     as is (status skipped).  Each copy is first written to a staging folder of this run and
     only then replaces the target, so a table that fails keeps its prior content (status
     failed) and does not stop the others.  Rows are copied as they are, repeats included.
+    Up to ``parallelism`` tables copy at once, as concurrent Spark jobs; the report keeps
+    the order of ``tables``.
     """
     run = uuid.uuid4().hex[:12]
     base = target.rstrip("/")
-    report = []
-    for name, df in tables.items():
+
+    def copy_one(item):
+        name, df = item
         dest = f"{base}/{name}"
         staging = f"{base}/_staging-{run}-{name}"
         try:
             source_rows = df.count()
         except Exception:
-            report.append((name, None, _count_or_none(spark, dest), "failed"))
-            continue
+            return (name, None, _count_or_none(spark, dest), "failed")
         if resume and _exists(spark, dest):
             before = _count_or_none(spark, dest)
             if before == source_rows:
-                report.append((name, source_rows, before, "skipped"))
-                continue
+                return (name, source_rows, before, "skipped")
         try:
             df.write.mode("overwrite").parquet(staging)
             spark.read.parquet(staging).write.mode("overwrite").parquet(dest)
-            report.append((name, source_rows, spark.read.parquet(dest).count(), "copied"))
+            return (name, source_rows, spark.read.parquet(dest).count(), "copied")
         except Exception:
-            report.append((name, source_rows, _count_or_none(spark, dest), "failed"))
+            return (name, source_rows, _count_or_none(spark, dest), "failed")
         finally:
             _delete_own(spark, staging)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(copy_one, tables.items()))
     return spark.createDataFrame(report, COPY_SCHEMA)
 
 
