@@ -455,16 +455,13 @@ def _arrival_batches(df: DataFrame, ts_col: str) -> list[DataFrame]:
 
 
 def merge_scan_restatements(spark: SparkSession, path: str) -> DataFrame:
-    """Build the current weekly scan table by merging the feed in arrival batches; each
-    batch's result is written out, which also cuts the plan lineage between batches."""
+    """Build the current weekly scan table by merging the feed in arrival batches.  The
+    table is partitioned by month of week, and each batch rewrites only the months it
+    touches; each batch's staging output also cuts the plan lineage between batches."""
     out = scratch_path(spark, "current-scans")
-    current = seen = None
     for i, batch in enumerate(_arrival_batches(RawTables(spark, path).scan_data, "received_at")):
-        current, seen = maintenance.merge_scan_batch(current, seen, batch)
-        current.write.mode("overwrite").parquet(f"{out}/v{i}/current")
-        seen.write.mode("overwrite").parquet(f"{out}/v{i}/seen")
-        current, seen = spark.read.parquet(f"{out}/v{i}/current"), spark.read.parquet(f"{out}/v{i}/seen")
-    return current
+        maintenance.apply_scan_batch(spark, f"{out}/table", batch, f"{out}/staging-{i}")
+    return maintenance.read_current_scans(spark, f"{out}/table")
 
 
 def merge_dispute_changes(spark: SparkSession, path: str) -> DataFrame:

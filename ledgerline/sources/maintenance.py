@@ -85,6 +85,47 @@ def merge_scan_batch(current: DataFrame | None, seen: DataFrame | None, batch: D
     return out.select(*SCAN_KEY, *SCAN_VALUES, "received_at", "versions"), new_seen
 
 
+SCAN_PARTITION = "week_month"
+
+
+def _path_exists(spark, table_path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table_path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str) -> None:
+    """Merge one arrival batch into the current scan table stored below ``table_path``.
+
+    The table (``current``) and its set of seen versions (``seen``) are Parquet partitioned
+    by the month of week_ending.  Only the months the batch touches are read (static
+    partition pruning on a short, calendar-bounded list) and rewritten (dynamic partition
+    overwrite), so a day's restatements cost the months they restate, not the whole
+    history.  The merged months go to ``staging_path`` first because a job may not
+    overwrite the files it reads.  Applying a batch twice changes nothing.
+    """
+    months = [r[0] for r in batch.select(F.trunc("week_ending", "month")).distinct().collect()]
+    if not months:
+        return
+    current = seen = None
+    if _path_exists(spark, f"{table_path}/current"):
+        def touched(name):
+            df = spark.read.parquet(f"{table_path}/{name}")
+            return df.filter(F.col(SCAN_PARTITION).isin(months)).drop(SCAN_PARTITION)
+        current, seen = touched("current"), touched("seen")
+    merged, new_seen = merge_scan_batch(current, seen, batch)
+    for name, df in (("current", merged), ("seen", new_seen)):
+        df.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month")).write.mode("overwrite") \
+            .parquet(f"{staging_path}/{name}")
+        (spark.read.parquet(f"{staging_path}/{name}").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(SCAN_PARTITION).parquet(f"{table_path}/{name}"))
+
+
+def read_current_scans(spark, table_path: str) -> DataFrame:
+    """The current scan table written by ``apply_scan_batch``."""
+    return spark.read.parquet(f"{table_path}/current").select(*SCAN_KEY, *SCAN_VALUES, "received_at", "versions")
+
+
 DISPUTE_VALUES = ["deduction_id", "filed_date", "filing_method", "evidence_quality", "outcome", "recovered_amount",
                   "closed_date", "labor_hours"]
 

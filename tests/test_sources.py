@@ -149,3 +149,29 @@ def test_nightly_build_publishes_only_behind_a_passing_gate(spark, workdir):
     assert [n for n, _ in published] == models
     assert dict(published)["scan_facts"] == facts.scan_facts(tables["scan_data"]).count()
     assert spark.read.parquet(os.path.join(out, "dim_stores")).count() == dict(published)["dim_stores"]
+
+
+def test_partitioned_scan_merge_rewrites_only_touched_months(spark, workdir):
+    from ledgerline.sources import maintenance
+    schema = ("sku string, store_id string, week_ending date, units_sold int, dollars_sold decimal(10,2), "
+              "received_at timestamp_ntz")
+    jan, mar = dt.date(2024, 1, 6), dt.date(2024, 3, 2)
+    first = [("A", "S1", jan, 5, Decimal("10.00"), TS(2024, 1, 8)), ("A", "S1", mar, 7, None, TS(2024, 3, 4)),
+             ("B", "S1", mar, -1, Decimal("2.00"), TS(2024, 3, 4))]
+    # A restatement of March, an older version arriving late, and an exact repeat.
+    second = [("A", "S1", mar, 8, Decimal("16.00"), TS(2024, 3, 9)), ("B", "S1", mar, 3, None, TS(2024, 3, 1)),
+              ("B", "S1", mar, -1, Decimal("2.00"), TS(2024, 3, 4))]
+    table = os.path.join(workdir, "table")
+    maintenance.apply_scan_batch(spark, table, spark.createDataFrame(first, schema), os.path.join(workdir, "s0"))
+    jan_dir = [d for d in os.listdir(os.path.join(table, "current")) if d.startswith("week_month=2024-01")][0]
+    jan_files = sorted(os.listdir(os.path.join(table, "current", jan_dir)))
+    for i in (1, 2):
+        maintenance.apply_scan_batch(spark, table, spark.createDataFrame(second, schema), os.path.join(workdir, f"s{i}"))
+    got = _rows(maintenance.read_current_scans(spark, table))
+    assert got == [("A", "S1", jan, 5, Decimal("10.00"), TS(2024, 1, 8), 1),
+                   ("A", "S1", mar, 8, Decimal("16.00"), TS(2024, 3, 9), 2),
+                   ("B", "S1", mar, -1, Decimal("2.00"), TS(2024, 3, 4), 2)]
+    assert sorted(os.listdir(os.path.join(table, "current", jan_dir))) == jan_files
+    at_once = os.path.join(workdir, "at-once")
+    maintenance.apply_scan_batch(spark, at_once, spark.createDataFrame(first + second, schema), os.path.join(workdir, "s3"))
+    assert _rows(maintenance.read_current_scans(spark, at_once)) == got
