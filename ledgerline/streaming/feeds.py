@@ -3,8 +3,10 @@
 Each job reads a folder (or file) of Parquet as a stream, keeps its progress and operator
 state in a checkpoint folder, and writes results to a sink folder.  Output written from
 ``foreachBatch`` goes to a per-batch folder replaced on replay, so a batch re-run after a
-failure overwrites its own output and the final result has no duplicates.  Restarting a
-job with the same checkpoint resumes where it stopped.
+failure overwrites its own output and the final result has no duplicates; the scan
+totals stream instead merges each batch into one month-partitioned current table, which
+is idempotent under replay.  Restarting a job with the same checkpoint resumes where it
+stopped.
 
 Deduplication keeps every event id seen (late events are accepted however late), so its
 state grows with the number of distinct events; on a cluster run these jobs with the
@@ -18,8 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.maintenance import merge_scan_batch
-from ledgerline.operators.versions import SCAN_KEY
+from ledgerline.sources.maintenance import apply_scan_batch, read_current_scans
 
 D24 = "decimal(24,2)"
 EVENT_LOG_COLS = ["event_id", "event_type", "order_id", "occurred_at", "received_at", "amount"]
@@ -106,59 +107,41 @@ def web_revenue_result(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- streaming scan totals with restatements ---------------------------------------------------
 
-def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "current/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def run_scan_totals(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
     """Keep the current scan table (latest version per sku, store, week) as each batch
     arrives, so a restatement replaces the earlier version's contribution.
 
-    Per batch the previous committed state is merged with the batch (keyed upsert, see
-    ``merge_scan_batch``) and written as a new state version ``sink/batch_id=<n>``; a
-    replayed batch rebuilds its version from the one before it, so replays and restarts
-    give the same final table.
+    The table lives below ``sink/table``, partitioned by month of week; each micro-batch
+    rewrites only the months it touches (``apply_scan_batch``).  The merge keeps the
+    greatest received_at per key and counts versions from the set of versions seen, so it
+    is idempotent and order-free: a replayed batch, or one re-run after a crash part-way
+    through its writes, leaves the same table as one clean run.
     """
     scans = _stream(spark, source, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prior = [v for v in _committed_versions(spark, sink) if v < batch_id]
-        current = seen = None
-        if prior:
-            base = f"{sink}/batch_id={prior[-1]}"
-            current, seen = spark.read.parquet(f"{base}/current"), spark.read.parquet(f"{base}/seen")
-        new_current, new_seen = merge_scan_batch(current, seen, batch)
-        out = f"{sink}/batch_id={batch_id}"
-        new_seen.write.mode("overwrite").parquet(f"{out}/seen")
-        new_current.write.mode("overwrite").parquet(f"{out}/current")
+        apply_scan_batch(spark, f"{sink}/table", batch, f"{sink}/staging/batch_id={batch_id}")
 
     _run(scans.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/scans"))
 
 
+def _has_table(spark: SparkSession, sink: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{sink}/table/current")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def scan_totals_result(spark: SparkSession, sink: str) -> DataFrame:
-    """SKU totals over the latest committed current scan table."""
-    versions = _committed_versions(spark, sink)
-    if not versions:
+    """SKU totals over the current scan table kept by the stream."""
+    if not _has_table(spark, sink):
         return spark.createDataFrame([], f"sku string, units bigint, dollars {D24}")
-    cur = spark.read.parquet(f"{sink}/batch_id={versions[-1]}/current")
+    cur = read_current_scans(spark, f"{sink}/table")
     return cur.groupBy("sku").agg(F.sum("units_sold").cast("bigint").alias("units"),
                                   F.sum("dollars_sold").cast(D24).alias("dollars"))
 
 
 def current_scan_table(spark: SparkSession, sink: str) -> DataFrame:
-    versions = _committed_versions(spark, sink)
-    return spark.read.parquet(f"{sink}/batch_id={versions[-1]}/current").select(*SCAN_KEY, "units_sold",
-                                                                                "dollars_sold", "received_at", "versions")
+    return read_current_scans(spark, f"{sink}/table")
 
 
 # Reference SQL for the final results of the three streams over the whole table.
