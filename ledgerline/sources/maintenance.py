@@ -101,8 +101,8 @@ def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str
     by the month of week_ending.  Only the months the batch touches are read (static
     partition pruning on a short, calendar-bounded list) and rewritten (dynamic partition
     overwrite), so a day's restatements cost the months they restate, not the whole
-    history.  The merged months go to ``staging_path`` first because a job may not
-    overwrite the files it reads.  Applying a batch twice changes nothing.
+    history.  When the table already exists the merged months go to ``staging_path`` first,
+    because a job may not overwrite the files it reads.  Applying a batch twice changes nothing.
     """
     months = [r[0] for r in batch.select(F.trunc("week_ending", "month")).distinct().collect()]
     if not months:
@@ -115,10 +115,14 @@ def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str
         current, seen = touched("current"), touched("seen")
     merged, new_seen = merge_scan_batch(current, seen, batch)
     for name, df in (("current", merged), ("seen", new_seen)):
-        df.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month")).write.mode("overwrite") \
-            .parquet(f"{staging_path}/{name}")
-        (spark.read.parquet(f"{staging_path}/{name}").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(SCAN_PARTITION).parquet(f"{table_path}/{name}"))
+        df = df.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month"))
+        if current is not None:
+            # The merge read these months from the table, so they are staged before the
+            # table's copies are replaced; a first batch reads nothing and writes directly.
+            df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
+            df = spark.read.parquet(f"{staging_path}/{name}")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SCAN_PARTITION)
+         .parquet(f"{table_path}/{name}"))
 
 
 def read_current_scans(spark, table_path: str) -> DataFrame:
