@@ -355,3 +355,27 @@ def test_row_rules_and_composite_references_match_sql(spark, data):
     helpers.assert_same(got, want, label="custom checks")
     viol = checks.check_violations(RawTables(spark, path).all(), custom[2])
     assert viol.count() == dict((r[0], r[3]) for r in got)["scanned_pairs_authorized"]
+
+
+def test_store_dimension_and_margin_ladder_edge_rows(spark):
+    from ledgerline.plans import dimensions, metrics
+    stores = spark.createDataFrame([("S1", "R1", "C", "West", "CA", "low"), ("S2", "R9", "C", None, None, None)],
+                                   "store_id string, retailer_id string, chain_name string, region string, "
+                                   "state string, volume_tier string")
+    partners = spark.createDataFrame([("R1", "Retailer One")], "partner_id string, partner_name string")
+    assert [tuple(r) for r in dimensions.dim_stores(stores, partners).collect()] == [
+        ("S1", "R1", "Retailer One", "C", "West", "CA", "low")]
+    zero = spark.createDataFrame([("retailer", Decimal("0"), Decimal("0"), Decimal("0"))],
+                                 "channel string, gross decimal(22,2), cogs decimal(22,2), contribution decimal(22,2)")
+    freight = spark.createDataFrame([("A", 10, 0.5), ("B", 0, None), ("C", 5, None)],
+                                    "sku string, units bigint, freight_per_unit double")
+    overhead = spark.createDataFrame([("A", 0.25)], "sku string, overhead_per_unit double")
+    pm = spark.createDataFrame([("A", Decimal("1.00"), Decimal("1.50"), Decimal("4.00")),
+                                ("B", Decimal("1.00"), Decimal("1.50"), Decimal("2.00")),
+                                ("C", Decimal("1.00"), Decimal("1.50"), Decimal("0.00"))],
+                               "sku string, cogs_per_unit decimal(8,2), landed_cost_per_unit decimal(8,2), "
+                               "wholesale_price decimal(8,2)")
+    got = {r.basis: r.value for r in metrics.margin_ladder(zero, freight, overhead, pm).collect()}
+    # Zero gross gives null shares; only SKU A has units and a price: 100 x (1 - 1.75 / 4).
+    assert got["gross_at_standard_pct"] is None and got["gross_at_landed_pct"] is None
+    assert got["sku_loaded_min_pct"] == got["sku_loaded_max_pct"] == Decimal("56.25")
