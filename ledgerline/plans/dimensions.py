@@ -220,13 +220,17 @@ FROM g
 
 
 def sku_loaded_contribution(purchase_orders: DataFrame, trade_partners: DataFrame, product_master: DataFrame,
-                            chargebacks: DataFrame, deductions: DataFrame) -> DataFrame:
+                            chargebacks: DataFrame, deductions: DataFrame, quantity_basis: str = "units") -> DataFrame:
     """Retail contribution per SKU after COGS, chargebacks and order deductions prorated to lines.
 
     A deduction on a retailer order is split over that order's lines by line_total share;
-    unlinked deductions and orders with no positive line value are not allocated.  Units
-    are per unit, not per case.
+    unlinked deductions and orders with no positive line value are not allocated.  Order
+    lines are priced per unit, so COGS is units x COGS per unit; ``quantity_basis="cases"``
+    instead reads the ordered quantity as cases and multiplies by the case pack, for
+    comparison with figures computed that way.
     """
+    if quantity_basis not in ("units", "cases"):
+        raise ValueError(f"unknown quantity basis {quantity_basis!r}")
     retail = partner_channels(trade_partners).filter(F.col("channel") == "retailer").select("partner_id")
     lines = order_lines(purchase_orders).join(retail, "partner_id", "left_semi") \
         .select("order_id", "sku", "units_ordered", "line_total")
@@ -242,10 +246,11 @@ def sku_loaded_contribution(purchase_orders: DataFrame, trade_partners: DataFram
              .agg(F.sum("amount").cast("double").alias("chargebacks")))
     per_sku = (lines.groupBy("sku").agg(F.sum("units_ordered").cast("bigint").alias("units"),
                                         F.sum("line_total").alias("revenue"))
-               .join(product_master.select("sku", "cogs_per_unit"), "sku", "left"))
+               .join(product_master.select("sku", "cogs_per_unit", "case_pack_qty"), "sku", "left"))
     d = per_sku.join(fines, "sku", "left").join(alloc, "sku", "left")
     revenue = F.col("revenue").cast("double")
-    cogs = (F.col("units") * F.col("cogs_per_unit")).cast("double")
+    pack = F.col("case_pack_qty") if quantity_basis == "cases" else F.lit(1)
+    cogs = (F.col("units") * pack * F.col("cogs_per_unit")).cast("double")
     d = d.select("sku", "units", revenue.alias("revenue"), cogs.alias("cogs"),
                  F.coalesce("chargebacks", F.lit(0.0)).alias("chargebacks"),
                  F.coalesce("allocated_deductions", F.lit(0.0)).alias("allocated_deductions"))

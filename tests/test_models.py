@@ -379,3 +379,21 @@ def test_store_dimension_and_margin_ladder_edge_rows(spark):
     # Zero gross gives null shares; only SKU A has units and a price: 100 x (1 - 1.75 / 4).
     assert got["gross_at_standard_pct"] is None and got["gross_at_landed_pct"] is None
     assert got["sku_loaded_min_pct"] == got["sku_loaded_max_pct"] == Decimal("56.25")
+
+
+def test_loaded_contribution_quantity_basis(spark):
+    from ledgerline.plans import dimensions
+    lines = [{"sku": "A", "units_ordered": 2, "unit_price": Decimal("5.00"), "line_total": Decimal("10.00")}]
+    po = spark.createDataFrame([("O1", "R1", D(2024, 1, 2), lines)],
+                               "order_id string, partner_id string, po_date date, lines array<struct<sku:string, "
+                               "units_ordered:int, unit_price:decimal(10,2), line_total:decimal(12,2)>>")
+    partners = spark.createDataFrame([("R1", "retailer")], "partner_id string, channel_type string")
+    pm = spark.createDataFrame([("A", Decimal("1.50"), 6)], "sku string, cogs_per_unit decimal(8,2), case_pack_qty int")
+    cb = spark.createDataFrame([], "partner_id string, sku string, amount decimal(10,2)")
+    ded = spark.createDataFrame([], "partner_id string, order_id string, amount decimal(10,2)")
+    units = dimensions.sku_loaded_contribution(po, partners, pm, cb, ded).first()
+    cases = dimensions.sku_loaded_contribution(po, partners, pm, cb, ded, quantity_basis="cases").first()
+    assert (units.cogs, units.contribution) == (3.0, 7.0)
+    assert (cases.cogs, cases.contribution) == (18.0, -8.0)
+    with pytest.raises(ValueError):
+        dimensions.sku_loaded_contribution(po, partners, pm, cb, ded, quantity_basis="pallets")
