@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import backoff, best_fit, maxscore, mixing, near_duplicates, substrings, suffixes, toxicity, warc
+from ledgerline.llm import backoff, best_fit, maxscore, mixing, near_duplicates, neighbours, substrings, suffixes, toxicity, warc
 from ledgerline.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """Archive all pages as WARC bundles, and describe the records read back from them."""
     records = warc.read_records(warc.write_bundles(read_table(spark, path, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest embeddings by cosine, for every fiftieth embedding."""
+    return neighbours.nearest(read_table(spark, path, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
