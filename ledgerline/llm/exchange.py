@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 ENTRIES = "bucket int, part int, keys binary, weights binary, places binary"
 MATCHES = "part int, places binary"
 ENTRY_SCHEMA = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("weights", pa.binary()), ("places", pa.binary())])
@@ -40,7 +42,10 @@ def unpack(data: bytes, dtype: type, width: int | None = None) -> np.ndarray:
 def part_count(documents: DataFrame, text: str, part_bytes: int = 2 << 20, most: int = 1000) -> int:
     """Number of parts for a corpus: ``part_bytes`` of text each, and beyond ``most`` parts
     both number and size grow, which keeps the messages between parts few."""
-    total = documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    return _parts(documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0, part_bytes, most)
+
+
+def _parts(total: int, part_bytes: int, most: int = 1000) -> int:
     parts = math.ceil(total / part_bytes)
     return max(1, parts if parts <= most else math.isqrt(parts * most))
 
@@ -55,9 +60,29 @@ def deal(documents: DataFrame, id_column: str, text_column: str, parts: int, car
     return rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).repartition("part")
 
 
+def deal_copies_together(documents: DataFrame, id_column: str, text_column: str, part_bytes: int = 2 << 20) -> tuple[DataFrame, int]:
+    """Like ``deal``, with texts that begin alike in one part, and the number of parts.
+
+    Copies then meet within their part, where what they repeat is settled without an
+    exchange.  Beginnings shared by more than a quarter of a part's bytes are spread over
+    several parts, so no group of copies can fill one; there are few such beginnings at most.
+    """
+    text = F.col(text_column).cast("string")
+    alike = F.xxhash64(F.substring(text, 1, 64))
+    sizes = documents.groupBy(alike.alias("alike")).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("bytes"))
+    sizes = materialize(sizes, "beginnings")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    parts = _parts(total, part_bytes)
+    share = total / parts / 4
+    large = sizes.where(F.col("bytes") > share).select("alike", F.ceil(F.col("bytes") / max(share, 1)).alias("spread"))
+    rows = documents.select(F.col(id_column).alias("doc_id"), text.alias("text"), alike.alias("alike")).join(F.broadcast(large), "alike", "left")
+    piece = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("spread", F.lit(1)))
+    return rows.select("doc_id", "text", F.pmod(F.xxhash64("alike", piece), F.lit(parts)).cast("int").alias("part")).repartition("part"), parts
+
+
 def in_order(part: pa.Table) -> pa.Table:
     """The part's rows in an order that every pass over them repeats."""
-    return part.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return part.sort_by([("text", "ascending"), ("doc_id", "ascending")])
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -180,7 +180,7 @@ def _scored(pairs: DataFrame, asked: DataFrame, vectors: DataFrame) -> DataFrame
     return joined.mapInArrow(lambda batches: (b for batch in batches for b in _cosines(pa.Table.from_batches([batch])).combine_chunks().to_batches()), "query bigint, node bigint, score double")
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = 24, links: int = 24, rounds: int = 3, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = 40, links: int = 24, rounds: int = 3, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for each query row, by cosine, among all other rows.
 
     Returns query_id, rank (from 1), vec_id and score, ties to smaller ids.  Rows whose id or

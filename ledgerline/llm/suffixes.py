@@ -10,6 +10,8 @@ bucket.  Suffixes that stay tied over ``width`` bytes mark repeated strings.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,9 @@ COVERS = {
     31: (1, 5, 11, 24, 25, 27),
     133: (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121),
 }
-NAME_BYTES = 5  # names of cover suffixes only choose suffixes to compare, so short ones do
+NAME_BYTES = 4  # names of cover suffixes only choose suffixes to compare, so short ones do
+
+SUFFIX_BYTES = 7  # the bucket stands for the eighth
 
 
 def _texts(part: pa.Table):
@@ -44,8 +48,8 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 200, id_column: str
     modulus = max(m for m in COVERS if m < width)
     in_cover = np.isin(np.arange(modulus), COVERS[modulus])
     name = width - modulus + 1
-    parts = exchange.part_count(documents, text_column)
-    docs = exchange.deal(documents, id_column, text_column, parts)
+    docs, parts = exchange.deal_copies_together(documents, id_column, text_column)
+    buckets = math.ceil(parts / 4)  # places in fewer buckets lie closer together, and pack better
 
     def cover_names(table: pa.Table) -> pa.Table:
         out, part = [], table.column("part")[0].as_py()
@@ -53,7 +57,7 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 200, id_column: str
             lengths = np.diff(offsets)
             within = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
             starts = np.flatnonzero(in_cover[within % modulus] & (within + name <= np.repeat(lengths, lengths)))
-            out.append(exchange.entries(part, parts, RunningHash(BYTE_VALUES[data]).spans(starts, starts + name), starts + before, width=NAME_BYTES))
+            out.append(exchange.entries(part, buckets, RunningHash(BYTE_VALUES[data]).spans(starts, starts + name), starts + before, width=NAME_BYTES))
         return pa.concat_tables(out)
 
     def open_suffixes(table: pa.Table, named: pa.Table) -> pa.Table:
@@ -66,7 +70,7 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 200, id_column: str
             if len(near):
                 starts = window_starts(offsets, width)
                 starts = starts[exchange.around(near, len(data), starts, width, name)]
-                out.append(exchange.entries(part, parts, RunningHash(BYTE_VALUES[data]).spans(starts, starts + width), starts + before))
+                out.append(exchange.entries(part, buckets, RunningHash(BYTE_VALUES[data]).spans(starts, starts + width), starts + before, width=SUFFIX_BYTES))
         return pa.concat_tables(out)
 
     def kept(table: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -88,6 +92,6 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 200, id_column: str
     id_type = documents.schema[id_column].dataType.simpleString()
     named = exchange.match(docs.groupBy("part").applyInArrow(cover_names, exchange.ENTRIES), NAME_BYTES)
     suffixes = docs.groupBy("part").cogroup(named.groupBy("part")).applyInArrow(open_suffixes, exchange.ENTRIES)
-    repeats = exchange.match(suffixes)
+    repeats = exchange.match(suffixes, SUFFIX_BYTES)
     return docs.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
         kept, f"doc_id {id_type}, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
