@@ -142,11 +142,18 @@ def test_packing(docs, rows, nothing):
     for _, held in out.sort_values("offset").groupby("sequence_id"):
         assert held.offset.tolist() == [0, *held.length.cumsum().tolist()[:-1]]
         assert held.capacity.iloc[0] == min(c for c in (16, 64, 128) if c >= held.length.sum())
-    together = best_fit.pack_documents(docs, capacities=(16, 64, 128)).toPandas()  # small blocks leave loose ends
-    assert together.length.sum() / together.groupby("sequence_id").capacity.first().sum() > 0.9
     assert best_fit.pack_documents(nothing).count() == 0
 
 
+def test_sequences_are_filled_well():
+    rng = np.random.default_rng(2)
+    cuts = [np.diff([0, *np.sort(rng.choice(np.arange(1, 128), 4, replace=False)), 128]) for _ in range(200)]  # 200 full sequences, cut up
+    lengths = np.concatenate(cuts)
+    bins = best_fit.fill_bins(lengths, (16, 64, 128), bin_cost=4)
+    assert sorted(x for _, held in bins for x in held) == sorted(lengths.tolist())
+    assert sum(capacity for capacity, _ in bins) <= 1.02 * lengths.sum()
+
+
 def vectors(spark, n):
     rng = np.random.default_rng(5)
     made_up = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(n, 8)).round(3))]
