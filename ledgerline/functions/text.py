@@ -10,12 +10,7 @@ from ledgerline.functions.numeric import col_
 
 def norm_key(c) -> Column:
     """Trim white space and lower-case: emails, product lines, discount codes."""
-    return F.lower(F.trim(col_(c)))
-
-
-def blank_to_null(c) -> Column:
-    x = col_(c)
-    return F.when(F.trim(x) == "", F.lit(None)).otherwise(x)
+    return F.lower(F.regexp_replace(col_(c), r"^\s+|\s+$", ""))
 
 
 def is_present(c) -> Column:

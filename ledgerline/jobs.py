@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import periods_frame
-from ledgerline.plans import (analyses, checks, conform, costing, dimensions, facts, marts, metrics, reports, rules,
-                              warehouse)
+from ledgerline.plans import (analyses, checks, conform, costing, dimensions, evidence, facts, marts, metrics, reports,
+                              rules, warehouse)
 from ledgerline.session import scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
@@ -190,7 +190,7 @@ def unsupported_chargebacks(spark: SparkSession, path: str) -> DataFrame:
 
 def dispute_evidence_check(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
-    return checks.dispute_evidence_check(t.disputes, t.deductions, t.shipments, t.trade_partners)
+    return evidence.dispute_evidence_check(t.disputes, t.deductions, t.shipments, t.trade_partners)
 
 
 def check_metric_consistency(spark: SparkSession, path: str) -> DataFrame:
@@ -374,8 +374,8 @@ def expected_remittances(spark: SparkSession, path: str) -> DataFrame:
 
 def evidence_tiers(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
-    return rules.evidence_tiers(t.disputes, t.deductions, t.shipments, t.product_master, t.purchase_orders,
-                                t.trade_partners)
+    return evidence.evidence_tiers(t.disputes, t.deductions, t.shipments, t.product_master, t.purchase_orders,
+                                   t.trade_partners)
 
 
 def payout_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -431,7 +431,8 @@ def table_fingerprint(spark: SparkSession, path: str) -> DataFrame:
 
 def retired_term_scan(spark: SparkSession, path: str) -> DataFrame:
     """Search the document table for the default retired terms."""
-    return analyses.retired_term_scan(spark.read.parquet(f"{path.rstrip('/')}/documents.parquet"))
+    documents = spark.read.parquet(f"{path.rstrip('/')}/documents.parquet")
+    return analyses.retired_term_scan(documents, max_bytes=2_000_000)
 
 
 def copy_tables_resumable(spark: SparkSession, path: str) -> DataFrame:

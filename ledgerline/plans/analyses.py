@@ -195,34 +195,23 @@ SELECT c, sn, min(occurred_at), max(occurred_at), count(*), CAST(sum(amount) AS
 
 # --- approximate counts ----------------------------------------------------------------------
 
-EXACT_BELOW = 200
+SKETCH_BITS = 14
 
 
-def _approx_then_exact(keys: DataFrame, group: str, value: str, rsd: float, exact_below: int) -> DataFrame:
-    """Distinct count per group: HyperLogLog first; groups whose estimate is small are
-    recounted exactly from their own rows (a semi-join on the short list of small groups)."""
-    est = keys.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select(group)
-    exact = (keys.join(F.broadcast(small), group, "left_semi").groupBy(group)
-             .agg(F.count_distinct(value).alias("exact")))
-    return est.join(exact, group, "left").select(group, F.coalesce("exact", "est").alias(value))
+def _distinct_estimate(keys: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct values per group from one theta sketch each: exact below 2^14, about 1% off above."""
+    return keys.groupBy(group).agg(F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS)).alias(value))
 
 
-def approx_monthly_customers(storefront_events: DataFrame, scan_data: DataFrame, rsd: float = 0.01,
-                             exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Approximate distinct web customers and selling stores per month.
-
-    HyperLogLog++ with relative standard deviation ``rsd`` (1%: a 5% miss is a 5-sigma
-    event); months estimated below ``exact_below`` are counted exactly, so small counts
-    are never approximate.  The small-group list is bounded by the number of months.
-    """
+def approx_monthly_customers(storefront_events: DataFrame, scan_data: DataFrame) -> DataFrame:
+    """Approximate distinct web customers and selling stores per month."""
     cust = (distinct_events(storefront_events.filter(F.col("event_type") == "order_created"),
                             ["occurred_at", "email"])
             .filter(F.col("email").isNotNull())
             .select(F.trunc(F.to_date("occurred_at"), "month").alias("month"), norm_key("email").alias("customers")))
     stores = scan_data.select(F.trunc("week_ending", "month").alias("month"), F.col("store_id").alias("stores"))
-    c = _approx_then_exact(cust, "month", "customers", rsd, exact_below)
-    s = _approx_then_exact(stores, "month", "stores", rsd, exact_below)
+    c = _distinct_estimate(cust, "month", "customers")
+    s = _distinct_estimate(stores, "month", "stores")
     d = c.join(s, "month", "full")
     return d.select("month", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
                     F.coalesce("stores", F.lit(0)).cast("bigint").alias("stores"))
@@ -246,8 +235,8 @@ def demand_forecast(scan_data: DataFrame, horizon: int = 4, level_weeks: int = 8
     """Forecast weekly units per SKU and store for the ``horizon`` weeks after the last
     week of data (or after ``cutoff``).
 
-    forecast = level x season: level is the pair's mean weekly units over the trailing
-    ``level_weeks`` weeks (missing weeks count as 0); season is the SKU's week-of-year
+    forecast = level x season: level is the pair's units over the trailing ``level_weeks``
+    weeks (missing weeks count as 0) divided by the seasons of those weeks; season is the SKU's week-of-year
     index (that week's mean units over all weeks' mean, from all history before the
     cutoff, 1 when unseen).  Everything is keyed aggregation; nothing is collected.
     """
@@ -257,12 +246,16 @@ def demand_forecast(scan_data: DataFrame, horizon: int = 4, level_weeks: int = 8
     last = s.agg(F.max("week_ending").alias("last_week"))
     recent = (s.crossJoin(F.broadcast(last))
               .filter(F.col("week_ending") > F.date_sub("last_week", 7 * level_weeks)))
-    level = recent.groupBy("sku", "store_id").agg((F.sum("units_sold") / F.lit(level_weeks)).alias("level"))
     sku_week = s.groupBy("sku", "week_ending").agg(F.sum("units_sold").alias("u"))
     overall = sku_week.groupBy("sku").agg(F.avg("u").alias("mean_u"))
     season = (sku_week.groupBy("sku", F.weekofyear("week_ending").alias("woy")).agg(F.avg("u").alias("woy_u"))
               .join(overall, "sku")
               .select("sku", "woy", F.when(F.col("mean_u") > 0, F.col("woy_u") / F.col("mean_u")).alias("season")))
+    weeks = F.explode(F.transform(F.sequence(F.lit(0), F.lit(level_weeks - 1)), lambda k: F.weekofyear(F.date_sub("last_week", k * 7)))).alias("woy")
+    seasons = (overall.crossJoin(F.broadcast(last)).select("sku", weeks).join(season, ["sku", "woy"], "left")
+               .groupBy("sku").agg(F.sum(F.coalesce("season", F.lit(1.0))).alias("seasons")))
+    level = (recent.groupBy("sku", "store_id").agg(F.sum("units_sold").alias("units")).join(seasons, "sku")
+             .select("sku", "store_id", F.when(F.col("seasons") > 0, F.col("units") / F.col("seasons")).otherwise(0.0).alias("level")))
     steps = s.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("step"))
     future = (level.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(steps))
               .withColumn("week_ending", F.date_add("last_week", F.col("step") * 7))
@@ -339,45 +332,37 @@ def table_fingerprint(tables: dict[str, DataFrame]) -> DataFrame:
 # default; callers pass globs for folders that should never be searched.
 DEFAULT_TERMS = (("all rights reserved", None), ("confidential", "src1*/*"), ("password", None), ("copyright", None))
 DEFAULT_EXCLUSIONS = ()
-MAX_BYTES = 2_000_000
 EXCERPT_CHARS = 100
 
 
 def _glob_regex(glob: str) -> str:
-    return fnmatch.translate(glob)
-
-
-# Case folding beyond lower-casing: letters whose folded form differs from their lower case.
-FOLD_EXTRA = (("ß", "ss"), ("ς", "σ"))
+    """Pattern that only the whole path matches."""
+    return r"\A" + fnmatch.translate(glob).replace(r"\Z", r"\z")
 
 
 def fold_text(text: str) -> str:
-    out = text.lower()
-    for a, b in FOLD_EXTRA:
-        out = out.replace(a, b)
-    return out
+    """Text in which letters that differ in case alone are equal, including ß and ss, ſ and s."""
+    return text.upper().replace("Σ", "σ").lower()
 
 
 def fold_column(c: F.Column) -> F.Column:
-    out = F.lower(c)
-    for a, b in FOLD_EXTRA:
-        out = F.regexp_replace(out, a, b)
-    return out
+    """``fold_text`` as a column expression."""
+    return F.lower(F.replace(F.upper(c), F.lit("Σ"), F.lit("σ")))
 
 
 def retired_term_scan(documents: DataFrame, terms: Sequence[tuple] = DEFAULT_TERMS,
-                      exclusions: Sequence[str] = DEFAULT_EXCLUSIONS, max_bytes: int = MAX_BYTES) -> DataFrame:
+                      exclusions: Sequence[str] = DEFAULT_EXCLUSIONS, max_bytes: int | None = None) -> DataFrame:
     """Find retired terms in documents: case-folded literal search per line.
 
     Documents whose path (source/doc_id) matches an exclusion glob, or whose text exceeds
-    ``max_bytes`` in UTF-8, are skipped.  A hit is (doc_id, line_number, term) with the
+    ``max_bytes`` in UTF-8 (if given), are skipped.  A hit is (doc_id, line_number, term) with the
     line's first 100 characters after trimming.  The term list is a bounded parameter
     carried as a literal array, so the search is a per-line filter with no join.
     """
     if not terms:
         raise ValueError("the retired term list is empty")
     path = F.concat_ws("/", F.col("source"), F.col("doc_id"))
-    keep = F.octet_length(F.col("text")) <= max_bytes
+    keep = F.lit(True) if max_bytes is None else F.octet_length(F.col("text")) <= max_bytes
     for g in exclusions:
         keep = keep & ~path.rlike(_glob_regex(g))
     docs = documents.filter(keep).select("doc_id", path.alias("path"), "text")

@@ -128,17 +128,19 @@ def volume_metrics(scan_data: DataFrame, purchase_orders: DataFrame, product_mas
     b2b_units = _daily(purchase_orders, "po_date", "b2b_units", "total_units")
     b2b_orders = _daily(purchase_orders, "po_date", "b2b_orders", F.lit(1))
     cases = (order_lines(purchase_orders).join(product_master.select("sku", "case_pack_qty"), "sku")
-             .select("po_date", (F.col("units_ordered").cast("decimal(20,0)") / F.col("case_pack_qty")).alias("c")))
-    b2b_cases = _daily(cases, "po_date", "b2b_cases", "c")
-    sums = _roll_up([units, b2b_units, b2b_orders, b2b_cases], periods,
-                    ["scan_units", "b2b_units", "b2b_cases", "b2b_orders"], "volume", rounding={"b2b_cases": 0})
+             .groupBy(F.col("po_date").alias("day"), "case_pack_qty").agg(F.sum("units_ordered").alias("units")))
+    # whole units per pack size and period, so that only the period's total is rounded
+    cases = by_period(cases, "day", periods).groupBy("period", "case_pack_qty").agg(F.sum("units").cast("decimal(20,0)").alias("units"))
+    cases = (cases.groupBy("period").agg(F.round(F.sum(F.col("units") / F.col("case_pack_qty")), 0).cast("decimal(38,6)").alias("value"))
+             .withColumn("basis", F.lit("b2b_cases")))
+    sums = _roll_up([units, b2b_units, b2b_orders], periods, ["scan_units", "b2b_units", "b2b_orders"], "volume")
     web = distinct_events(storefront_events.filter(F.col("event_type") == "order_created"), ["order_id", "occurred_at"]) \
         .select(F.to_date("occurred_at").alias("day"), "order_id")
     weeks = scans.select(F.col("week_ending").alias("day"), F.col("week_ending").alias("week"))
     distinct = (_distinct_per_period(web, periods, "dtc_orders", ["order_id"])
-                .unionByName(_distinct_per_period(weeks, periods, "scan_weeks", ["week"])))
+                .unionByName(_distinct_per_period(weeks, periods, "scan_weeks", ["week"])).unionByName(cases))
     counts = fill_periods(distinct.withColumn("value", F.col("value").cast(D24)), periods.select("period"),
-                          ["dtc_orders", "scan_weeks"]).select(F.lit("volume").alias("metric"), "basis", "period", "value")
+                          ["dtc_orders", "scan_weeks", "b2b_cases"]).select(F.lit("volume").alias("metric"), "basis", "period", "value")
     return sums.unionByName(counts)
 
 

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARK = "\\N"
-# Stand-in for an escaped backslash while the other escapes are decoded.
-_PLACEHOLDER = "\u0001"
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()),
@@ -36,11 +34,20 @@ def escape_field(c: F.Column) -> F.Column:
 
 
 def unescape_field(c: F.Column) -> F.Column:
-    e = F.regexp_replace(c, r"\\\\", _PLACEHOLDER)
-    e = F.regexp_replace(e, r"\\t", "\t")
-    e = F.regexp_replace(e, r"\\n", "\n")
-    e = F.regexp_replace(e, r"\\r", "\r")
-    return F.regexp_replace(e, _PLACEHOLDER, r"\\")
+    """Decode one field: escaped backslashes part it, and the pieces hold the other escapes."""
+    def piece(p: F.Column) -> F.Column:
+        for mark, char in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            p = F.replace(p, F.lit(mark), F.lit(char))
+        return p
+
+    return F.array_join(F.transform(F.split(c, r"\\\\", -1), piece), "\\")
+
+
+def without_headers(text: DataFrame, header: str) -> DataFrame:
+    """Drop one header per file; further lines with the same text are data."""
+    same = F.col("value") == F.lit(header)
+    more = text.where(same).groupBy(F.col("_metadata.file_path")).count().select(F.explode(F.expr("array_repeat(1, cast(count - 1 as int))")))
+    return text.where(~same).unionByName(more.select(F.lit(header).alias("value")))
 
 
 def encode_lines(df: DataFrame) -> DataFrame:
@@ -71,7 +78,7 @@ def parse_extract(lines: DataFrame, header: list[str], schema: T.StructType) ->
     cols, bad = [], (F.size(fields) != len(header))
     for f in schema.fields:
         if f.name in header:
-            raw = fields[header.index(f.name)]
+            raw = F.get(fields, F.lit(header.index(f.name)))
             value, failed = _typed(raw, f.dataType)
             bad = bad | F.coalesce(failed, F.lit(True))
         else:
@@ -96,7 +103,7 @@ def load_delimited(spark: SparkSession, files: dict[str, str], schemas: dict[str
             continue
         header_line = first["value"]
         header = header_line.split("\t")
-        lines = text.filter(F.col("value") != F.lit(header_line))
+        lines = without_headers(text, header_line)
         parsed = parse_extract(lines, header, schemas[table])
         stats = parsed.agg(F.count("*").alias("n"), F.count_if("_bad").alias("bad")).first()
         n, bad = stats["n"], stats["bad"]
