@@ -7,6 +7,8 @@ default parameters (as-of date, periods, thresholds).  Call the model functions
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -450,9 +452,11 @@ def reconcile_row_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _arrival_batches(df: DataFrame, ts_col: str) -> list[DataFrame]:
-    """Split a feed into arrival batches by the year of its arrival timestamp."""
-    years = sorted(r[0] for r in df.select(F.year(ts_col)).distinct().collect())
-    return [df.filter(F.year(ts_col) == y) for y in years]
+    """Split a feed into arrival batches by the year of its arrival timestamp, as ranges
+    that the Parquet reader can compare with a row group's statistics."""
+    years = sorted(r[0] for r in df.select(F.year(ts_col)).distinct().collect() if r[0] is not None)
+    return [df.filter((F.col(ts_col) >= F.lit(dt.datetime(y, 1, 1)).cast("timestamp_ntz"))
+                      & (F.col(ts_col) < F.lit(dt.datetime(y + 1, 1, 1)).cast("timestamp_ntz"))) for y in years]
 
 
 def merge_scan_restatements(spark: SparkSession, path: str) -> DataFrame:

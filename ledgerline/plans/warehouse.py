@@ -1,14 +1,16 @@
 """The scheduled full rebuild: gate on the quality suite, then publish every model.
 
 Staging is lazy (column selection and line flattening happen inside each model's plan),
-so the build is: run the check suite (one small result), and if no blocking check fails,
-write each dimension, fact and analysis table to ``target/<model>`` as Parquet.  Models
-are independent plans; each write is one Spark job whose shuffles are sized by AQE, and a
+so the build is: run the build's checks (one small result), and if all pass, write each
+dimension, fact and analysis table as Parquet to a folder of this run.  Once all are
+written, they take their places at ``target/<model>`` together, by rename, so readers never
+find old and new tables mixed.  Models are independent plans; each write is one Spark job whose shuffles are sized by AQE, and a
 few run at once so that small models fill the cores a large one leaves free.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,6 +20,11 @@ from pyspark.sql import types as T
 
 from ledgerline.plans import conform, dimensions, facts, marts
 from ledgerline.plans.checks import DEFAULT_CHECKS, Check, data_quality_suite
+from ledgerline.sources import folders
+
+# Every one of these must pass before anything is published.  Checks that only warn belong
+# to the suite's report, not to the build.
+BUILD_CHECKS = tuple(c for c in DEFAULT_CHECKS if c.severity == "error")
 
 BUILD_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()), T.StructField("name", T.StringType()),
@@ -58,39 +65,45 @@ def warehouse_models(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFram
             t["chargebacks"], t["storefront_events"]),
         "quarterly_sppd": lambda: marts.quarterly_sppd(t["scan_data"]),
         "sku_scan_totals": lambda: marts.sku_scan_totals(t["scan_data"]),
+        "shelf_space_cost": lambda: dimensions.shelf_space_cost(t["product_master"], t["distribution_log"]),
+        "cannibalization_delta": lambda: dimensions.cannibalization_delta(
+            t["distribution_log"], t["product_master"], t["scan_data"]),
+        "sku_loaded_contribution": lambda: dimensions.sku_loaded_contribution(
+            t["purchase_orders"], t["trade_partners"], t["product_master"], t["chargebacks"], t["deductions"]),
     }
 
 
 def nightly_warehouse_build(spark: SparkSession, tables: dict[str, DataFrame], target: str,
-                            checks: Sequence[Check] = DEFAULT_CHECKS, models: Sequence[str] | None = None,
+                            checks: Sequence[Check] = BUILD_CHECKS, models: Sequence[str] | None = None,
                             parallelism: int = 4) -> DataFrame:
-    """Run the quality suite; publish every model only if no error-severity check fails.
+    """Run ``checks``; publish every model only if all of them pass.
 
     Models are written by up to ``parallelism`` concurrent Spark jobs (submitted from a
     thread pool), so small models do not leave the cluster idle while a large one runs.
-    Returns one row per check (step ``check``: failures and pass/fail/warn) and per model
-    (step ``model``: rows written and ``published``, or ``blocked`` when the gate failed),
+    If a write fails, its error is raised and the published tables stay as they were; the
+    tables a build replaces are kept below ``target/_replaced-<run>``.
+    Returns one row per check (step ``check``: failures and pass/fail) and per model
+    (step ``model``: rows written and ``published``, or ``blocked`` when a check failed),
     in a fixed order.
     """
     suite = data_quality_suite(tables, checks).collect()
-    severity = {c.name: c.severity for c in checks}
-    rows, blocked = [], False
-    for r in suite:
-        status = "pass" if r["passed"] else ("fail" if severity[r["check_name"]] == "error" else "warn")
-        blocked = blocked or status == "fail"
-        rows.append(("check", r["check_name"], r["failures"], status))
+    rows = [("check", r["check_name"], r["failures"], "pass" if r["passed"] else "fail") for r in suite]
     builders = warehouse_models(tables)
     names = list(models or builders)
-    if blocked:
+    if not all(r["passed"] for r in suite):
         rows += [("model", name, None, "blocked") for name in names]
         return spark.createDataFrame(rows, BUILD_SCHEMA)
 
-    def publish(name: str):
-        path = f"{target.rstrip('/')}/{name}"
-        builders[name]().write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).agg(F.count("*")).first()[0]
-        return ("model", name, n, "published")
+    run, base = uuid.uuid4().hex[:12], target.rstrip("/")
+
+    def write(name: str):
+        path = f"{base}/_staging-{run}/{name}"
+        builders[name]().write.parquet(path)
+        return spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows += list(pool.map(publish, names))
+        counts = list(pool.map(write, names))
+    folders.swap_in(spark, [(f"{base}/_staging-{run}/{name}", f"{base}/{name}") for name in names],
+                    f"{base}/_replaced-{run}")
+    rows += [("model", name, n, "published") for name, n in zip(names, counts)]
     return spark.createDataFrame(rows, BUILD_SCHEMA)

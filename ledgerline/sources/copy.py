@@ -9,38 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources import folders
+
 COPY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("source_rows", T.LongType()),
     T.StructField("target_rows", T.LongType()), T.StructField("status", T.StringType()),
 ])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this run created."""
-    fs, p = _hadoop_fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str, resume: bool = False,
                 parallelism: int = 4) -> DataFrame:
     """Copy every table to ``target/<name>`` (Parquet), replacing what is there.
 
     With ``resume`` a table whose target already holds as many rows as its source is left
-    as is (status skipped).  Each copy is first written to a staging folder of this run and
-    only then replaces the target, so a table that fails keeps its prior content (status
-    failed) and does not stop the others.  Rows are copied as they are, repeats included.
+    as is (status skipped).  Each copy is written once, below ``target/_staging-<run>``, and
+    takes the target's place by rename, so a table that fails keeps its prior content
+    (status failed) and does not stop the others.  A table that was replaced is kept below
+    ``target/_replaced-<run>``; nothing is deleted.  Rows are copied as they are, repeats
+    included.
     Up to ``parallelism`` tables copy at once, as concurrent Spark jobs; the report keeps
     the order of ``tables``.
     """
@@ -50,23 +36,21 @@ def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str,
     def copy_one(item):
         name, df = item
         dest = f"{base}/{name}"
-        staging = f"{base}/_staging-{run}-{name}"
+        staging = f"{base}/_staging-{run}/{name}"
         try:
             source_rows = df.count()
         except Exception:
             return (name, None, _count_or_none(spark, dest), "failed")
-        if resume and _exists(spark, dest):
+        if resume and folders.exists(spark, dest):
             before = _count_or_none(spark, dest)
             if before == source_rows:
                 return (name, source_rows, before, "skipped")
         try:
-            df.write.mode("overwrite").parquet(staging)
-            spark.read.parquet(staging).write.mode("overwrite").parquet(dest)
+            df.write.parquet(staging)
+            folders.swap_in(spark, [(staging, dest)], f"{base}/_replaced-{run}")
             return (name, source_rows, spark.read.parquet(dest).count(), "copied")
         except Exception:
             return (name, source_rows, _count_or_none(spark, dest), "failed")
-        finally:
-            _delete_own(spark, staging)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         report = list(pool.map(copy_one, tables.items()))
@@ -75,7 +59,7 @@ def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str,
 
 def _count_or_none(spark: SparkSession, path: str):
     try:
-        return spark.read.parquet(path).count() if _exists(spark, path) else None
+        return spark.read.parquet(path).count() if folders.exists(spark, path) else None
     except Exception:
         return None
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.operators.versions import SCAN_KEY, latest_version
+from ledgerline.sources import folders
 
 SCAN_VALUES = ["units_sold", "dollars_sold"]
 DISPUTE_KEY = ["dispute_id"]
@@ -69,65 +70,74 @@ def upsert_rows(target: DataFrame, changes: DataFrame, keys: list[str], update_c
     return out
 
 
-def merge_scan_batch(current: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one arrival batch of scan rows.
-
-    Returns (current table with ``versions``, set of seen versions).  ``seen`` holds one
-    row per (sku, store_id, week_ending, received_at) ever applied, so re-applying a batch
-    does not inflate the version count.
-    """
-    batch_versions = batch.select(*SCAN_KEY, "received_at").distinct()
-    new_seen = batch_versions if seen is None else seen.unionByName(batch_versions).distinct()
-    base = None if current is None else current.drop("versions")
-    rows = merge_latest(base, batch, list(SCAN_KEY), "received_at", SCAN_VALUES)
-    versions = new_seen.groupBy(*SCAN_KEY).agg(F.count("*").cast("int").alias("versions"))
-    out = rows.join(versions, list(SCAN_KEY))
-    return out.select(*SCAN_KEY, *SCAN_VALUES, "received_at", "versions"), new_seen
-
-
 SCAN_PARTITION = "week_month"
+SCAN_TABLE = ("sku string, store_id string, week_ending date, units_sold int, dollars_sold decimal(10,2), "
+              "received_at timestamp_ntz, seen array<timestamp_ntz>, week_month date")
 
 
-def _path_exists(spark, table_path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def merge_scan_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Apply one arrival batch of scan rows to the current table.
+
+    ``seen`` lists the distinct received_at of every version ever applied to the key, so
+    re-applying a batch changes neither the row nor its number of versions.
+    """
+    key, value = list(SCAN_KEY), [*SCAN_VALUES, "received_at"]
+    rows = batch.select(*key, *value, F.array_compact(F.array("received_at")).alias("seen"))
+    if current is not None:
+        rows = current.select(*key, *value, "seen").unionByName(rows)
+    return rows.groupBy(*key).agg(
+        *[F.max_by(c, "received_at").alias(c) for c in SCAN_VALUES], F.max("received_at").alias("received_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"))
 
 
 def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str) -> None:
     """Merge one arrival batch into the current scan table stored below ``table_path``.
 
-    The table (``current``) and its set of seen versions (``seen``) are Parquet partitioned
-    by the month of week_ending.  Only the months the batch touches are read (static
-    partition pruning on a short, calendar-bounded list) and rewritten (dynamic partition
-    overwrite), so a day's restatements cost the months they restate, not the whole
-    history.  When the table already exists the merged months go to ``staging_path`` first,
-    because a job may not overwrite the files it reads.  Applying a batch twice changes nothing.
+    The table is Parquet partitioned by the month of week_ending.  Only the months the
+    batch touches are read (static partition pruning on a short, calendar-bounded list) and
+    rewritten (dynamic partition overwrite), so a day's restatements cost the months they
+    restate, not the whole history.
+
+    ``staging_path`` belongs to this batch alone.  The merged months are written there first,
+    because a job may not overwrite the files it reads.  A batch that stopped part-way is
+    applied again with the same path, before any later batch: if its staging copy is
+    complete, the months are replaced from it without reading the table, which may lack the
+    month that was being replaced.  A batch that was applied to the end is left alone.
     """
-    months = [r[0] for r in batch.select(F.trunc("week_ending", "month")).distinct().collect()]
-    if not months:
+    table = f"{table_path}/current"
+    if folders.exists(spark, f"{staging_path}/_APPLIED"):
         return
-    current = seen = None
-    if _path_exists(spark, f"{table_path}/current"):
-        def touched(name):
-            df = spark.read.parquet(f"{table_path}/{name}")
-            return df.filter(F.col(SCAN_PARTITION).isin(months)).drop(SCAN_PARTITION)
-        current, seen = touched("current"), touched("seen")
-    merged, new_seen = merge_scan_batch(current, seen, batch)
-    for name, df in (("current", merged), ("seen", new_seen)):
-        df = df.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month"))
-        if current is not None:
-            # The merge read these months from the table, so they are staged before the
-            # table's copies are replaced; a first batch reads nothing and writes directly.
-            df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
-            df = spark.read.parquet(f"{staging_path}/{name}")
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SCAN_PARTITION)
-         .parquet(f"{table_path}/{name}"))
+    if not folders.exists(spark, f"{staging_path}/_SUCCESS"):
+        batch = batch.select(*SCAN_KEY, *SCAN_VALUES, "received_at").persist()
+        try:
+            months = [r[0] for r in batch.select(F.trunc("week_ending", "month")).distinct().collect()]
+            if not months:
+                return
+            if not folders.exists(spark, table):
+                # Reads nothing of the table, so it needs no staging; months that a stopped
+                # first batch left behind are merged like any others.
+                _replace_months(merge_scan_batch(None, batch), table)
+                return
+            touched = F.col(SCAN_PARTITION).isin([m for m in months if m is not None])
+            if None in months:
+                touched = touched | F.col(SCAN_PARTITION).isNull()
+            current = spark.read.schema(SCAN_TABLE).parquet(table).filter(touched)
+            merge_scan_batch(current, batch).write.mode("overwrite").parquet(staging_path)
+        finally:
+            batch.unpersist()
+    _replace_months(spark.read.parquet(staging_path), table)
+    folders.mark(spark, f"{staging_path}/_APPLIED")
+
+
+def _replace_months(rows: DataFrame, table: str) -> None:
+    (rows.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(SCAN_PARTITION).parquet(table))
 
 
 def read_current_scans(spark, table_path: str) -> DataFrame:
     """The current scan table written by ``apply_scan_batch``."""
-    return spark.read.parquet(f"{table_path}/current").select(*SCAN_KEY, *SCAN_VALUES, "received_at", "versions")
+    rows = spark.read.schema(SCAN_TABLE).parquet(f"{table_path}/current")
+    return rows.select(*SCAN_KEY, *SCAN_VALUES, "received_at", F.size("seen").alias("versions"))
 
 
 DISPUTE_VALUES = ["deduction_id", "filed_date", "filing_method", "evidence_quality", "outcome", "recovered_amount",

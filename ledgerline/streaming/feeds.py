@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources import folders
 from ledgerline.sources.maintenance import apply_scan_batch, read_current_scans
 
 D24 = "decimal(24,2)"
@@ -125,25 +126,15 @@ def run_scan_totals(spark: SparkSession, source: str, sink: str, checkpoint: str
     _run(scans.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/scans"))
 
 
-def _has_table(spark: SparkSession, sink: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{sink}/table/current")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def scan_totals_result(spark: SparkSession, sink: str) -> DataFrame:
     """SKU totals over the current scan table kept by the stream."""
-    if not _has_table(spark, sink):
+    if not folders.exists(spark, f"{sink}/table/current"):
         return spark.createDataFrame([], f"sku string, units bigint, dollars {D24}")
     cur = read_current_scans(spark, f"{sink}/table")
     return cur.groupBy("sku").agg(F.sum("units_sold").cast("bigint").alias("units"),
                                   F.sum("dollars_sold").cast(D24).alias("dollars"))
 
 
-def current_scan_table(spark: SparkSession, sink: str) -> DataFrame:
-    return read_current_scans(spark, f"{sink}/table")
-
-
 # Reference SQL for the final results of the three streams over the whole table.
 DEDUPE_STOREFRONT_EVENTS_SQL = """
 SELECT event_id, any_value(event_type), any_value(order_id), any_value(occurred_at), any_value(received_at),

@@ -126,10 +126,10 @@ def test_scan_merge_is_order_and_batch_independent(spark):
             ("B", "S1", D(2024, 1, 6), 1, Decimal("1"), TS(2024, 1, 9))]
 
     def run(batches):
-        cur = seen = None
+        cur = None
         for b in batches:
-            cur, seen = maintenance.merge_scan_batch(cur, seen, spark.createDataFrame(b, SCAN))
-        return sorted(tuple(r) for r in cur.collect())
+            cur = maintenance.merge_scan_batch(cur, spark.createDataFrame(b, SCAN))
+        return sorted((*r[:6], len(r.seen)) for r in cur.collect())
 
     one = run([rows])
     assert one == run([[rows[1]], [rows[0], rows[2]], rows[3:]])

@@ -4,10 +4,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.sources import copy as copying
-from ledgerline.sources import delimited
+from ledgerline.sources import delimited, folders
 from ledgerline.sources.staging import order_lines
 from ledgerline.streaming import feeds
 
@@ -56,12 +57,28 @@ def test_copy_resume_and_reconcile(spark, workdir):
     res = {r.table_name: r for r in copying.copy_tables(spark, {"a": broken, "b": b}, workdir).collect()}
     assert res["a"].status == "failed" and res["b"].status == "copied"
     assert spark.read.parquet(f"{workdir}/a").count() == 3
+    kept = [d for d in os.listdir(workdir) if d.startswith("_replaced-")]
+    assert [os.listdir(f"{workdir}/{d}") for d in kept] == [["b"]]
     target = {"a": spark.read.parquet(f"{workdir}/a"), "c": b}
     rec = {r.table_name: (r.source_rows, r.target_rows, r.mismatch)
            for r in copying.reconcile_row_counts({"a": a, "b": b}, target).collect()}
     assert rec == {"a": (3, 3, False), "b": (1, None, True), "c": (None, 1, True), "ALL": (4, 4, True)}
 
 
+def test_a_failed_swap_puts_every_table_back(spark, workdir):
+    def write(name, value):
+        spark.createDataFrame([(value,)], "x int").write.parquet(f"{workdir}/{name}")
+    for name, value in (("a", 1), ("b", 2), ("new/a", 10)):
+        write(name, value)
+    moves = [(f"{workdir}/new/{t}", f"{workdir}/{t}") for t in ("a", "b")]      # new/b was never written
+    with pytest.raises(Exception):
+        folders.swap_in(spark, moves, f"{workdir}/old")
+    assert [spark.read.parquet(f"{workdir}/{t}").first().x for t in ("a", "b", "new/a")] == [1, 2, 10]
+    write("new/b", 20)
+    folders.swap_in(spark, moves, f"{workdir}/old")
+    assert [spark.read.parquet(f"{workdir}/{t}").first().x for t in ("a", "b", "old/a", "old/b")] == [10, 20, 1, 2]
+
+
 def test_order_lines_flatten_without_dropping(spark, sf001):
     po = spark.read.parquet(f"{sf001}/purchase_orders.parquet")
     total = po.select(F.sum(F.size("lines"))).first()[0]
@@ -149,6 +166,12 @@ def test_nightly_build_publishes_only_behind_a_passing_gate(spark, workdir):
     assert [n for n, _ in published] == models
     assert dict(published)["scan_facts"] == facts.scan_facts(tables["scan_data"]).count()
     assert spark.read.parquet(os.path.join(out, "dim_stores")).count() == dict(published)["dim_stores"]
+    # A model that fails leaves every published table as it was.
+    broken = dict(tables, stores=tables["stores"].withColumn("store_id", F.raise_error(F.lit("broken")).cast("string")))
+    before = sorted(os.listdir(os.path.join(out, "scan_facts")))
+    with pytest.raises(Exception, match="broken"):
+        warehouse.nightly_warehouse_build(spark, broken, out, (), models)
+    assert sorted(os.listdir(os.path.join(out, "scan_facts"))) == before
 
 
 def test_partitioned_scan_merge_rewrites_only_touched_months(spark, workdir):
@@ -175,3 +198,37 @@ def test_partitioned_scan_merge_rewrites_only_touched_months(spark, workdir):
     at_once = os.path.join(workdir, "at-once")
     maintenance.apply_scan_batch(spark, at_once, spark.createDataFrame(first + second, schema), os.path.join(workdir, "s3"))
     assert _rows(maintenance.read_current_scans(spark, at_once)) == got
+
+
+def test_scan_merge_resumes_after_a_stop_at_each_write(spark, workdir, monkeypatch):
+    from ledgerline.sources import maintenance
+    schema = ("sku string, store_id string, week_ending date, units_sold int, dollars_sold decimal(10,2), "
+              "received_at timestamp_ntz")
+    jan, mar = dt.date(2024, 1, 6), dt.date(2024, 3, 2)
+    first = spark.createDataFrame([("A", "S1", jan, 5, None, TS(2024, 1, 8)), ("A", "S1", mar, 7, None, TS(2024, 3, 4)),
+                                   ("A", "S1", None, 2, None, TS(2024, 3, 4))], schema)
+    second = spark.createDataFrame([("A", "S1", mar, 8, None, TS(2024, 3, 9)), ("B", "S1", jan, 1, None, TS(2024, 3, 9)),
+                                    ("B", "S1", None, 3, None, TS(2024, 3, 9))], schema)
+    want = None
+    replace = maintenance._replace_months
+    for stop in ("never", "before replacing", "while replacing", "before marking"):
+        table, staging = os.path.join(workdir, stop, "table"), os.path.join(workdir, stop, "s2")
+        maintenance.apply_scan_batch(spark, table, first, os.path.join(workdir, stop, "s1"))
+
+        def stopped(rows, path):
+            if stop == "while replacing":       # one month is gone, its new rows not there yet
+                month = next(d for d in os.listdir(path) if d.startswith("week_month=2024-01"))
+                os.rename(os.path.join(path, month), os.path.join(workdir, "lost-month"))
+            if stop == "before marking":
+                replace(rows, path)
+            raise RuntimeError("stopped")
+        if stop != "never":
+            monkeypatch.setattr(maintenance, "_replace_months", stopped)
+            with pytest.raises(RuntimeError):
+                maintenance.apply_scan_batch(spark, table, second, staging)
+            monkeypatch.setattr(maintenance, "_replace_months", replace)
+        for _ in range(2):
+            maintenance.apply_scan_batch(spark, table, second, staging)
+        got = sorted(map(repr, maintenance.read_current_scans(spark, table).collect()))
+        want = want or got
+        assert got == want and len(got) == 5
