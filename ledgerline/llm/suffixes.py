@@ -20,10 +20,11 @@ from ledgerline.llm import exchange
 from ledgerline.llm.textbytes import BYTE_VALUES, RunningHash, covered, slices, text_bytes, window_starts
 
 # Difference covers by modulus: every difference modulo the key is that of two members.
+# A larger modulus has fewer names to exchange, but shorter ones, which more suffixes share.
 COVERS = {
     7: (1, 2, 4),
     31: (1, 5, 11, 24, 25, 27),
-    133: (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121),
+    91: (0, 1, 3, 9, 27, 49, 56, 61, 77, 81),
 }
 NAME_BYTES = 4  # names of cover suffixes only choose suffixes to compare, so short ones do
 
