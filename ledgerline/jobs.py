@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import periods_frame
 from ledgerline.plans import (analyses, checks, conform, costing, dimensions, evidence, facts, marts, metrics, reports,
-                              rules, warehouse)
+                              rules, supply, warehouse, worklists)
 from ledgerline.session import scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
@@ -27,6 +27,54 @@ def stage_raw_tables(spark: SparkSession, path: str) -> DataFrame:
     return staging.order_lines(RawTables(spark, path).purchase_orders)
 
 
+def stage_fulfilment_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Shipment lines and web-order lines, one row each."""
+    t = RawTables(spark, path)
+    return staging.fulfilment_lines(t.shipments, t.storefront_events)
+
+
+def supplier_invoice_terms(spark: SparkSession, path: str) -> DataFrame:
+    return supply.supplier_invoice_terms(RawTables(spark, path).supplier_invoices)
+
+
+def sku_cost_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return supply.sku_cost_rollup(RawTables(spark, path).monthly_costs)
+
+
+def invoice_cogs_check(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return supply.invoice_cogs_check(t.supplier_invoices, t.monthly_costs)
+
+
+def check_channel_margin(spark: SparkSession, path: str) -> DataFrame:
+    return checks.check_channel_margin(channel_contribution(spark, path))
+
+
+def distribution_voids(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return worklists.distribution_voids(t.distribution_log, t.stores, t.scan_data)
+
+
+def deduction_recovery_worklist(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return worklists.deduction_recovery_worklist(t.deductions, t.disputes, t.trade_partners)
+
+
+def otif_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return worklists.otif_scorecard(t.purchase_orders, t.trade_partners, t.shipments)
+
+
+def promotion_lift(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return worklists.promotion_lift(t.promotions, t.stores, t.scan_data)
+
+
+def ghost_promotions(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return reports.ghost_promotions(t.deductions, t.promotions, t.trade_partners)
+
+
 def partner_orders(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
     return conform.partner_orders(t.purchase_orders, t.trade_partners)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.numeric import ratio
 from ledgerline.operators.versions import current_disputes, distinct_events
 from ledgerline.plans.conform import dispute_totals_by_deduction, partner_channels, web_orders
-from ledgerline.plans.marts import order_shipped_units
+from ledgerline.plans.marts import CHANNEL_CONTRIBUTION_SQL, order_shipped_units
 from ledgerline.plans.reference_sql import (CURRENT_DISPUTES_CTE, EVENTS_CTE, ORDER_LINES_CTE,
                                             SHIPMENT_LINES_CTE, WEB_ORDERS_CTE)
 from ledgerline.sources.staging import order_lines, shipment_lines, web_order_lines
@@ -335,6 +335,20 @@ def check_band_rates(purchase_orders: DataFrame, shipments: DataFrame, deduction
     return out.filter((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
 
 
+def check_channel_margin(channel_margins: DataFrame, low: str = "0.05", high: str = "0.85") -> DataFrame:
+    """Channels of channel_contribution whose contribution is an implausible share of gross."""
+    share = {name: F.col("gross") * F.lit(value).cast("decimal(4,2)") for name, value in (("low", low), ("high", high))}
+    outside = (F.col("contribution") < share["low"]) | (F.col("contribution") > share["high"])
+    margin = F.try_divide(F.col("contribution").cast("double"), F.col("gross").cast("double"))
+    return channel_margins.where((F.col("gross") > 0) & outside).select("channel", "gross", "contribution", margin.alias("margin"))
+
+
+CHECK_CHANNEL_MARGIN_SQL = f"""
+SELECT channel, gross, contribution, CAST(contribution AS DOUBLE) / CAST(gross AS DOUBLE) FROM ({CHANNEL_CONTRIBUTION_SQL}) c
+WHERE gross > 0 AND (contribution < 0.05 * gross OR contribution > 0.85 * gross)
+"""
+
+
 # --- cause and effect ------------------------------------------------------------------
 
 def fulfilment_events(shipments: DataFrame, purchase_orders: DataFrame, trade_partners: DataFrame,

@@ -511,18 +511,25 @@ FROM l GROUP BY ch
 """
 
 
-def ghost_promotions(deductions: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Promotion billbacks dated outside every promotion of that partner.
+def ghost_promotions(deductions: DataFrame, promotions: DataFrame, trade_partners: DataFrame) -> DataFrame:
+    """Billbacks of retailers for days on which the retailer ran no promotion at all.
 
-    ``promotions`` has (partner_id, start_date, end_date).  The anti-join is keyed on the
-    partner with a date-range residual.  Returns the offending deductions; a summary is
-    a count and sum over this result.
+    Promotions become one row per retailer and day, so the join is on equal keys and a
+    retailer with many promotions costs no more than its days.
     """
-    bills = deductions.filter(F.col("deduction_type") == "promo_billback")
-    p = promotions.select("partner_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e"))
-    cond = (bills["partner_id"] == p["partner_id"]) & bills["deduction_date"].between(p["_s"], p["_e"])
-    return bills.join(p, cond, "left_anti").select("deduction_id", "partner_id", "order_id", "amount", "deduction_date",
-                                                   "deduction_code")
+    days = promotions.where("end_date >= start_date").select(
+        "partner_id", F.explode(F.sequence("start_date", "end_date")).alias("deduction_date")).distinct()
+    retailers = trade_partners.where("channel_type = 'retailer'").select("partner_id")
+    return (deductions.where("deduction_type = 'promo_billback'").join(retailers, "partner_id", "left_semi")
+            .join(days, ["partner_id", "deduction_date"], "left_anti")
+            .select("deduction_id", "partner_id", "order_id", "deduction_date", "amount"))
+
+
+GHOST_PROMOTIONS_SQL = """
+SELECT deduction_id, partner_id, order_id, deduction_date, amount FROM deductions d
+WHERE deduction_type = 'promo_billback' AND partner_id IN (SELECT partner_id FROM trade_partners WHERE channel_type = 'retailer')
+  AND NOT EXISTS (SELECT 1 FROM promotions p WHERE p.partner_id = d.partner_id AND d.deduction_date BETWEEN p.start_date AND p.end_date)
+"""
 
 
 # --- the long report -----------------------------------------------------------------------

@@ -38,13 +38,14 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str], o
 
 
 def upsert_rows(target: DataFrame, changes: DataFrame, keys: list[str], update_cols: list[str] | None = None,
-                mode: str = "upsert") -> DataFrame:
+                mode: str = "upsert", action: str | None = None) -> DataFrame:
     """Apply keyed ``changes`` to ``target`` and return the new target.
 
     ``mode="update"`` rewrites ``update_cols`` (default: every non-key column of
     ``changes``) on target rows whose key appears in ``changes``, including to null;
     ``"insert_missing"`` appends change rows whose key the target lacks, leaving existing
-    rows alone; ``"upsert"`` does both.  ``changes`` must hold one row per key.  Keys
+    rows alone; ``"upsert"`` does both.  ``action`` names an added column that tells whether a row
+    was updated, inserted or left unchanged.  ``changes`` must hold one row per key.  Keys
     compare with SQL equality, so a null key never matches.  One left join with a match
     flag and one anti-join: Spark broadcasts ``changes`` when its size allows, else both
     sides shuffle on the keys.
@@ -54,22 +55,34 @@ def upsert_rows(target: DataFrame, changes: DataFrame, keys: list[str], update_c
     keys = list(keys)
     if update_cols is None:
         update_cols = [c for c in changes.columns if c not in keys]
-    out = target
+    said = (lambda value: [value.alias(action)]) if action else (lambda value: [])
+    out = target.select("*", *said(F.lit("unchanged")))
     if mode in ("update", "upsert"):
         incoming = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols],
                                   F.lit(True).alias("_matched"))
         joined = target.join(incoming, keys, "left")
         out = joined.select(*[F.when(F.col("_matched"), F.col(f"_new_{c}").cast(target.schema[c].dataType))
                               .otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
-                              for c in target.columns])
+                              for c in target.columns],
+                            *said(F.when(F.col("_matched"), "updated").otherwise("unchanged")))
     if mode in ("insert_missing", "upsert"):
         new_rows = changes.join(target.select(*keys), keys, "left_anti")
         out = out.unionByName(new_rows.select(*[F.col(c) if c in changes.columns
                                                 else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                                                for c in target.columns]))
+                                                for c in target.columns], *said(F.lit("inserted"))))
     return out
 
 
+def upsert_table(target: DataFrame, changes: DataFrame, keys: list[str], path: str, update_cols: list[str] | None = None,
+                 mode: str = "upsert") -> DataFrame:
+    """Write ``target`` with the changes of ``upsert_rows`` applied to a new folder ``path``.
+
+    Returns the written rows with an ``action``: updated, inserted or unchanged.
+    """
+    upsert_rows(target, changes, keys, update_cols, mode, action="action").write.parquet(path)
+    return target.sparkSession.read.parquet(path)
+
+
 SCAN_PARTITION = "week_month"
 SCAN_TABLE = ("sku string, store_id string, week_ending date, units_sold int, dollars_sold decimal(10,2), "
               "received_at timestamp_ntz, seen array<timestamp_ntz>, week_month date")

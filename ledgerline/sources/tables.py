@@ -20,6 +20,9 @@ RAW_TABLES = (
     "storefront_events",
 )
 
+# Planning and supplier tables, which some jobs read beside the feeds.
+PLANNING_TABLES = ("promotions", "monthly_costs", "supplier_invoices", "production_lots")
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -39,7 +42,7 @@ class RawTables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_TABLES:
+        if name.startswith("_") or name not in RAW_TABLES + PLANNING_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("product_master", "trade_partners", "stores", "distribution_log", "scan_data", "purchase_orders",
-          "shipments", "remittances", "deductions", "disputes", "chargebacks", "storefront_events", "documents")
+          "shipments", "remittances", "deductions", "disputes", "chargebacks", "storefront_events", "documents",
+          "promotions", "monthly_costs", "supplier_invoices", "production_lots")
 
 
 def data_root() -> str:

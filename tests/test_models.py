@@ -311,29 +311,78 @@ def test_inventory_valuation_worked_example(spark):
 
 
 def test_cost_rollup_invoice_terms_and_cogs_match(spark):
-    comp = spark.createDataFrame([("A", D(2024, 1, 15), Decimal("1.00"), Decimal("0.50"), Decimal("0.20"),
-                                   Decimal("0.40"), Decimal("0.10"), None, 100)],
-                                 "sku string, month date, standard_cost decimal(10,4), ingredient decimal(10,4), "
-                                 "packaging decimal(10,4), conversion decimal(10,4), freight decimal(10,4), "
-                                 "overhead decimal(10,4), units int")
-    r = costing.product_cost_rollup(comp).first()
-    assert r.month == D(2024, 1, 1) and r.manufactured_cost == Decimal("1.1000")
-    assert (r.loaded_standard_cost, r.loaded_actual_cost) == (Decimal("1.1000"), Decimal("1.2000"))
-    assert r.price_variance == Decimal("10.0000")
-    inv = spark.createDataFrame([("I1", "A", D(2024, 1, 2), D(2024, 2, 1), D(2024, 2, 5), Decimal("100"), None,
+    from ledgerline.plans import supply
+    c = [Decimal(x) for x in ("0.50", "0.20", "0.40", "0.10")]
+    costs = spark.createDataFrame([("S1", "A", D(2024, 1, 1), 100, Decimal("1.00"), *c, None),
+                                   ("S1", "B", D(2024, 1, 1), 100, Decimal("2.00"), *[Decimal(0)] * 4, None),
+                                   ("S2", "B", D(2024, 1, 1), 300, Decimal("3.00"), *[Decimal(0)] * 4, None),
+                                   ("S1", "C", D(2024, 1, 1), 0, Decimal("2.00"), *c, None),
+                                   ("S2", "C", D(2024, 1, 1), 0, Decimal("3.00"), *c, None)],
+                                  "supplier_id string, sku string, month date, units_basis bigint, standard_cost decimal(10,4), "
+                                  "ingredient_cost decimal(10,4), packaging_cost decimal(10,4), conversion_cost decimal(10,4), "
+                                  "freight_cost decimal(10,4), overhead_cost decimal(10,4)")
+    got = {r.sku: r for r in supply.sku_cost_rollup(costs).collect()}
+    a = got["A"]
+    assert (a.manufactured, a.loaded_standard, a.loaded_actual) == pytest.approx((1.1, 1.1, 1.2))
+    assert a.price_variance == Decimal("10.0000")
+    assert (got["B"].standard, got["B"].units, got["C"].standard) == (2.75, 400, 2.5)
+    inv = spark.createDataFrame([("I1", "S1", D(2024, 1, 2), D(2024, 2, 1), D(2024, 2, 5), Decimal("100"), None,
                                   Decimal("10"), Decimal("4")),
-                                 ("I2", "A", D(2024, 1, 9), D(2024, 2, 8), None, Decimal("5"), Decimal("1"), None, None)],
-                                "invoice_id string, sku string, invoice_date date, due_date date, paid_date date, "
-                                "goods decimal(12,2), surcharge decimal(12,2), min_order_fee decimal(12,2), "
-                                "credit decimal(12,2)")
-    terms = {r.invoice_id: r for r in costing.supplier_invoice_terms(inv).collect()}
-    assert (terms["I1"].amount, terms["I1"].days_against_terms, terms["I1"].days_to_pay) == (Decimal("106.00"), 4, 34)
-    assert terms["I2"].amount == Decimal("6.00") and terms["I2"].days_against_terms is None
+                                 ("I2", "S1", D(2024, 1, 9), D(2024, 2, 8), None, Decimal("5"), Decimal("1"), None, None)],
+                                "invoice_id string, supplier_id string, invoice_date date, due_date date, paid_date date, "
+                                "goods_amount decimal(14,2), freight_surcharge decimal(14,2), moq_fee decimal(14,2), "
+                                "short_ship_credit decimal(14,2)")
+    terms = {r.invoice_id: r for r in supply.supplier_invoice_terms(inv).collect()}
+    assert (terms["I1"].invoice_amount, terms["I1"].days_vs_terms) == (Decimal("106.00"), 4)
+    assert terms["I2"].invoice_amount == Decimal("6.00") and terms["I2"].days_vs_terms is None
     # 112 invoiced against 110 of cost of goods is within 2%; within 1% it is not.
-    rollup = costing.product_cost_rollup(comp)
-    assert costing.check_invoices_match_cogs(costing.supplier_invoice_terms(inv), rollup).count() == 0
-    row = costing.check_invoices_match_cogs(costing.supplier_invoice_terms(inv), rollup, tolerance=0.01).first()
-    assert (row.invoiced, row.cogs, row.difference) == (Decimal("112.00"), Decimal("110.00"), Decimal("2.00"))
+    only = costs.where("sku = 'A'")
+    row = supply.invoice_cogs_check(inv, only).first()
+    assert (row.invoiced, row.manufactured, row.passed) == (Decimal("112.00"), Decimal("110.0000"), True)
+    assert row.gap == pytest.approx(2 / 110)
+    assert not supply.invoice_cogs_check(inv, only, tolerance=0.01).first().passed
+    empty = supply.invoice_cogs_check(inv.limit(0), costs.limit(0)).first()
+    assert (empty.invoiced, empty.manufactured, empty.gap, empty.passed) == (0, 0, None, True)
+
+
+def test_billbacks_outside_every_promotion(spark):
+    from ledgerline.plans import reports
+    partners = spark.createDataFrame([("R1", "retailer"), ("R2", "retailer"), ("D1", "distributor")], "partner_id string, channel_type string")
+    promotions = spark.createDataFrame([("R1", D(2024, 3, 3), D(2024, 3, 9)), ("R1", D(2024, 5, 9), D(2024, 5, 1))],
+                                       "partner_id string, start_date date, end_date date")
+    rows = [("first day", "R1", D(2024, 3, 3)), ("last day", "R1", D(2024, 3, 9)), ("day after", "R1", D(2024, 3, 10)),
+            ("reversed dates", "R1", D(2024, 5, 5)), ("no promotions", "R2", D(2024, 3, 5)), ("distributor", "D1", D(2024, 3, 5))]
+    bills = spark.createDataFrame([(i, p, "O", d, Decimal(1), "promo_billback") for i, p, d in rows],
+                                  "deduction_id string, partner_id string, order_id string, deduction_date date, amount decimal(10,2), deduction_type string")
+    got = {r.deduction_id for r in reports.ghost_promotions(bills, promotions, partners).collect()}
+    assert got == {"day after", "reversed dates", "no promotions"}
+
+
+def test_orders_count_as_on_time_in_full_only_if_every_shipment_does(spark):
+    from ledgerline.plans import worklists
+    partners = spark.createDataFrame([("R1", "retailer")], "partner_id string, channel_type string")
+    due = D(2024, 3, 10)
+    orders = spark.createDataFrame([(o, "R1", due, 10) for o in ("good", "split late", "short", "not received", "unshipped")],
+                                   "order_id string, partner_id string, requested_ship_date date, total_units int")
+    in_time, late = (D(2024, 3, 11), D(2024, 3, 14)), (D(2024, 3, 12), D(2024, 3, 15))
+    shipments = spark.createDataFrame([("good", *in_time, 10, [(10,)]), ("split late", *in_time, 5, [(5,)]), ("split late", *late, 5, [(5,)]),
+                                       ("short", *in_time, 9, [(9,)]), ("not received", *in_time, 10, [(None,)])],
+                                      "order_id string, ship_date date, delivery_date date, units_shipped int, lines array<struct<units_received: int>>")
+    got = {r.partner_id: r for r in worklists.otif_scorecard(orders, partners, shipments).collect()}
+    assert got["R1"][1:] == got["ALL"][1:] and got["R1"].orders == 5
+    assert (got["R1"].internal_otif, got["R1"].scored_otif, got["R1"].gap_points) == pytest.approx((0.4, 0.2, 20))
+
+
+def test_upserted_table_tells_what_changed(spark, tmp_path):
+    from ledgerline.sources import maintenance
+    stored = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "id string, amount int, note string")
+    changes = spark.createDataFrame([("b", 3, "ignored"), ("c", 4, "z")], "id string, amount int, note string")
+    first = maintenance.upsert_table(stored, changes, ["id"], str(tmp_path / "first"), ["amount"])
+    assert {tuple(r) for r in first.collect()} == {("a", 1, "x", "unchanged"), ("b", 3, "y", "updated"), ("c", 4, "z", "inserted")}
+    again = maintenance.upsert_table(first.drop("action"), changes, ["id"], str(tmp_path / "again"), ["amount"])
+    assert {tuple(r)[:3] for r in again.collect()} == {tuple(r)[:3] for r in first.collect()}
+    added = maintenance.upsert_table(stored, changes, ["id"], str(tmp_path / "added"), mode="insert_missing")
+    assert {tuple(r) for r in added.collect()} == {("a", 1, "x", "unchanged"), ("b", 2, "y", "unchanged"), ("c", 4, "z", "inserted")}
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
