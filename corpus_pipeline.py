@@ -21,10 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs, width=5, percent=80)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80% of its five-word shingles.
+
+    Every row is a document of its own, also if its id is null or repeated.  The row with the
+    least id stays.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    groups = near_duplicates.near_duplicate_groups(rows.select("row", "document.text"), width=5, percent=80, id_column="row")
+    ids = rows.select("row", "document.doc_id")
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import backoff, best_fit, maxscore, mixing, near_duplicates, neighbours, substrings, suffixes, toxicity, warc
 
 # The extra columns clash with names that the operators use themselves.
@@ -96,6 +97,19 @@ def test_near_duplicate_groups(docs, rows, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60))
+    twice, lost, taken, alone = text(), text(), text(), text()
+    # Made up: a document that came twice, one whose copy lost its id, and an id given to two texts.
+    made_up = [(5, twice), (5, twice), (6, lost), (None, lost), (None, lost), (1, taken), (7, taken), (7, alone), (8, None), (None, None)]
+    docs = spark.createDataFrame(made_up, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, twice), (6, lost), (1, taken), (7, alone), (8, None), (None, None)])
+    whole = corpus_pipeline.drop_repeated_passages(spark, kept, "")
+    assert Counter(map(tuple, whole.collect())) == Counter(map(tuple, kept.collect()))
+
+
 def test_language_model_scores(docs, rows, nothing):
     held_out = lambda doc_id: doc_id % 5 == 1
     tokens = [["<s>", *"".join(c.lower() if c.isascii() else c for c in r[1] or "").encode().split(), "</s>"] for r in rows]
