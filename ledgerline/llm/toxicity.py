@@ -95,13 +95,87 @@ def fit(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int, rank
     return float(weights[size]), weights[:size], factors
 
 
-def train(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000, most_terms: int = 4096, least_surprise: float = 4.0) -> FactorizationMachine:
+def _surprise(toxic: np.ndarray, n: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """How many standard deviations the toxic ones of ``n`` texts are off what ``rates`` suggest."""
+    return np.abs(toxic - n * rates) / np.sqrt(n * rates * (1 - rates) + 0.5)
+
+
+def _spread(begins: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all terms of ``texts``, one text after another, and the number of each text's."""
+    counts = begins[texts + 1] - begins[texts]
+    return np.repeat(begins[texts] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()), counts
+
+
+def _terms_beside(seen: DataFrame, telling: np.ndarray, least: float, buckets: int = 64) -> DataFrame:
+    """Terms that stand out among the texts that hold one of the ``telling`` terms.
+
+    Returns term and surprise.  The texts' telling terms are few and go to every task; all
+    other terms are dealt into buckets with the texts that hold them.
+    """
+    index = np.full(1 << HASH_BITS, -1, np.int16)
+    index[telling] = np.arange(len(telling))
+    held = _known_terms(seen, index).orderBy("number").toArrow().combine_chunks()
+    numbers, labels = held.column("number").to_numpy(), held.column("label").to_numpy().astype(float)
+    lists = held.column("terms").combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    begins, places = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64), lists.flatten().to_numpy().astype(np.int16)
+    size = len(telling)
+    rates = np.bincount(places, np.repeat(labels, np.diff(begins)), size) / np.maximum(1, np.bincount(places, minlength=size))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("terms")
+            terms = lists.flatten().to_numpy()
+            texts = np.repeat(np.searchsorted(numbers, batch.column("number").to_numpy()), lists.value_lengths().to_numpy()).astype(np.int32)
+            terms, texts = terms[index[terms] < 0], texts[index[terms] < 0]
+            by = np.argsort((terms % buckets).astype(np.uint8), kind="stable")
+            ends = pa.array(np.searchsorted((terms % buckets)[by], np.arange(buckets + 1)), pa.int32())
+            columns = [pa.ListArray.from_arrays(ends, pa.array(x[by], pa.int32())) for x in (terms, texts)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *columns], ["bucket", "terms", "texts"])
+
+    def judge(table: pa.Table) -> pa.Table:
+        terms, texts = (np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]) for name in ("terms", "texts"))
+        by = np.argsort(terms, kind="stable")
+        terms, texts = terms[by], texts[by]
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(terms)) + 1, [len(terms)]])
+        found = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b - a > least * 0.5 ** 0.5:  # fewer texts can't surprise so much
+                at, counts = _spread(begins, texts[a:b])
+                near = places[at]
+                surprise = _surprise(np.bincount(near, np.repeat(labels[texts[a:b]], counts), size), np.bincount(near, minlength=size), rates).max()
+                if surprise >= least:
+                    found.append((terms[a], surprise))
+        return pa.table({"term": pa.array([t for t, _ in found], pa.int32()), "surprise": pa.array([x for _, x in found], pa.float64())})
+
+    dealt = seen.select("number", "terms").mapInArrow(deal, "bucket int, terms array<int>, texts array<int>")
+    return dealt.groupBy("bucket").applyInArrow(judge, "term int, surprise double")
+
+
+def _known_terms(seen: DataFrame, index: np.ndarray) -> DataFrame:
+    """The texts with the places of those of their terms that ``index`` knows."""
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("terms")
+            place = index[lists.flatten().to_numpy()]
+            before = np.concatenate([[0], np.cumsum(place >= 0)])
+            ends = before[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("label"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place[place >= 0], pa.int32()))], ["number", "label", "terms"])
+
+    return seen.mapInArrow(known, "number bigint, label int, terms array<int>")
+
+
+def train(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000, most_terms: int = 4096, least_surprise: float = 4.0, least_beside: float = 6.0) -> FactorizationMachine:
     """Fit on a sample of at most ``most_documents`` labelled documents, chosen by hash of the id.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and label (0 or 1); rows with a null
     id or label are ignored, and of labels that disagree about an id the greater counts.  A term
     is kept if its count among toxic texts is ``least_surprise`` standard deviations off what
-    its frequency suggests, and at most the ``most_terms`` that tell the classes apart best.
+    its frequency suggests, or ``least_beside`` among the texts that hold such a term, and at
+    most the ``most_terms`` that tell the classes apart best.  The second kind is for common
+    names, which say nothing by themselves and still decide whether an insult is meant; it
+    takes more surprise, since so many pairs are tried.
     """
     sample = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
@@ -111,26 +185,21 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 20_000,
             for a, b, terms, rows in _terms(batch.column("text")):
                 terms, rows = _distinct(terms, rows)
                 ends = np.searchsorted(rows, np.arange(b - a + 1))
-                yield pa.RecordBatch.from_arrays([batch.column("label").slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(terms, pa.int32()))], ["label", "terms"])
+                yield pa.RecordBatch.from_arrays([batch.column("number").slice(a, b - a), batch.column("label").slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(terms, pa.int32()))], ["number", "label", "terms"])
 
-    seen = materialize(documents.join(F.broadcast(sample), "doc_id").select("text", "label").mapInArrow(terms_of, "label int, terms array<int>"), "terms")
+    seen = materialize(documents.join(F.broadcast(sample), "doc_id").select(F.monotonically_increasing_id().alias("number"), "text", "label").mapInArrow(terms_of, "number bigint, label int, terms array<int>"), "terms")
     n, toxic = seen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     counts = seen.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where("n >= 3")
     rate = toxic / max(1, n)
     surprise = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 0.5)
-    chosen = np.sort(np.array([r.term for r in counts.withColumn("surprise", F.abs(surprise)).where(F.col("surprise") >= least_surprise).orderBy(F.desc("surprise"), "term").limit(most_terms).collect()], np.int64))
+    telling = counts.select("term", F.abs(surprise).alias("surprise")).where(F.col("surprise") >= least_surprise).orderBy(F.desc("surprise"), "term").limit(most_terms).collect()
+    if telling:
+        telling += _terms_beside(seen, np.array([r.term for r in telling], np.int64), least_beside).orderBy(F.desc("surprise"), "term").limit(most_terms).collect()
+    chosen = np.sort(np.array([r.term for r in sorted(telling, key=lambda r: (-r.surprise, r.term))[:most_terms]], np.int64))
     index = np.full(1 << HASH_BITS, -1, np.int16)
     index[chosen] = np.arange(len(chosen))
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("terms")
-            place = index[lists.flatten().to_numpy()]
-            before = np.concatenate([[0], np.cumsum(place >= 0)])
-            ends = before[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place[place >= 0], pa.int32()))], ["label", "terms"])
-
-    rows = seen.mapInArrow(known, "label int, terms array<int>").orderBy("label", "terms").toArrow()
+    rows = _known_terms(seen, index).select("label", "terms").orderBy("label", "terms").toArrow()
     lists = rows.column("terms").combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) if len(lists) else np.zeros(0, np.int64)

@@ -223,6 +223,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.classify(odd, frame.limit(0)).count() == 3
 
 
+def test_toxicity_of_an_insult_beside_a_common_name(spark):
+    rng = random.Random(0)
+    # Made up: an insult is toxic only beside a group's name, which is common and says nothing by itself.
+    made_up = []
+    for i in range(6000):
+        insult, group = rng.random() < 0.1, rng.random() < 0.5
+        vile = rng.random() < (0.07 if group else 0.12)
+        words = rng.choices([f"word{k}" for k in range(300)], k=20) + ["insulting"] * insult + ["grouping"] * group + ["vile"] * vile
+        made_up.append((i, " ".join(words), int(vile or insult and group)))
+    frame = spark.createDataFrame(made_up, "doc_id bigint, text string, toxic int")
+    out = toxicity.classify(frame, frame, F.col("doc_id") % 4 == 2, threshold=0.5).where("doc_id % 4 = 2").toPandas()
+    insulting = [r.predicted == made_up[r.doc_id][2] for r in out.itertuples() if "insulting" in made_up[r.doc_id][1]]
+    assert len(insulting) > 100 and np.mean(insulting) > 0.9
+
+
 def test_archive_round_trip(spark):
     made_up = [(1, "http://a/é\r\nX: y", "<p>ü</p>"), (2, None, "<p>ü</p>"), (3, "http://b", None), (4, "http://c", ""), (5, "u", "x" * 3_000_000), (None, "v", "lost id"), (6, "w", "a\r\n\r\nb")]
     out = {r.page_id: r for r in warc.read_records(warc.write_bundles(spark.createDataFrame(made_up, "page_id bigint, url string, html string"))).collect()}
