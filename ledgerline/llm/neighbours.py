@@ -8,6 +8,7 @@ ever nearer vectors.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
 
-GRAPH = "node bigint, unit binary, block int, neighbours array<bigint>, nearness array<float>, fresh array<boolean>"
+GRAPH = "node bigint, unit binary, block int, neighbours array<bigint>, nearness array<float>, fresh array<boolean>, waiting array<boolean>"
+# fresh: the neighbour has yet to meet the node's others; waiting: the node has yet to meet the neighbour's others
 LINKS = "node bigint, neighbour bigint, nearness float"
 _LINKS = pa.schema([("node", pa.int64()), ("neighbour", pa.int64()), ("nearness", pa.float32())])
 
@@ -86,7 +88,8 @@ def _nearest_in_block(links: int):
 def _compare_meeting(most: int):
     """Compare the neighbours that meet at each vector, and keep what improves on their links.
 
-    Pairs of links that were both compared in an earlier round are left out.
+    Pairs of links that were both compared in an earlier round are left out.  A waiting link
+    that took part comes back without a nearness (NaN).
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -95,8 +98,9 @@ def _compare_meeting(most: int):
         at, nodes = at[order], table.column("node").to_numpy()[order]
         worst, fresh = table.column("worst").to_numpy()[order], table.column("fresh").to_numpy().astype(bool)[order]
         units = _units(table.column("unit"))[order]
+        came = table.column("came").to_numpy().astype(bool)[order]
         begins = np.flatnonzero(np.diff(at, prepend=at[0] - 1))
-        found = []
+        found = [(nodes[came], at[came], np.full(came.sum(), np.nan, np.float32))]
         for a, b in zip(begins, np.append(begins[1:], len(at))):
             near = units[a:b] @ units[a:b].T
             better = (near > worst[a:b, None]) & (nodes[a:b, None] != nodes[None, a:b]) & (fresh[a:b, None] | fresh[None, a:b])
@@ -122,49 +126,54 @@ def _keep_nearest(links: int):
         to = np.concatenate([old.flatten().to_numpy(), new.column("neighbour").to_numpy()])
         near = np.concatenate([_lists(graph.column("nearness")).flatten().to_numpy(), new.column("nearness").to_numpy()]).astype(np.float32)
         fresh = np.arange(len(row)) >= len(row) - new.num_rows
-        by = np.lexsort((fresh, to, row))  # an old link stays in place of a new one to the same vector
+        met = np.isnan(near)
+        waiting = np.concatenate([_lists(graph.column("waiting")).flatten().to_numpy(zero_copy_only=False).astype(bool), np.ones(new.num_rows, bool)])
+        by = np.lexsort((met, fresh, to, row))  # an old link stays in place of a new one to the same vector
         first = np.ones(len(by), bool)
         first[1:] = (row[by][1:] != row[by][:-1]) | (to[by][1:] != to[by][:-1])
+        if len(by):
+            waiting[by[first]] &= ~np.logical_or.reduceat(met[by], np.flatnonzero(first))
         by = by[first]
         by = by[np.lexsort((to[by], -near[by], row[by]))]
         begins = np.searchsorted(row[by], np.arange(len(nodes) + 1))
         by = by[np.arange(len(by)) - begins[row[by]] < links]
         offsets = pa.array(np.searchsorted(row[by], np.arange(len(nodes) + 1)), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(values[by])) for values in (to, near, fresh)]
-        return pa.Table.from_arrays([*(graph.column(c) for c in ("node", "unit", "block")), *lists], ["node", "unit", "block", "neighbours", "nearness", "fresh"])
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values[by])) for values in (to, near, fresh, waiting)]
+        return pa.Table.from_arrays([*(graph.column(c) for c in ("node", "unit", "block")), *lists], ["node", "unit", "block", "neighbours", "nearness", "fresh", "waiting"])
 
     return merge
 
 
-def build_graph(points: DataFrame, links: int = 24, rounds: int = 3, deals: int = 20, block_rows: int = 1024) -> DataFrame:
+def build_graph(points: DataFrame, links: int = 24, still: float = 0.01, deals: int = 20, block_rows: int = 1024) -> DataFrame:
     """Neighbour graph of (node, vector), where nodes are distinct and no vector is zero.
 
     The graph starts from the nearest vectors in shared buckets of ``deals`` random rotations;
-    large buckets are cut at random.  Then come ``rounds`` of comparison between neighbours.
+    large buckets are cut at random.  Then neighbours are compared, round after round, until a
+    round changes no more than the share ``still`` of all links.
     """
     packed = materialize(points.mapInArrow(_pack(deals), "node bigint, unit binary, buckets array<int>"), "packed")
     count, axes = packed.agg(F.count("*"), F.coalesce(F.max(F.octet_length("unit")), F.lit(1))).first()
     blocks, cuts = max(1, math.ceil(count / block_rows)), max(1, math.ceil(count / (axes * block_rows)))
     block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
     start = packed.withColumn("block", block)
-    empty = {"neighbours": "array<bigint>", "nearness": "array<float>", "fresh": "array<boolean>"}
+    empty = {"neighbours": "array<bigint>", "nearness": "array<float>", "fresh": "array<boolean>", "waiting": "array<boolean>"}
     graph = start.select("node", "unit", "block", *(F.array().cast(t).alias(c) for c, t in empty.items()))
     dealt = packed.select("node", "unit", F.posexplode("buckets").alias("deal", "bucket")).withColumn("cut", F.pmod(F.xxhash64("node", "deal"), F.lit(cuts)))
     new = dealt.groupBy("deal", "bucket", "cut").applyInArrow(_nearest_in_block(links // 3), LINKS)
-    for step in range(rounds + 1):
+    for step in itertools.count():
         graph = materialize(graph.groupBy("block").cogroup(new.withColumn("block", block).groupBy("block")).applyInArrow(_keep_nearest(links), GRAPH), "graph")
-        if step == rounds:
+        changed, held = graph.agg(F.coalesce(F.sum(F.size(F.filter("fresh", lambda x: x))), F.lit(0)), F.coalesce(F.sum(F.size("fresh")), F.lit(0))).first()
+        if changed <= still * held:
             return graph
-        outgoing = graph.select(F.col("node").alias("at"), F.explode(F.arrays_zip("neighbours", "fresh")).alias("link"))
-        outgoing = outgoing.select("at", F.col("link.neighbours").alias("node"), F.col("link.fresh").alias("fresh"))
-        # of those that point to a vector, as many as it points to itself; a popular one meets a changing choice
+        both = graph.select(F.col("node").alias("at"), F.explode(F.arrays_zip("neighbours", "fresh", "waiting")).alias("link"))
+        outgoing = both.select("at", F.col("link.neighbours").alias("node"), F.col("link.fresh").alias("fresh"), F.lit(False).alias("came"))
+        # of those that point to a vector, as many as it points to itself; the others wait for a later round
         chosen = Window.partitionBy("at").orderBy(F.desc("fresh"), F.xxhash64("node", F.lit(step)))
-        incoming = outgoing.select(F.col("node").alias("at"), F.col("at").alias("node"), "fresh").withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= links)
-        meeting = outgoing.unionByName(incoming.drop("place")).groupBy("at", "node").agg(F.max("fresh").alias("fresh"))
+        incoming = both.select(F.col("link.neighbours").alias("at"), F.col("at").alias("node"), F.col("link.waiting").alias("fresh"), F.col("link.waiting").alias("came")).withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= links)
+        meeting = outgoing.unionByName(incoming.drop("place")).groupBy("at", "node").agg(F.max("fresh").alias("fresh"), F.max("came").alias("came"))
         worst = F.when(F.size("nearness") >= links, F.element_at("nearness", -1)).otherwise(F.lit(-2.0)).cast("float")
         meeting = meeting.join(graph.select("node", "unit", worst.alias("worst")), "node")
         new = meeting.withColumn("block", F.pmod(F.xxhash64("at"), F.lit(blocks)).cast("int")).groupBy("block").applyInArrow(_compare_meeting(6), LINKS)
-    return graph
 
 
 def _cosines(table: pa.Table) -> pa.Table:
@@ -180,7 +189,7 @@ def _scored(pairs: DataFrame, asked: DataFrame, vectors: DataFrame) -> DataFrame
     return joined.mapInArrow(lambda batches: (b for batch in batches for b in _cosines(pa.Table.from_batches([batch])).combine_chunks().to_batches()), "query bigint, node bigint, score double")
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = 40, links: int = 24, rounds: int = 3, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = 40, links: int = 24, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for each query row, by cosine, among all other rows.
 
     Returns query_id, rank (from 1), vec_id and score, ties to smaller ids.  Rows whose id or
@@ -201,7 +210,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = 40, li
     leads = rows.groupBy("vector").agg(F.min("id").alias("node"))
     rows = materialize(rows.join(leads, "vector"), "vectors")
     points = rows.where("id = node").select("node", "vector")
-    graph = build_graph(points, links, rounds).select("node", "neighbours")
+    graph = build_graph(points, links).select("node", "neighbours")
 
     asked = materialize(rows.where("asks").groupBy("node").agg(F.first("vector").alias("vector")).withColumnRenamed("node", "query"), "queries")
     found = _scored(asked.select("query", F.col("query").alias("node")), asked, points).withColumn("followed", F.lit(False))

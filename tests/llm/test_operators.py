@@ -201,6 +201,18 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbour_graph_of_a_table_with_many_cuts(spark):
+    rng = np.random.default_rng(8)
+    made_up = rng.normal(size=(6000, 8)).astype(np.float32)
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(made_up)], "node bigint, vector array<float>")
+    graph = neighbours.build_graph(frame, links=12, deals=2, block_rows=16).select("node", "neighbours").toPandas()
+    units = made_up / np.linalg.norm(made_up, axis=1, keepdims=True)
+    best = {q: set(np.argsort(-(units @ units[q]))[1:6]) for q in range(0, 6000, 20)}
+    hits = sum(len(best[r.node] & set(r.neighbours)) for r in graph.itertuples() if r.node in best)
+    print("recall", hits / (5 * len(best)))
+    assert hits >= 0.9 * 5 * len(best)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     neutral = [f"word{i}" for i in range(300)]
