@@ -148,7 +148,8 @@ def build_graph(points: DataFrame, links: int = 24, still: float = 0.01, deals:
     """Neighbour graph of (node, vector), where nodes are distinct and no vector is zero.
 
     The graph starts from the nearest vectors in shared buckets of ``deals`` random rotations;
-    large buckets are cut at random.  Then neighbours are compared, round after round, until a
+    large buckets are cut at random.  All vectors are also dealt once into random blocks, so
+    none stays without links and a small table is compared as a whole.  Then neighbours are compared, round after round, until a
     round changes no more than the share ``still`` of all links.
     """
     packed = materialize(points.mapInArrow(_pack(deals), "node bigint, unit binary, buckets array<int>"), "packed")
@@ -159,7 +160,8 @@ def build_graph(points: DataFrame, links: int = 24, still: float = 0.01, deals:
     empty = {"neighbours": "array<bigint>", "nearness": "array<float>", "fresh": "array<boolean>", "waiting": "array<boolean>"}
     graph = start.select("node", "unit", "block", *(F.array().cast(t).alias(c) for c, t in empty.items()))
     dealt = packed.select("node", "unit", F.posexplode("buckets").alias("deal", "bucket")).withColumn("cut", F.pmod(F.xxhash64("node", "deal"), F.lit(cuts)))
-    new = dealt.groupBy("deal", "bucket", "cut").applyInArrow(_nearest_in_block(links // 3), LINKS)
+    mixed = packed.select("node", "unit", F.lit(-1).alias("deal"), F.lit(0).alias("bucket"), F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(blocks)).alias("cut"))
+    new = dealt.unionByName(mixed).groupBy("deal", "bucket", "cut").applyInArrow(_nearest_in_block(links // 3), LINKS)
     for step in itertools.count():
         graph = materialize(graph.groupBy("block").cogroup(new.withColumn("block", block).groupBy("block")).applyInArrow(_keep_nearest(links), GRAPH), "graph")
         changed, held = graph.agg(F.coalesce(F.sum(F.size(F.filter("fresh", lambda x: x))), F.lit(0)), F.coalesce(F.sum(F.size("fresh")), F.lit(0))).first()

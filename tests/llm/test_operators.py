@@ -209,10 +209,16 @@ def test_neighbour_graph_of_a_table_with_many_cuts(spark):
     units = made_up / np.linalg.norm(made_up, axis=1, keepdims=True)
     best = {q: set(np.argsort(-(units @ units[q]))[1:6]) for q in range(0, 6000, 20)}
     hits = sum(len(best[r.node] & set(r.neighbours)) for r in graph.itertuples() if r.node in best)
-    print("recall", hits / (5 * len(best)))
     assert hits >= 0.9 * 5 * len(best)
 
 
+@pytest.mark.parametrize("count", [4, 10])
+def test_few_unrelated_vectors_find_each_other(spark, count):
+    made_up = np.random.default_rng(6).normal(size=(count, 64))
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(made_up)], "vec_id bigint, embedding array<float>")
+    assert neighbours.nearest(frame, F.lit(True), k=5).count() == count * min(5, count - 1)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     neutral = [f"word{i}" for i in range(300)]
