@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import backoff, best_fit, maxscore, mixing, near_duplicates, neighbours, substrings, suffixes, toxicity, warc
+from ledgerline.llm import backoff, best_fit, importance, lines, maxscore, mixing, near_duplicates, neighbours, substrings, suffixes, toxicity, warc
 from ledgerline.sources.tables import read_table
 
 
@@ -64,3 +64,16 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
     """The five nearest embeddings by cosine, for every fiftieth embedding."""
     return neighbours.nearest(read_table(spark, path, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def shared_line_removal(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of each document once lines held by five documents stay in one of them only."""
+    documents = read_table(spark, path, "documents")
+    out = lines.keep_lines(documents, lines.repeated_lines(documents, min_length=40, min_documents=5))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the tenth that is drawn for it."""
+    out = importance.resample(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"), percent=10, min_words=20, longest=1, buckets=10_000, seed=2024)
+    return out.select("doc_id", "n_features", "weight", "score", "rank")
