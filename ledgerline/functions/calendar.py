@@ -29,6 +29,16 @@ DEFAULT_PERIODS = (
     ("all", dt.date(1900, 1, 1), dt.date(2999, 12, 31)),
 )
 
+# Periods of published figures: calendar years and trailing years up to the end of history.
+RELEASE_PERIODS = (
+    ("cy2022", dt.date(2022, 1, 1), dt.date(2022, 12, 31)),
+    ("cy2023", dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+    ("cy2024", dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    ("trailing_12m", dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    ("trailing_24m", dt.date(2023, 1, 1), dt.date(2024, 12, 31)),
+    ("trailing_36m", dt.date(2022, 1, 1), dt.date(2024, 12, 31)),
+)
+
 # Default as-of date for reports and lifecycle status.
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 

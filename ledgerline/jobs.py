@@ -8,14 +8,15 @@ default parameters (as-of date, periods, thresholds).  Call the model functions
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import periods_frame
-from ledgerline.plans import (analyses, checks, conform, costing, dimensions, evidence, facts, marts, metrics, reports,
-                              rules, supply, warehouse, worklists)
-from ledgerline.session import scratch_path
+from ledgerline.functions.calendar import RELEASE_PERIODS, periods_frame
+from ledgerline.plans import (analyses, capital, checks, conform, costing, dimensions, evidence, facts, marts, metrics, release,
+                              reports, rules, supply, warehouse, worklists)
+from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
 from ledgerline.streaming import feeds
@@ -288,7 +289,18 @@ def cost_margin_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 def working_capital_metrics(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
-    return metrics.working_capital_metrics(t.purchase_orders, t.remittances, t.trade_partners, periods_frame(spark))
+    return capital.working_capital_metrics(t.production_lots, t.monthly_costs, t.supplier_invoices, t.purchase_orders,
+                                           t.trade_partners, t.remittances, periods_frame(spark, RELEASE_PERIODS))
+
+
+def metric_release(spark: SparkSession, path: str) -> DataFrame:
+    """Publish all period metrics as the next release, and return its figures.
+
+    Releases of one set of tables are kept together below the checkpoint folder.
+    """
+    target = f"{checkpoint_dir(spark)}/metric-releases-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    number = release.publish_release(spark, release.period_metrics(RawTables(spark, path), periods_frame(spark, RELEASE_PERIODS)), target)
+    return release.read_release(spark, target, number)
 
 
 def scan_revenue_report(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,9 @@
 * ``by_period``: facts against a small table of named, possibly overlapping date ranges.
   Facts are first reduced to one row per day (and grouping key), so the non-equi join
   runs on a bounded daily table against a broadcast period list.
+* ``PeriodBits``: one bit per period instead of one row per period, for distinct counts.
+  Rows get the bits of the periods they fall into, keys combine theirs with ``bit_or``, and
+  the bits are counted, so no row ever meets the period list in a join.
 * ``asof_backward``: attach to each event the latest history row of its key on or before
   the event date.  Expressed as a keyed equi-join plus a range residual on intervals built
   with ``lead``, so it shuffles on the key only.
@@ -10,9 +13,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +30,32 @@ def by_period(daily: DataFrame, date_col: str, periods: DataFrame,
     return daily.join(p, (F.col(date_col) >= p[start]) & (F.col(date_col) <= p[end]), "inner")
 
 
+class PeriodBits:
+    """Bit masks over a list of periods, in as many 63-bit words as it needs.
+
+    The list is a parameter (tens of rows), so it is read to build the expressions.
+    """
+
+    def __init__(self, periods: DataFrame):
+        self.periods = [tuple(r) for r in periods.select("period", "start_date", "end_date").collect()]
+
+    def mask(self, name: str, holds: Callable[[Column, Column], Column]) -> list[Column]:
+        """Words ``name_0``, ... with the bits of all periods for which ``holds(start, end)``."""
+        bits = [F.when(holds(F.lit(start), F.lit(end)), F.lit(1 << i % 63)).otherwise(F.lit(0)) for i, (_, start, end) in enumerate(self.periods)]
+        words = [bits[i:i + 63] for i in range(0, len(bits), 63)]
+        return [sum(word[1:], word[0]).cast("long").alias(f"{name}_{w}") for w, word in enumerate(words)]
+
+    def names(self, name: str) -> list[str]:
+        return [f"{name}_{w}" for w in range(-(-len(self.periods) // 63))]
+
+    def combined(self, name: str) -> list[Column]:
+        """Aggregates that combine the words of many rows."""
+        return [F.coalesce(F.bit_or(c), F.lit(0)).alias(c) for c in self.names(name)]
+
+    def has(self, name: str, period: int) -> Column:
+        return F.col(f"{name}_{period // 63}").bitwiseAND(F.lit(1 << period % 63)) != 0
+
+
 def fill_periods(per_period: DataFrame, periods: DataFrame, bases: Sequence[str],
                  value_col: str = "value", zero=0) -> DataFrame:
     """Every (period, basis) pair, with ``zero`` where a period had no rows."""

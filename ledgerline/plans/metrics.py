@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import DEFAULT_PERIODS, periods_frame, periods_sql_values
-from ledgerline.operators.ranges import by_period, fill_periods
+from ledgerline.functions.calendar import periods_sql_values
+from ledgerline.operators.ranges import PeriodBits, by_period, fill_periods
 from ledgerline.operators.versions import current_disputes, current_scans, distinct_events
 from ledgerline.plans.conform import partner_channels
 from ledgerline.plans.costing import FREIGHT_ALLOCATION_SQL, OVERHEAD_ALLOCATION_SQL
@@ -62,6 +62,12 @@ def _roll_up(daily: Sequence[DataFrame], periods: DataFrame, bases: Sequence[str
     return out.select(F.lit(metric).alias("metric"), "basis", "period", "value")
 
 
+def _unpivot(row: DataFrame, cells: Sequence[tuple[str, str, F.Column]]) -> DataFrame:
+    """One row per (basis, period, value) of a single wide row."""
+    return row.select(F.inline(F.array(*(F.struct(F.lit(basis).alias("basis"), F.lit(period).alias("period"), value.alias("value"))
+                                         for basis, period, value in cells))))
+
+
 def _distinct_per_period(keys: DataFrame, periods: DataFrame, basis: str, key_cols: Sequence[str]) -> DataFrame:
     """Exact distinct count of ``key_cols`` per period from distinct (day, key) rows."""
     k = keys.select("day", *key_cols).distinct()
@@ -169,14 +175,22 @@ UNION ALL SELECT 'volume', 'scan_weeks', period,
 
 def universe_metrics(scan_data: DataFrame, product_master: DataFrame, trade_partners: DataFrame,
                      stores: DataFrame, distribution_log: DataFrame, periods: DataFrame) -> DataFrame:
-    """Distinct selling SKUs, stores and pairs per period, plus all-time dimension counts."""
-    selling = (current_scans(scan_data, ["units_sold"]).filter(F.col("units_sold") > 0)
-               .select(F.col("week_ending").alias("day"), "sku", "store_id"))
-    per = (_distinct_per_period(selling, periods, "selling_skus", ["sku"])
-           .unionByName(_distinct_per_period(selling, periods, "selling_stores", ["store_id"]))
-           .unionByName(_distinct_per_period(selling, periods, "selling_pairs", ["sku", "store_id"])))
-    grid = fill_periods(per.withColumn("value", F.col("value").cast("bigint")), periods.select("period"),
-                        ["selling_skus", "selling_stores", "selling_pairs"])
+    """Distinct selling SKUs, stores and pairs per period, plus all-time dimension counts.
+
+    Each SKU and store gets one bit per period it sold in; SKUs and stores then combine the
+    bits of their pairs, and one aggregation counts them all.
+    """
+    bits = PeriodBits(periods)
+    scans = scan_data.select("sku", "store_id", "week_ending", "units_sold", "received_at").repartition("sku", "store_id")  # serves both groupings
+    sold = current_scans(scans, ["units_sold"]).filter(F.col("units_sold") > 0)
+    pairs = (sold.select("sku", "store_id", *bits.mask("sold", lambda start, end: F.col("week_ending").between(start, end)))
+             .groupBy("sku", "store_id").agg(*bits.combined("sold")))
+    keys = (pairs.groupingSets([["sku", "store_id"], ["sku"], ["store_id"]], "sku", "store_id")
+            .agg(F.grouping_id().alias("level"), *bits.combined("sold")))
+    levels = ((0, "selling_pairs"), (1, "selling_skus"), (2, "selling_stores"))
+    cells = [(basis, period, f"{basis}_{i}", F.count_if((F.col("level") == level) & bits.has("sold", i)))
+             for level, basis in levels for i, (period, *_) in enumerate(bits.periods)]
+    grid = _unpivot(keys.agg(*(count.alias(name) for *_, name, count in cells)), [(b, p, F.col(name)) for b, p, name, _ in cells])
     dims = (product_master.agg(F.lit("products").alias("basis"), F.count("*").alias("value"))
             .unionByName(trade_partners.agg(F.lit("retailers").alias("basis"),
                                             F.count_if(F.col("channel_type") == "retailer").alias("value")))
@@ -257,41 +271,30 @@ def distribution_metrics(distribution_log: DataFrame, scan_data: DataFrame, peri
     """Authorization starts, ends, active count at period end, voids and share selling.
 
     Overlap treats a null deauthorized_date as open.  Scans of any version count as
-    selling, but only for authorized pairs.  The counters work on authorizations reduced
-    to one row per (authorized_date, deauthorized_date) pair of dates, joined to the
-    broadcast period list with range conditions.
+    selling, but only for authorized pairs.  Authorizations and scans get one bit per period
+    they fall into; one grouping by SKU and store combines both, and the rest is counting.
     """
-    p = F.broadcast(periods)
-    a = distribution_log.select("sku", "store_id", "authorized_date", "deauthorized_date")
-    ad, dd = F.col("authorized_date"), F.col("deauthorized_date")
-    spans = a.groupBy("authorized_date", "deauthorized_date").agg(F.count("*").alias("n"))
-    starts = (spans.join(p, ad.between(p["start_date"], p["end_date"])).groupBy("period")
-              .agg(F.sum("n").alias("starts")))
-    ends = (spans.join(p, dd.between(p["start_date"], p["end_date"])).groupBy("period")
-            .agg(F.sum("n").alias("ends")))
-    active = (spans.join(p, (ad <= p["end_date"]) & (dd.isNull() | (dd > p["end_date"]))).groupBy("period")
-              .agg(F.sum("n").alias("active_at_end")))
-    overlap = (a.join(p, (ad <= p["end_date"]) & (dd.isNull() | (dd >= p["start_date"])))
-               .select("period", "sku", "store_id").distinct())
-    scanned = (scan_data.select(F.col("week_ending").alias("day"), "sku", "store_id").distinct()
-               .transform(lambda s: by_period(s, "day", periods)).select("period", "sku", "store_id").distinct())
-    flagged = overlap.join(scanned.withColumn("selling", F.lit(True)), ["period", "sku", "store_id"], "left")
-    pairs = flagged.groupBy("period").agg(
-        F.count("*").alias("overlapping_pairs"), F.count_if(F.col("selling").isNull()).alias("voids"),
-        F.count_if(F.col("selling").isNotNull()).alias("selling_pairs"))
-    d = periods.select("period")
-    for side in (starts, ends, active, pairs):
-        d = d.join(side, "period", "left")
-
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    return d.select("period", z("starts").alias("starts"), z("ends").alias("ends"),
-                    z("active_at_end").alias("active_at_end"), z("overlapping_pairs").alias("overlapping_pairs"),
-                    z("voids").alias("voids"),
-                    F.when(F.col("overlapping_pairs") > 0,
-                           F.round(F.lit(100.0) * F.col("selling_pairs").cast("decimal(20,0)")
-                                   / F.col("overlapping_pairs"), 2)).cast("double").alias("pct_selling"))
+    bits = PeriodBits(periods)
+    start_of, end_of = F.col("authorized_date"), F.col("deauthorized_date")
+    counted = {"starts": lambda start, end: start_of.between(start, end), "ends": lambda start, end: end_of.between(start, end),
+               "active_at_end": lambda start, end: (start_of <= end) & (end_of.isNull() | (end_of > end))}
+    log = distribution_log.select("sku", "store_id", "authorized_date", "deauthorized_date", *bits.mask(
+        "open", lambda start, end: (start_of <= end) & (end_of.isNull() | (end_of >= start))))
+    scans = scan_data.select("sku", "store_id", *bits.mask("sold", lambda start, end: F.col("week_ending").between(start, end)))
+    rows = {f"{name}_{i}": F.count_if(holds(F.lit(start), F.lit(end))) for name, holds in counted.items() for i, (_, start, end) in enumerate(bits.periods)}
+    pairs = (log.unionByName(scans, allowMissingColumns=True).groupBy("sku", "store_id")
+             .agg(*bits.combined("open"), *bits.combined("sold"), *(count.alias(name) for name, count in rows.items())))
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows]
+    for i in range(len(bits.periods)):
+        totals += [F.count_if(bits.has("open", i)).alias(f"pairs_{i}"), F.count_if(bits.has("open", i) & bits.has("sold", i)).alias(f"selling_{i}")]
+
+    def measures(i: int, period: str) -> F.Column:
+        held, selling = F.col(f"pairs_{i}"), F.col(f"selling_{i}")
+        share = F.round(F.lit(100.0) * selling.cast("decimal(20,0)") / F.nullif(held, F.lit(0)), 2).cast("double")
+        return F.struct(F.lit(period).alias("period"), *(F.col(f"{name}_{i}").alias(name) for name in counted),
+                        held.alias("overlapping_pairs"), (held - selling).alias("voids"), share.alias("pct_selling"))
+
+    return pairs.agg(*totals).select(F.inline(F.array(*(measures(i, period) for i, (period, *_) in enumerate(bits.periods)))))
 
 
 DISTRIBUTION_METRICS_SQL = f"""
@@ -454,50 +457,3 @@ SELECT 'margin', b, 'all_time', CAST(v AS DECIMAL(24,2)) FROM (
   UNION ALL SELECT 'sku_loaded_min_pct', round(lo, 2) FROM s
   UNION ALL SELECT 'sku_loaded_max_pct', round(hi, 2) FROM s)
 """
-
-
-# --- working capital -------------------------------------------------------------------------
-
-def working_capital_metrics(purchase_orders: DataFrame, remittances: DataFrame, trade_partners: DataFrame,
-                            periods: DataFrame, band=(25, 55)) -> DataFrame:
-    """Days sales outstanding per period, and the inventory-side figures the feeds support.
-
-    DSO: order value-weighted days from po_date to each remittance of the same retailer
-    received ``band`` days after the start of the order's month (an order can match zero
-    or several remittances).  The band join is keyed on (partner, order month): each
-    remittance is expanded to the (at most two) order months whose band can contain it,
-    so the equi-join never pairs a partner's whole history.
-    """
-    chan = partner_channels(trade_partners).filter(F.col("channel") == "retailer").select("partner_id")
-    lo, hi = band
-    orders = (purchase_orders.join(chan, "partner_id", "left_semi")
-              .groupBy("partner_id", "po_date").agg(F.sum("total_value").alias("value"))
-              .withColumn("order_month", F.trunc("po_date", "month")))
-    rem = (remittances.join(chan, "partner_id", "left_semi").select("partner_id", "received_date")
-           .withColumn("order_month", F.explode(F.array_distinct(F.array(
-               F.trunc(F.date_sub("received_date", hi), "month"), F.trunc(F.date_sub("received_date", lo), "month"),
-               F.trunc(F.date_sub("received_date", (lo + hi) // 2), "month"))))))
-    matched = (orders.join(rem, ["partner_id", "order_month"])
-               .filter(F.col("received_date").between(F.date_add("order_month", lo), F.date_add("order_month", hi)))
-               .withColumn("days", F.datediff("received_date", "po_date")))
-    weighted = [
-        _daily(matched, "po_date", "dso_weight", F.col("value")),
-        _daily(matched, "po_date", "dso_weighted_days", F.col("value") * F.col("days")),
-        _daily(orders, "po_date", "retail_order_value", "value"),
-    ]
-    sums = _roll_up(weighted, periods, ["dso_weight", "dso_weighted_days", "retail_order_value"], "working_capital",
-                    out_type="decimal(38,4)")
-    wide = sums.groupBy("period").pivot("basis", ["dso_weight", "dso_weighted_days", "retail_order_value"]) \
-        .agg(F.first("value"))
-    out = wide.select("period", F.inline(F.array(
-        F.struct(F.lit("dso_days").alias("basis"),
-                 F.coalesce(F.round(F.try_divide(F.col("dso_weighted_days"), F.col("dso_weight")), 2), F.lit(0))
-                 .cast("decimal(24,2)").alias("value")),
-        F.struct(F.lit("matched_order_value").alias("basis"), F.col("dso_weight").cast("decimal(24,2)").alias("value")),
-        F.struct(F.lit("retail_order_value").alias("basis"),
-                 F.col("retail_order_value").cast("decimal(24,2)").alias("value")))))
-    return out.select(F.lit("working_capital").alias("metric"), "basis", "period", "value")
-
-
-def default_periods(spark) -> DataFrame:
-    return periods_frame(spark, DEFAULT_PERIODS)

@@ -56,3 +56,9 @@ def swap_in(spark: SparkSession, moves: Sequence[tuple[str, str]], replaced: str
         for source, dest in reversed(done):
             move(spark, dest, source)
         raise
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p = _located(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []

@@ -12,7 +12,8 @@ MODULES = ["ledgerline.sources.staging", "ledgerline.sources.maintenance", "ledg
            "ledgerline.streaming.feeds", "ledgerline.plans.conform", "ledgerline.plans.marts",
            "ledgerline.plans.facts", "ledgerline.plans.dimensions", "ledgerline.plans.checks",
            "ledgerline.plans.metrics", "ledgerline.plans.reports", "ledgerline.plans.costing",
-           "ledgerline.plans.rules", "ledgerline.plans.analyses", "ledgerline.plans.supply", "ledgerline.plans.worklists"]
+           "ledgerline.plans.rules", "ledgerline.plans.analyses", "ledgerline.plans.supply", "ledgerline.plans.worklists",
+           "ledgerline.plans.capital"]
 
 ALIASES = {"stage_raw_tables": "ORDER_LINES_SQL"}
 
