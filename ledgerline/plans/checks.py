@@ -88,7 +88,7 @@ SUITE_SCHEMA = T.StructType([
 ])
 
 
-def _row_rule(check: Check) -> F.Column:
+def row_violation(check: Check) -> F.Column:
     """Predicate true for a violating row of a row-level check (nulls pass except not_null)."""
     c = F.col(check.columns[0])
     if check.kind == "not_null":
@@ -116,7 +116,7 @@ def check_violations(tables: dict[str, DataFrame], check: Check) -> DataFrame:
     df = tables[check.table]
     cols = list(check.columns)
     if check.kind in ROW_KINDS:
-        return df.filter(_row_rule(check))
+        return df.filter(row_violation(check))
     if check.kind == "unique":
         keyed = df.select(*cols)
         for c in cols:
@@ -150,7 +150,7 @@ def data_quality_suite(tables: dict[str, DataFrame], checks: Sequence[Check] = D
                 F.lit(chk.name).alias("check_name"), F.lit(chk.table).alias("table_name"),
                 F.lit(chk.kind).alias("kind"), F.col("failures").cast("bigint")))
     for table, group in by_table.items():
-        counts = tables[table].agg(*[F.count_if(_row_rule(c)).alias(f"c{i}") for i, c in enumerate(group)])
+        counts = tables[table].agg(*[F.count_if(row_violation(c)).alias(f"c{i}") for i, c in enumerate(group)])
         stack = F.inline(F.array(*[F.struct(F.lit(c.name).alias("check_name"), F.lit(c.table).alias("table_name"),
                                              F.lit(c.kind).alias("kind"), F.col(f"c{i}").cast("bigint").alias("failures"))
                                    for i, c in enumerate(group)]))
