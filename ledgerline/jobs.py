@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import RELEASE_PERIODS, periods_frame
-from ledgerline.plans import (analyses, capital, checks, conform, costing, dimensions, evidence, facts, marts, metrics, release,
-                              reports, rules, supply, warehouse, worklists)
+from ledgerline.plans import (analyses, capital, checks, conform, costing, dimensions, evidence, facts, ledger, marts, metrics,
+                              release, reports, rules, supply, warehouse, worklists)
 from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
@@ -367,10 +367,9 @@ def fulfilment_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_report(spark: SparkSession, path: str) -> DataFrame:
-    """The long revenue table built from all window reports and the quarterly view."""
-    return reports.revenue_report(scan_revenue_report(spark, path), order_revenue_report(spark, path),
-                                  payment_report(spark, path), deduction_report(spark, path),
-                                  dtc_revenue_report(spark, path), quarterly_revenue(spark, path))
+    """The long revenue table: windows and quarters over scans, orders, payments, deductions and the web store."""
+    t = RawTables(spark, path)
+    return ledger.revenue_report(t.scan_data, t.stores, t.purchase_orders, t.storefront_events, t.remittances, t.deductions, t.disputes)
 
 
 def export_revenue_report(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerline.operators.versions import current_disputes, current_scans, disti
 from ledgerline.plans.conform import dispute_totals_by_deduction, partner_channels
 from ledgerline.plans.reference_sql import (CURRENT_DISPUTES_CTE, CURRENT_SCANS_CTE, EVENTS_CTE, ORDER_LINES_CTE,
                                             SHIPMENT_LINES_CTE)
+from ledgerline.session import materialize
 from ledgerline.sources.staging import order_lines, shipment_lines
 
 D24 = "decimal(24,2)"
@@ -532,55 +533,7 @@ WHERE deduction_type = 'promo_billback' AND partner_id IN (SELECT partner_id FRO
 """
 
 
-# --- the long report -----------------------------------------------------------------------
-
-REPORT_COLUMNS = ["metric", "time_window", "window_start", "window_end", "partner_id", "value", "units", "row_count",
-                  "date_min", "date_max"]
-
-
-def revenue_report(scan_report: DataFrame, order_report: DataFrame, pay_report: DataFrame, ded_report: DataFrame,
-                   dtc_report: DataFrame, quarterly: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One long table: metric, window (with its bounds), partner, value, units, rows and
-    date span, from the scan, order, payment, deduction, web and quarterly reports."""
-    spark = scan_report.sparkSession
-    windows = windows_frame(spark, as_of)
-
-    def shape(df, metric, value, units=None, rows=None, dmin=None, dmax=None, partner="partner_id"):
-        return df.select(
-            F.lit(metric).alias("metric"), "time_window",
-            F.col(partner).alias("partner_id") if isinstance(partner, str) else partner.alias("partner_id"),
-            F.col(value).cast("decimal(24,2)").alias("value"),
-            (F.col(units) if units else F.lit(None)).cast("bigint").alias("units"),
-            (F.col(rows) if rows else F.lit(None)).cast("bigint").alias("row_count"),
-            (F.col(dmin) if dmin else F.lit(None)).cast("date").alias("date_min"),
-            (F.col(dmax) if dmax else F.lit(None)).cast("date").alias("date_max"))
-
-    parts = [
-        shape(scan_report, "scan_dollars", "dollars", "units", "rows", "first_week", "last_week", partner="retailer_id"),
-        shape(order_report, "order_revenue", "revenue", "units", "orders"),
-        shape(pay_report, "payments_gross", "gross", rows="remittances", dmin="first_date", dmax="last_date"),
-        shape(pay_report, "payments_net", "net", rows="remittances", dmin="first_date", dmax="last_date"),
-        shape(pay_report, "payments_withheld", "withheld", rows="remittances"),
-        shape(ded_report.filter(F.col("deduction_type") == "ALL"), "deductions", "amount", rows="deductions"),
-        shape(ded_report.filter(F.col("deduction_type") == "ALL"), "deduction_net_loss", "net_loss", rows="deductions"),
-        shape(dtc_report, "dtc_gross", "gross", rows="orders", partner=F.lit("DTC")),
-        shape(dtc_report, "dtc_net", "net", rows="orders", partner=F.lit("DTC")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.join(F.broadcast(windows), "time_window", "left")
-    q = quarterly.select(
-        F.concat(F.lit("quarterly_"), F.col("source")).alias("metric"),
-        F.concat(F.year("quarter_start").cast("string"), F.lit("Q"), F.quarter("quarter_start").cast("string"))
-        .alias("time_window"),
-        F.col("quarter_start").alias("window_start"),
-        F.date_sub(F.add_months("quarter_start", 3), 1).alias("window_end"), "partner_id",
-        F.col("revenue").cast("decimal(24,2)").alias("value"), F.col("units").cast("bigint").alias("units"),
-        F.col("orders").cast("bigint").alias("row_count"), F.lit(None).cast("date").alias("date_min"),
-        F.lit(None).cast("date").alias("date_max"))
-    return out.select(REPORT_COLUMNS).unionByName(q.select(REPORT_COLUMNS))
-
+# --- export of the long report ---------------------------------------------------------------
 
 def report_sections(report: DataFrame) -> DataFrame:
     """The long report nested as one row per metric (section) and window, each carrying
@@ -598,6 +551,7 @@ def export_revenue_report(report: DataFrame, path: str) -> DataFrame:
     number of partners, not by the data size.
     """
     spark = report.sparkSession
+    report = materialize(report, "revenue-report")  # written once, so that both formats hold the same figures
     csv_path, json_path = f"{path.rstrip('/')}/csv", f"{path.rstrip('/')}/json"
     report.write.mode("overwrite").option("header", True).csv(csv_path)
     sections = report_sections(report)
