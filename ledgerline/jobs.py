@@ -20,7 +20,7 @@ from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
 from ledgerline.streaming import feeds
-from ledgerline.sources.tables import RawTables
+from ledgerline.sources.tables import RAW_TABLES, RawTables, table_path
 
 
 def stage_raw_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -279,7 +279,7 @@ def distribution_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_windows(spark: SparkSession, path: str) -> DataFrame:
-    return metrics.data_windows(RawTables(spark, path).all())
+    return metrics.data_windows(spark, {name: table_path(path, name) for name in RAW_TABLES})
 
 
 def cost_margin_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -5,10 +5,16 @@ search, and approximate distinct counts and quantiles for very large inputs.
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Sequence
+import re
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.text import norm_key
 from ledgerline.operators.versions import SCAN_KEY, current_scans, distinct_events
@@ -345,9 +351,14 @@ def fold_text(text: str) -> str:
     return text.upper().replace("Σ", "σ").lower()
 
 
-def fold_column(c: F.Column) -> F.Column:
-    """``fold_text`` as a column expression."""
-    return F.lower(F.replace(F.upper(c), F.lit("Σ"), F.lit("σ")))
+def _term_lines(lines: Sequence[str], automaton: Automaton, everywhere: Sequence[int]) -> set[tuple[int, int]]:
+    """Each line that holds a term, with the term's number; those of ``everywhere`` are in all lines."""
+    lines = [fold_text(line) for line in lines]
+    ends = list(accumulate(len(line) + 1 for line in lines))
+    found = {(n, number) for number in everywhere for n in range(len(lines))}
+    if len(automaton):
+        found |= {(bisect_right(ends, last), number) for last, same in automaton.iter("\n".join(lines)) for number in same}
+    return found
 
 
 def retired_term_scan(documents: DataFrame, terms: Sequence[tuple] = DEFAULT_TERMS,
@@ -356,8 +367,8 @@ def retired_term_scan(documents: DataFrame, terms: Sequence[tuple] = DEFAULT_TER
 
     Documents whose path (source/doc_id) matches an exclusion glob, or whose text exceeds
     ``max_bytes`` in UTF-8 (if given), are skipped.  A hit is (doc_id, line_number, term) with the
-    line's first 100 characters after trimming.  The term list is a bounded parameter
-    carried as a literal array, so the search is a per-line filter with no join.
+    line's first 100 characters after trimming.  The terms form one automaton (Aho-Corasick),
+    which reads each text once however many there are.
     """
     if not terms:
         raise ValueError("the retired term list is empty")
@@ -365,15 +376,28 @@ def retired_term_scan(documents: DataFrame, terms: Sequence[tuple] = DEFAULT_TER
     keep = F.lit(True) if max_bytes is None else F.octet_length(F.col("text")) <= max_bytes
     for g in exclusions:
         keep = keep & ~path.rlike(_glob_regex(g))
-    docs = documents.filter(keep).select("doc_id", path.alias("path"), "text")
-    term_arr = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(fold_text(t)).alias("folded"),
-                                  F.lit(_glob_regex(g) if g else None).cast("string").alias("exc"))
-                         for t, g in terms])
-    lines = docs.select("doc_id", "path", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    folded = fold_column(F.col("line"))
-    hits = lines.select("doc_id", "path", "pos", "line", F.explode(F.filter(
-        term_arr, lambda t: F.instr(folded, t["folded"]) > 0)).alias("t"))
-    # Per-term exceptions: a hit is dropped when the document path matches the term's glob.
-    hits = hits.filter(F.col("t.exc").isNull() | ~F.expr("path rlike t.exc"))
-    return hits.select("doc_id", (F.col("pos") + 1).cast("int").alias("line_number"), F.col("t.term").alias("term"),
-                       F.substring(F.trim(F.col("line")), 1, EXCERPT_CHARS).alias("excerpt"))
+    docs = documents.filter(keep & F.col("text").isNotNull()).select("doc_id", path.alias("path"), "text")
+    allowed = [glob and re.compile(fnmatch.translate(glob)) for _, glob in terms]
+    numbers: dict[str, list[int]] = {}  # of the terms that fold alike
+    for number, (term, _) in enumerate(terms):
+        numbers.setdefault(fold_text(term), []).append(number)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = Automaton()
+        for folded, same in numbers.items():
+            if "\n" not in folded:  # no line holds one
+                automaton.add_word(folded, same)
+        automaton.make_automaton()
+        for batch in batches:
+            found = []
+            for row, (doc_path, text) in enumerate(zip(batch.column("path").to_pylist(), batch.column("text").to_pylist())):
+                lines = text.split("\n")
+                for line, number in _term_lines(lines, automaton, numbers.get("", ())):
+                    if not (allowed[number] and allowed[number].match(doc_path)):
+                        found.append((row, line + 1, terms[number][0], lines[line].strip(" ")[:EXCERPT_CHARS]))
+            if found:
+                rows, line_numbers, names, excerpts = map(pa.array, zip(*found))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), line_numbers.cast(pa.int32()), names, excerpts], ["doc_id", "line_number", "term", "excerpt"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("line_number", T.IntegerType()), T.StructField("term", T.StringType()), T.StructField("excerpt", T.StringType())])
+    return docs.mapInArrow(search, schema)

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from ledgerline.functions.calendar import periods_sql_values
 from ledgerline.operators.ranges import PeriodBits, by_period, fill_periods
@@ -324,26 +325,30 @@ TRACKED_DATES = (
 )
 
 
-def data_windows(tables: dict[str, DataFrame], tracked=TRACKED_DATES) -> DataFrame:
-    """First date, last date and non-null count of each tracked date column (raw rows)."""
+def data_windows(spark: SparkSession, paths: dict[str, str], tracked=TRACKED_DATES) -> DataFrame:
+    """First date, last date and non-null count of each tracked date column (raw rows).
+
+    ``paths`` names the Parquet folder of each table.  Counts come from the statistics in the
+    files' footers, and so do the dates of columns without nulls; only the others (a row group
+    of nulls has no least date) and timestamps are scanned.
+    """
+    footers = spark.newSession()  # the settings below stay in this session
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     parts = []
-    by_table: dict[str, list[str]] = {}
-    for t, c in tracked:
-        by_table.setdefault(t, []).append(c)
-    for t, cols in by_table.items():
-        df = tables[t]
-        aggs = []
-        for c in cols:
-            d = F.to_date(F.col(c))
-            aggs += [F.min(d).alias(f"{c}__min"), F.max(d).alias(f"{c}__max"), F.count(d).alias(f"{c}__n")]
-        row = df.agg(*aggs)
-        stack = F.inline(F.array(*[F.struct(F.lit(f"{t}.{c}").alias("source"), F.col(f"{c}__min").alias("first_date"),
-                                             F.col(f"{c}__max").alias("last_date"),
-                                             F.col(f"{c}__n").cast("bigint").alias("filled")) for c in cols]))
-        parts.append(row.select(stack))
+    for table in dict.fromkeys(t for t, _ in tracked):
+        columns = [c for t, c in tracked if t == table]
+        df = footers.read.parquet(paths[table])
+        rows, *filled = df.agg(F.count("*"), *map(F.count, columns)).first()
+        for column, n in zip(columns, filled):
+            stated = n == rows and n and df.schema[column].dataType == DateType()
+            held = df if stated else df.filter(F.col(column).isNotNull())  # a filter keeps Spark from asking the footers
+            day = F.to_date(column)
+            parts.append(held.agg(F.min(day).alias("first_date"), F.max(day).alias("last_date")).select(
+                F.lit(f"{table}.{column}").alias("source"), "first_date", "last_date", F.lit(n or 0).cast("bigint").alias("filled")))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

@@ -1,6 +1,8 @@
 """Edge rows with results worked out by hand.  All rows are made up."""
 
 import datetime as dt
+import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -79,3 +81,19 @@ def test_evidence_factors(spark):
     partners = spark.createDataFrame([("RT001", "R", "retailer"), ("DS001", "D", "distributor")], "partner_id string, partner_name string, channel_type string")
     got = sorted((int(r.dispute_id), r.reason) for r in evidence.dispute_evidence_check(disputes, deductions, shipments, partners).collect())
     assert got == [(1, "asn"), (3, "asn"), (5, "pod"), (6, "filing"), (7, "filing"), (8, "filed_early"), (9, "missing_link"), (10, "asn"), (10, "filing"), (12, "filed_early"), (99, "missing_link")]
+
+
+def test_many_terms_cost_about_as_much_as_few(spark):
+    rng = random.Random(1)
+    words = list(dict.fromkeys("".join(rng.choices("abcdefgh", k=7)) for _ in range(20_000)))
+    docs = spark.createDataFrame([(i, "s", "\n".join(" ".join(rng.choices(words, k=12)) for _ in range(40))) for i in range(400)], "doc_id int, source string, text string").cache()
+    few, many = [(w, None) for w in words[:10]], [(w, None) for w in words[:10_000]]
+    seconds = []
+    for terms in (few, few, many):
+        start = time.perf_counter()
+        found = analyses.retired_term_scan(docs, terms).collect()
+        seconds.append(time.perf_counter() - start)
+    searched = set(words[:10_000])
+    expected = {(r.doc_id, n, w) for r in docs.collect() for n, line in enumerate(r.text.split("\n"), 1) for w in searched.intersection(line.split())}
+    assert {(r.doc_id, r.line_number, r.term) for r in found} == expected and len(found) == len(expected)
+    assert seconds[2] < 5 * seconds[1] + 2
