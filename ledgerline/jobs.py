@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import RELEASE_PERIODS, periods_frame
-from ledgerline.plans import (analyses, capital, checks, conform, costing, dimensions, evidence, facts, ledger, marts, metrics,
+from ledgerline.plans import (analyses, capital, checks, conform, costing, dimensions, evidence, facts, ledger, lots, marts, metrics,
                               release, reports, rules, supply, warehouse, worklists)
 from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources import copy as copying
@@ -170,6 +170,10 @@ def chargeback_facts(spark: SparkSession, path: str) -> DataFrame:
     return facts.chargeback_facts(t.chargebacks, t.trade_partners)
 
 
+def promotion_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return facts.promotion_facts(t.promotions, t.trade_partners)
+
 
 def dim_products(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
@@ -284,7 +288,7 @@ def data_windows(spark: SparkSession, path: str) -> DataFrame:
 
 def cost_margin_metrics(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
-    return metrics.cost_margin_metrics(t.purchase_orders, t.product_master, periods_frame(spark))
+    return metrics.cost_margin_metrics(t.monthly_costs, t.purchase_orders, t.storefront_events, periods_frame(spark))
 
 
 def working_capital_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -413,6 +417,44 @@ def top_deauthorized(spark: SparkSession, path: str) -> DataFrame:
     return costing.top_deauthorized(RawTables(spark, path).distribution_log)
 
 
+def lot_depletion(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.lot_depletion(t.production_lots, costing.weekly_demand(t.scan_data))
+
+
+def reorder_signals(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.reorder_signals(lots.stock_positions(t.production_lots, costing.weekly_demand(t.scan_data)))
+
+
+def lot_trace(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.lot_trace(t.shipments, t.production_lots)
+
+
+def short_dated_inventory(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return costing.short_dated_inventory(lots.lot_balances(t.production_lots).drop("sku"), t.production_lots)
+
+
+def lot_balance_check(spark: SparkSession, path: str) -> DataFrame:
+    return lots.lot_balance_check(RawTables(spark, path).production_lots)
+
+
+def inventory_valuation(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly stock per SKU at the standard and the loaded actual cost of the month."""
+    t = RawTables(spark, path)
+    snapshots = lots.inventory_snapshots(t.production_lots, costing.weekly_demand(t.scan_data))
+    costs = supply.sku_cost_rollup(t.monthly_costs).select("sku", "month", F.col("standard").alias("standard_cost"), F.col("loaded_actual").alias("actual_cost"))
+    return costing.inventory_valuation(snapshots, costs)
+
+
+def costing_build(spark: SparkSession, path: str) -> DataFrame:
+    """Rebuild the costing tables below the checkpoint folder and return their checks."""
+    t = RawTables(spark, path)
+    return lots.costing_build(spark, t.product_master, t.monthly_costs, t.production_lots, t.supplier_invoices, scratch_path(spark, "costing"))
+
+
 def point_in_time_quality(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
     return costing.point_in_time_quality(t.shipments, t.product_master)

@@ -11,27 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import RELEASE_PERIODS, periods_sql_values
 from ledgerline.operators.ranges import by_period
+from ledgerline.plans.lots import stock_at_cost
 from ledgerline.plans.supply import SKU_COST_ROLLUP_SQL, sku_cost_rollup
 
 WORKING_CAPITAL_BASES = ("avg_inventory_value", "dio_days", "dso_days", "dpo_days", "ccc_days")
 
 
-def lot_balances(production_lots: DataFrame) -> DataFrame:
-    """Units left of each lot at the end of each week: lot_id, sku, lot_units, balance_date, units."""
-    return production_lots.select("lot_id", "sku", "lot_units", F.inline("balances"))
-
-
-def stock_at_cost(production_lots: DataFrame, monthly_costs: DataFrame) -> DataFrame:
-    """Units on hand per SKU and week, with the unit costs of that month (0 if it has none).
-
-    Columns sku, balance_date, units, loaded_standard and loaded_actual.
-    """
-    on_hand = lot_balances(production_lots).groupBy("sku", "balance_date").agg(F.sum("units").alias("units"))
-    costs = sku_cost_rollup(monthly_costs).select("sku", "month", "loaded_standard", "loaded_actual")
-    return (on_hand.withColumn("month", F.trunc("balance_date", "month")).join(costs, ["sku", "month"], "left")
-            .select("sku", "balance_date", F.coalesce("units", F.lit(0)).alias("units"), *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("loaded_standard", "loaded_actual"))))
-
-
 def _daily(frame: DataFrame, day: str, **sums: Column) -> DataFrame:
     return frame.groupBy(F.col(day).alias("day")).agg(*(F.sum(v).cast("double").alias(name) for name, v in sums.items()))
 
@@ -67,7 +52,7 @@ def working_capital_metrics(production_lots: DataFrame, monthly_costs: DataFrame
     start of its month, weighted by order value; dpo_days the mean time from supplier invoice
     to payment, unpaid ones skipped.  ccc_days = dio + dso - dpo.  A basis without data is 0.
     """
-    stock = _daily(stock_at_cost(production_lots, monthly_costs), "balance_date", stock=F.col("units") * F.col("loaded_actual")).withColumn("weeks", F.lit(1.0))
+    stock = _daily(stock_at_cost(production_lots, monthly_costs), "balance_date", stock=F.col("value_at_actual")).withColumn("weeks", F.lit(1.0))
     made = _daily(sku_cost_rollup(monthly_costs), "month", made=F.col("units") * F.col("loaded_actual"))
     paid = _daily(supplier_invoices.filter(F.col("paid_date").isNotNull()), "invoice_date", paid_days=F.datediff("paid_date", "invoice_date"), paid=F.lit(1))
     sold = collection_days(purchase_orders, trade_partners, remittances, *payment_band)

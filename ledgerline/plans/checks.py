@@ -210,22 +210,26 @@ def assert_quality(results: DataFrame) -> None:
 # --- arithmetic and grain checks -------------------------------------------------------
 
 def check_line_totals(purchase_orders: DataFrame, storefront_events: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Order lines whose total differs from units x price by more than ``tolerance``."""
-    ws = order_lines(purchase_orders).select(
-        F.lit("wholesale").alias("source"), "order_id", "line_number", "sku",
-        F.col("units_ordered").alias("units"), "unit_price", "line_total")
-    web = web_order_lines(web_orders(storefront_events, extra_cols=("lines",))).select(
-        F.lit("dtc").alias("source"), "order_id", "line_number", "sku",
-        F.col("quantity").alias("units"), "unit_price", "line_total")
-    lines = ws.unionByName(web)
-    diff = (F.col("line_total") - F.col("units") * F.col("unit_price")).cast("decimal(20,2)")
-    return (lines.withColumn("difference", diff)
-            .filter(F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(10,4)")))
+    """Order lines whose total differs from units x price by more than ``tolerance``.
+
+    Web orders come with their events, which may arrive twice; only the lines that fail are
+    shuffled to drop the repeats.
+    """
+    tolerated = F.lit(tolerance).cast("decimal(10,4)")
+
+    def failing(lines: DataFrame, source: str, units: str) -> DataFrame:
+        diff = (F.col("line_total") - F.col(units) * F.col("unit_price")).cast("decimal(20,2)")
+        return lines.withColumn("difference", diff).filter(F.abs("difference") > tolerated).select(
+            F.lit(source).alias("source"), *(["event_id"] if "event_id" in lines.columns else []), "order_id", "line_number", "sku",
+            F.col(units).alias("units"), "unit_price", "line_total", "difference")
+
+    web = web_order_lines(storefront_events.filter(F.col("event_type") == "order_created"))
+    return failing(order_lines(purchase_orders), "wholesale", "units_ordered").unionByName(failing(web, "dtc", "quantity").distinct().drop("event_id"))
 
 
 CHECK_LINE_TOTALS_SQL = f"""
-WITH {ORDER_LINES_CTE}, {EVENTS_CTE}, {WEB_ORDERS_CTE},
-wl AS (SELECT order_id, UNNEST(generate_series(1, len(lines))) n, UNNEST(lines) l FROM web_orders),
+WITH {ORDER_LINES_CTE}, {EVENTS_CTE},
+wl AS (SELECT order_id, UNNEST(generate_series(1, len(lines))) n, UNNEST(lines) l FROM events WHERE event_type = 'order_created'),
 al AS (SELECT 'wholesale' s, order_id, line_number n, sku, units_ordered u, unit_price p, line_total t FROM order_lines
        UNION ALL SELECT 'dtc', order_id, CAST(n AS INTEGER), l.sku, l.quantity, l.unit_price, l.line_total FROM wl)
 SELECT s, order_id, n, sku, u, p, t, CAST(t - u * p AS DECIMAL(20,2)) FROM al WHERE abs(t - u * p) > 0.01

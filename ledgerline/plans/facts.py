@@ -286,3 +286,16 @@ SELECT c.chargeback_id, c.partner_id, p.partner_name, p.channel_type, c.month, s
        c.reason, c.sku, c.amount, c.triggered_by_field
 FROM chargebacks c JOIN trade_partners p USING (partner_id)
 """
+
+
+def promotion_facts(promotions: DataFrame, trade_partners: DataFrame) -> DataFrame:
+    """Every price promotion at a retailer, with the retailer's name."""
+    retailers = trade_partners.filter(F.col("channel_type") == "retailer").select("partner_id", "partner_name")
+    return promotions.join(retailers, "partner_id").select(
+        "promo_id", "partner_id", "partner_name", "sku", "start_date", "end_date", "discount_depth_pct", "promo_type", "promo_cost", "funding_mechanism")
+
+
+PROMOTION_FACTS_SQL = """
+SELECT promo_id, partner_id, partner_name, sku, start_date, end_date, discount_depth_pct, promo_type, promo_cost, funding_mechanism
+FROM promotions JOIN trade_partners USING (partner_id) WHERE channel_type = 'retailer'
+"""

@@ -21,6 +21,7 @@ from ledgerline.operators.versions import current_disputes, current_scans, disti
 from ledgerline.plans.conform import partner_channels
 from ledgerline.plans.costing import FREIGHT_ALLOCATION_SQL, OVERHEAD_ALLOCATION_SQL
 from ledgerline.plans.marts import CHANNEL_CONTRIBUTION_SQL
+from ledgerline.plans.supply import sku_cost_rollup
 from ledgerline.plans.reference_sql import CURRENT_DISPUTES_CTE, CURRENT_SCANS_CTE, EVENTS_CTE, ORDER_LINES_CTE
 from ledgerline.sources.staging import order_lines
 
@@ -358,48 +359,58 @@ DATA_WINDOWS_SQL = "\nUNION ALL\n".join(
 
 # --- cost and margin -------------------------------------------------------------------------
 
-COST_BASES = ("units", "invoiced", "standard_cost", "loaded_cost", "freight_overhead", "list_value",
-              "price_variance")
+COST_BASES = ("units", "standard_cost", "manufactured_cost", "loaded_standard_cost", "loaded_actual_cost", "freight_overhead", "price_variance", "revenue")
 
 
-def cost_margin_metrics(purchase_orders: DataFrame, product_master: DataFrame, periods: DataFrame) -> DataFrame:
-    """Period cost totals of ordered units at standard (COGS) and loaded (landed) cost, and
-    the margins and price variance derived from them.
+def cost_margin_metrics(monthly_costs: DataFrame, purchase_orders: DataFrame, storefront_events: DataFrame, periods: DataFrame) -> DataFrame:
+    """What the goods made in each period cost, and the margins and price variance derived from it.
 
-    Bases: units; invoiced (line totals); standard_cost = units x cogs_per_unit; loaded_cost
-    = units x landed_cost_per_unit; freight_overhead = loaded - standard; list_value =
-    units x wholesale_price; price_variance = invoiced - list_value.  Derived percentages
-    (2 places, null on a zero base): gross_margin_pct = 100 x (1 - standard / invoiced),
-    loaded_margin_pct = 100 x (1 - loaded / invoiced), price_variance_pct = 100 x
-    price_variance / list_value.  Lines of SKUs missing from the catalogue are skipped.
+    Costs are the month's units times the unit costs of ``supply.sku_cost_rollup``, for months
+    that start in the period; revenue is that of wholesale and web orders.  Derived
+    percentages (2 places, null on a zero base): loaded_actual_pct and loaded_standard_pct =
+    100 x (1 - loaded cost / revenue), price_variance_pct = 100 x price_variance / standard_cost.
     """
-    lines = order_lines(purchase_orders).join(
-        product_master.select("sku", "cogs_per_unit", "landed_cost_per_unit", "wholesale_price"), "sku")
-    u = F.col("units_ordered")
-    daily = [
-        _daily(lines, "po_date", "units", u),
-        _daily(lines, "po_date", "invoiced", "line_total"),
-        _daily(lines, "po_date", "standard_cost", u * F.col("cogs_per_unit")),
-        _daily(lines, "po_date", "loaded_cost", u * F.col("landed_cost_per_unit")),
-        _daily(lines, "po_date", "freight_overhead", u * (F.col("landed_cost_per_unit") - F.col("cogs_per_unit"))),
-        _daily(lines, "po_date", "list_value", u * F.col("wholesale_price")),
-        _daily(lines, "po_date", "price_variance", F.col("line_total") - u * F.col("wholesale_price")),
-    ]
-    totals = _roll_up(daily, periods, COST_BASES, "cost")
-    wide = totals.groupBy("period").pivot("basis", list(COST_BASES)).agg(F.first("value"))
-
-    def pct(expr):
-        return F.round(expr, 2).cast("decimal(24,2)")
-
-    inv, std, ld, lv = (F.col("invoiced"), F.col("standard_cost"), F.col("loaded_cost"), F.col("list_value"))
-    margins = wide.select("period", F.inline(F.array(
-        F.struct(F.lit("gross_margin_pct").alias("basis"),
-                 pct(F.when(inv != 0, F.lit(100) * (F.lit(1) - F.try_divide(std, inv)))).alias("value")),
-        F.struct(F.lit("loaded_margin_pct").alias("basis"),
-                 pct(F.when(inv != 0, F.lit(100) * (F.lit(1) - F.try_divide(ld, inv)))).alias("value")),
-        F.struct(F.lit("price_variance_pct").alias("basis"),
-                 pct(F.when(lv != 0, F.lit(100) * F.try_divide(F.col("price_variance"), lv))).alias("value")))))
-    return totals.unionByName(margins.select(F.lit("margin").alias("metric"), "basis", "period", "value"))
+    made = sku_cost_rollup(monthly_costs)
+    cost = lambda c: F.sum(F.col("units") * F.col(c))
+    months = made.groupBy(F.col("month").alias("day")).agg(
+        F.sum("units").cast("double").alias("units"), cost("standard").alias("standard_cost"), cost("manufactured").alias("manufactured_cost"),
+        cost("loaded_standard").alias("loaded_standard_cost"), cost("loaded_actual").alias("loaded_actual_cost"),
+        (cost("loaded_actual") - cost("manufactured")).alias("freight_overhead"), F.sum("price_variance").cast("double").alias("price_variance"))
+    web = distinct_events(storefront_events.filter(F.col("event_type") == "order_created"), ["occurred_at", "amount"])
+    sold = (purchase_orders.select(F.col("po_date").alias("day"), F.col("total_value").alias("revenue"))
+            .unionByName(web.select(F.to_date("occurred_at").alias("day"), F.col("amount").alias("revenue")))
+            .groupBy("day").agg(F.sum("revenue").cast("double").alias("revenue")))
+    sums = (by_period(months.unionByName(sold, allowMissingColumns=True), "day", periods).groupBy("period")
+            .agg(*(F.sum(b).alias(b) for b in COST_BASES)))
+    totals = periods.select("period").join(sums, "period", "left").fillna(0.0, list(COST_BASES))
+    share = lambda part, base: 100 * F.col(part) / F.nullif(F.col(base), F.lit(0.0))
+    rows = [("cost", b, F.col(b)) for b in COST_BASES]
+    rows += [("margin", f"{kind}_pct", 100 - share(f"{kind}_cost", "revenue")) for kind in ("loaded_actual", "loaded_standard")]
+    rows += [("margin", "price_variance_pct", share("price_variance", "standard_cost"))]
+    return totals.select(F.inline(F.array(*(F.struct(
+        F.lit(metric).alias("metric"), F.lit(basis).alias("basis"), "period", F.round(value, 2).cast(D24).alias("value")) for metric, basis, value in rows))))
+
+
+COST_MARGIN_METRICS_SQL = f"""
+WITH {EVENTS_CTE}, p AS (SELECT * FROM {periods_sql_values()}),
+c AS (SELECT month d, units_basis u, standard_cost s, ingredient_cost + packaging_cost + conversion_cost m,
+             COALESCE(freight_cost, 0) + COALESCE(overhead_cost, 0) x FROM monthly_costs),
+r AS (SELECT po_date d, total_value v FROM purchase_orders
+      UNION ALL SELECT CAST(occurred_at AS DATE), amount FROM events WHERE event_type = 'order_created'),
+t AS (SELECT period, COALESCE(sum(u), 0) u, COALESCE(sum(u * s), 0) s, COALESCE(sum(u * m), 0) m, COALESCE(sum(u * x), 0) x,
+             COALESCE((SELECT sum(v) FROM r WHERE r.d BETWEEN start_date AND end_date), 0) v
+      FROM p LEFT JOIN c ON c.d BETWEEN start_date AND end_date GROUP BY period, start_date, end_date),
+f AS (SELECT period, CAST(u AS DOUBLE) u, CAST(s AS DOUBLE) s, CAST(m AS DOUBLE) m, CAST(x AS DOUBLE) x, CAST(v AS DOUBLE) v FROM t)
+SELECT metric, basis, period, CAST(round(value, 2) AS DECIMAL(24,2)) FROM (
+  SELECT period, UNNEST([
+    {{'metric': 'cost', 'basis': 'units', 'value': u}}, {{'metric': 'cost', 'basis': 'standard_cost', 'value': s}},
+    {{'metric': 'cost', 'basis': 'manufactured_cost', 'value': m}}, {{'metric': 'cost', 'basis': 'loaded_standard_cost', 'value': s + x}},
+    {{'metric': 'cost', 'basis': 'loaded_actual_cost', 'value': m + x}}, {{'metric': 'cost', 'basis': 'freight_overhead', 'value': x}},
+    {{'metric': 'cost', 'basis': 'price_variance', 'value': m - s}}, {{'metric': 'cost', 'basis': 'revenue', 'value': v}},
+    {{'metric': 'margin', 'basis': 'loaded_actual_pct', 'value': CASE WHEN v <> 0 THEN 100 - 100 * (m + x) / v END}},
+    {{'metric': 'margin', 'basis': 'loaded_standard_pct', 'value': CASE WHEN v <> 0 THEN 100 - 100 * (s + x) / v END}},
+    {{'metric': 'margin', 'basis': 'price_variance_pct', 'value': CASE WHEN s <> 0 THEN 100 * (m - s) / s END}}], recursive := true) FROM f)
+"""
 
 
 # --- all-time margin ladder ------------------------------------------------------------------

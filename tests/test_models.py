@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import analyses, checks, costing, marts, rules
+import helpers
+from ledgerline.plans import analyses, checks, costing, lots, marts, rules, supply
 from ledgerline.sources import maintenance
 
 D = dt.date
@@ -287,12 +288,29 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, sf001):
 
 
 def test_lot_balance_check_flags_oversize_and_growth(spark):
-    lots = spark.createDataFrame([("L1", 100), ("L2", 50)], "lot_id string, lot_units bigint")
-    bal = spark.createDataFrame([(D(2024, 1, 6), "L1", 100), (D(2024, 1, 13), "L1", 60), (D(2024, 1, 20), "L1", 70),
-                                 (D(2024, 1, 27), "L1", 70), (D(2024, 1, 6), "L2", 51), (D(2024, 1, 6), "L3", 5)],
-                                "balance_date date, lot_id string, units bigint")
-    got = sorted(tuple(r) for r in costing.check_lot_balances(bal, lots).collect())
-    assert got == [("above_lot_size", D(2024, 1, 6), "L2", 51, 50), ("above_previous", D(2024, 1, 20), "L1", 70, 60)]
+    # Out of order, as balances may come.
+    made_up = [("L1", "A", 100, [(D(2024, 1, 20), 70), (D(2024, 1, 6), 100), (D(2024, 1, 13), 60), (D(2024, 1, 27), 70)]),
+               ("L2", "A", 50, [(D(2024, 1, 6), 51)]), ("L3", "B", 5, []), ("L4", "B", 8, [(D(2024, 1, 6), 8), (D(2024, 1, 13), 9)])]
+    frame = spark.createDataFrame(made_up, "lot_id string, sku string, lot_units bigint, balances array<struct<balance_date: date, units: bigint>>")
+    got = sorted((r.lot_id, r.balance_date, r.units, r.previous_units, r.exceeds_lot, r.increased) for r in lots.lot_balance_check(frame).collect())
+    assert got == [("L1", D(2024, 1, 20), 70, 60, False, True), ("L2", D(2024, 1, 6), 51, None, True, False), ("L4", D(2024, 1, 13), 9, 8, True, True)]
+
+
+def test_stock_positions_count_lots_on_their_way(spark):
+    made_up = [("L1", "A", 100, D(2024, 1, 4), D(2024, 1, 20), [(D(2024, 1, 20), 90)]), ("L2", "A", 7, D(2024, 1, 19), D(2024, 1, 20), [(D(2024, 1, 20), 7)])]
+    frame = spark.createDataFrame(made_up, "lot_id string, sku string, lot_units bigint, produced_date date, received_week date, balances array<struct<balance_date: date, units: bigint>>")
+    demand = spark.createDataFrame([("A", D(2024, 1, 6) + dt.timedelta(days=7 * i), 10 * i) for i in range(3)], "sku string, week_ending date, demand bigint")
+    got = sorted((r.snapshot_date, r.on_hand, r.in_transit, round(r.demand_per_day * 7, 6)) for r in lots.inventory_snapshots(frame, demand).collect())
+    assert got == [(D(2024, 1, 6), 0, 100, 0.0), (D(2024, 1, 13), 0, 100, 5.0), (D(2024, 1, 20), 97, 0, 10.0)]
+
+
+def test_costing_tables_are_replaced_whole(spark, sf001, workdir):
+    from ledgerline.sources.tables import RawTables
+    t, con = RawTables(spark, sf001), helpers.duck(sf001)
+    for costs in (t.monthly_costs.limit(5), t.monthly_costs):
+        lots.costing_build(spark, t.product_master, costs, t.production_lots, t.supplier_invoices, f"{workdir}/costing").collect()
+    for name, sql in (("unit_costs", supply.SKU_COST_ROLLUP_SQL), ("stock_value", lots.STOCK_AT_COST_SQL), ("invoice_terms", supply.SUPPLIER_INVOICE_TERMS_SQL)):
+        helpers.assert_same(helpers.rows_of_spark(spark.read.parquet(f"{workdir}/costing/{name}")), helpers.rows_of_duck(con, sql), label=name)
 
 
 def test_inventory_valuation_worked_example(spark):
