@@ -150,6 +150,17 @@ def all_in_trade_cost(scan_data: DataFrame, stores: DataFrame, trade_partners: D
 
 # --- orders --------------------------------------------------------------------------------
 
+def _web_orders(storefront_events: DataFrame) -> DataFrame:
+    """Web orders once per event: day, order_id, amount, quantity q and number of lines n.
+
+    Line lists are summed up before repeated events are dropped, so none is shuffled.
+    """
+    quantity = F.aggregate("lines", F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(x["quantity"].cast("bigint"), F.lit(0).cast("bigint")))
+    created = storefront_events.filter(F.col("event_type") == "order_created").select(
+        "event_id", "order_id", F.to_date("occurred_at").alias("day"), "amount", quantity.alias("q"), F.size("lines").alias("n"))
+    return distinct_events(created, created.columns)
+
+
 def order_revenue_report(purchase_orders: DataFrame, trade_partners: DataFrame, storefront_events: DataFrame,
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Invoiced revenue, units, orders and lines per window and partner, with 'DTC', 'B2B'
@@ -159,12 +170,7 @@ def order_revenue_report(purchase_orders: DataFrame, trade_partners: DataFrame,
     ws = (purchase_orders.groupBy("po_date", "partner_id").agg(
         F.sum("total_value").alias("revenue"), F.sum("total_units").alias("units"), F.count("*").alias("orders"),
         F.sum(F.size("lines")).alias("lines")).withColumnRenamed("po_date", "day"))
-    created = distinct_events(storefront_events.filter(F.col("event_type") == "order_created"),
-                              ["order_id", "occurred_at", "amount", "lines"])
-    web = (created.select(F.to_date("occurred_at").alias("day"), "order_id", "amount",
-                          F.aggregate("lines", F.lit(0).cast("bigint"),
-                                      lambda a, x: a + F.coalesce(x["quantity"].cast("bigint"), F.lit(0).cast("bigint"))).alias("q"),
-                          F.size("lines").alias("n")))
+    web = _web_orders(storefront_events)
     wsw = _in_windows(ws, "day", windows)
     aggs = [F.sum("revenue").cast(D24).alias("revenue"), F.sum("units").cast("bigint").alias("units"),
             F.sum("orders").cast("bigint").alias("orders"), F.sum("lines").cast("bigint").alias("lines")]
@@ -214,14 +220,9 @@ def quarterly_revenue(purchase_orders: DataFrame, storefront_events: DataFrame,
               .agg(F.sum("total_value").cast(D24).alias("revenue"), F.sum("total_units").cast("bigint").alias("units"),
                    F.count("*").alias("orders"))
               .withColumn("source", F.lit("orders")))
-    created = distinct_events(storefront_events.filter(F.col("event_type") == "order_created"),
-                              ["occurred_at", "amount", "lines"]).filter(F.to_date("occurred_at") <= cutoff)
-    web = (created.groupBy(F.trunc(F.to_date("occurred_at"), "quarter").alias("quarter_start"))
-           .agg(F.sum("amount").cast(D24).alias("revenue"),
-                F.sum(F.aggregate("lines", F.lit(0).cast("bigint"),
-                                  lambda a, x: a + F.coalesce(x["quantity"].cast("bigint"), F.lit(0).cast("bigint"))))
-                .cast("bigint").alias("units"),
-                F.count("*").alias("orders"))
+    web = (_web_orders(storefront_events).filter(F.col("day") <= cutoff)
+           .groupBy(F.trunc("day", "quarter").alias("quarter_start"))
+           .agg(F.sum("amount").cast(D24).alias("revenue"), F.sum("q").cast("bigint").alias("units"), F.count("*").alias("orders"))
            .withColumn("partner_id", F.lit("DTC")).withColumn("source", F.lit("orders")))
     scans = (current_scans(scan_data).filter(F.col("week_ending") <= cutoff)
              .join(stores.select("store_id", "retailer_id"), "store_id", "left")

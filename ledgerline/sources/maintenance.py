@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
 from ledgerline.operators.versions import SCAN_KEY, latest_version
+from ledgerline.session import materialize
 from ledgerline.sources import folders
 
 SCAN_VALUES = ["units_sold", "dollars_sold"]
@@ -194,8 +195,13 @@ def guarded_delete_impact(scans: DataFrame, cutoffs: DataFrame, stores: DataFram
 def guarded_scan_delete(scans: DataFrame, cutoffs: DataFrame, stores: DataFrame, out_path: str,
                         as_of: dt.date = DEFAULT_AS_OF, limit: float = 0.015) -> DataFrame:
     """Write the kept scan rows to ``out_path`` unless the delete is refused; returns the
-    impact table.  Nothing is written when refused."""
-    impact = guarded_delete_impact(scans, cutoffs, stores, as_of, limit)
+    impact table.  Nothing is written when refused.
+
+    ``scans`` may be the end of a long plan, so it is computed once: its rows are judged and
+    then filtered from the same stored table.
+    """
+    scans = materialize(scans, "scans-to-judge")
+    impact = materialize(guarded_delete_impact(scans, cutoffs, stores, as_of, limit), "delete-impact")
     refused = impact.filter("refused").limit(1).count() > 0
     if not refused:
         kept = (scans.join(cutoffs.select("store_id", "cutoff"), "store_id", "left")
