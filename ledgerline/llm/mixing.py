@@ -42,38 +42,53 @@ def _place(doc_id: Column, size: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id, size), 64 - LEVELS * LEVEL_BITS)
 
 
-def thresholds(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
-    """Per source of (source, size, place): of, source_size, target, whole and cut.
+def _crossings(sized: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per source, the place at which the running total of words passes ``rest``, and what is
+    short of it there; no row for a source whose documents all fit.
 
-    A source is taken ``whole`` times, and its documents placed before ``cut`` once more.
+    Counts documents from place ``start`` on, of at most ``rest`` words.  Totals by hash
+    bucket show the bucket that crosses, and only that one is looked at again, more finely.
     """
     bits = LEVELS * LEVEL_BITS
+    edges = cuts.select("of", F.lit(0).cast("long").alias("bucket"), "start", F.col("rest").alias("fits"), F.col("rest").alias("short"))
+    for level in range(1, LEVELS + 1):
+        shift = bits - level * LEVEL_BITS
+        inside = F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("place", shift + LEVEL_BITS) == F.col("bucket"))
+        fits = (F.col("place") >= F.col("start")) & (F.col("size") <= F.col("fits"))
+        totals = (sized.join(edges, inside & fits).groupBy("of", F.shiftright("place", shift).alias("next"))
+                  .agg(F.sum("size").alias("words"), *(F.first(c).alias(c) for c in ("start", "fits", "short"))))
+        before = F.sum("words").over(Window.partitionBy("of").orderBy("next")) - F.col("words")
+        crossing = totals.withColumn("short", F.col("short") - before).where("words > short").groupBy("of", "start", "fits").agg(F.min(F.struct("next", "short")).alias("edge"))
+        edges = crossing.select("of", F.col("edge.next").alias("bucket"), "start", "fits", F.col("edge.short").alias("short"))
+    return edges.select(F.col("of").alias("edge_of"), F.col("bucket").alias("cut"), "short")
+
+
+def thresholds(sized: DataFrame, weights: tuple[int, ...], most: int, near: float = 0.005) -> DataFrame:
+    """Per source of (source, size, place): of, source_size, target, whole and spans.
+
+    A source is taken ``whole`` times, and its documents within one of the ``spans`` (from,
+    to, fits) of places once more, if they have at most ``fits`` words.  The first span ends
+    where the next document would pass the target; smaller documents behind it fill what is
+    left, until the source is as ``near`` to its target as asked or nothing more fits.
+    """
+    end = 1 << LEVELS * LEVEL_BITS
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     whole = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0)) + 1e-9), F.lit(0)).cast("long")
     rest = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
-    cuts = materialize(targets.withColumnRenamed("source", "of").withColumn("whole", whole).withColumn("rest", rest).withColumn("cut", F.lit(0).cast("long")), "cuts")
+    cuts = targets.withColumnRenamed("source", "of").withColumn("whole", whole).withColumn("rest", F.when(F.col("whole") < most, rest).otherwise(0.0))
+    cuts = materialize(cuts.withColumn("start", F.lit(0).cast("long")).withColumn("spans", F.expr("cast(array() as array<struct<from: bigint, to: bigint, fits: double>>)")), "cuts")
+    unfilled = (F.col("rest") >= 1) & (F.col("rest") > near * F.col("target")) & (F.col("start") < end)
+    while not cuts.where(unfilled).isEmpty():
+        found = _crossings(sized, cuts.where(unfilled))
+        cut = F.coalesce("cut", F.lit(end))
+        span = F.struct(F.col("start").alias("from"), cut.alias("to"), F.col("rest").alias("fits"))
+        cuts = materialize(cuts.join(found, F.col("of").eqNullSafe(F.col("edge_of")), "left").select(
+            "of", "source_size", "target", "whole", F.when(unfilled, F.coalesce("short", F.lit(0.0))).otherwise(F.col("rest")).alias("rest"),
+            F.when(unfilled, cut + 1).otherwise(F.col("start")).alias("start"), F.when(unfilled, F.array_append("spans", span)).otherwise(F.col("spans")).alias("spans")), "cuts")
+    return cuts.select("of", "source_size", "target", "whole", "spans")
 
-    for level in range(1, LEVELS + 1):
-        shift = bits - level * LEVEL_BITS
-        inside = F.col("source").eqNullSafe(F.col("of")) & (F.shiftright("place", shift + LEVEL_BITS) == F.col("cut"))
-        totals = (sized.join(cuts.select("of", "cut", "rest"), inside).groupBy("of", F.shiftright("place", shift).alias("bucket"))
-                  .agg(F.sum("size").alias("words"), F.first("rest").alias("rest")))
-        before = F.sum("words").over(Window.partitionBy("of").orderBy("bucket")) - F.col("words")
-        edges = totals.withColumn("short", F.col("rest") - before).where("short < words").groupBy("of").agg(F.min(F.struct("bucket", "short", "words")).alias("edge"))
-        edges = edges.select(F.col("of").alias("edge_of"), "edge")
-        cut = F.col("edge.bucket")
-        past = (F.col("cut") + 1) * (1 << LEVEL_BITS)  # no bucket crosses the target: rounding alone is left of the rest
-        if level == LEVELS:  # take the last bucket if that comes nearer to the target
-            cut = cut + (2 * F.col("edge.short") > F.col("edge.words")).cast("long")
-        else:
-            past = past - 1
-        cuts = materialize(cuts.join(edges, F.col("of").eqNullSafe(F.col("edge_of")), "left").select(
-            "of", "source_size", "target", "whole", F.coalesce("edge.short", F.lit(0.0)).alias("rest"), F.coalesce(cut, past).alias("cut")), "cuts")
-    copies_left = F.when(F.col("whole") < most, F.col("cut")).otherwise(0)
-    return cuts.select("of", "source_size", "target", "whole", copies_left.alias("cut"))
-
-
-COPIES = "whole + cast(place < cut as bigint)"
+
+COPIES = "whole + cast(exists(spans, s -> place >= s.from and place < s.to and size <= s.fits) as bigint)"
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
@@ -82,8 +97,9 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most
 
     Sources in code-point order, null last, take the weights in turn.  A source is taken whole
     as often as its target allows, and the rest comes from its documents below a threshold on
-    the hash of their id.  The threshold is found from word totals by source and hash bucket;
-    only the bucket that crosses the target is refined, so no documents are sorted.
+    the hash of their id, then from smaller ones behind it.  Thresholds are found from word
+    totals by source and hash bucket; only the bucket that crosses the target is refined, so
+    no documents are sorted.
 
     Returns one row per input row: doc_id, source, size (words; null texts have none),
     source_size, target, copies and taken (words times copies).  Null ids are allowed; rows

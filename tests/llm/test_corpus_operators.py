@@ -150,6 +150,14 @@ def test_source_mix(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_small_documents_fill_what_a_large_one_leaves(spark):
+    # Made up: in source b a few documents hold most words, and none of them may decide alone.
+    made_up = [(i, "w " * (3000 if i % 50 == 0 else 1 + i % 40), s) for s, ids in (("a", range(1000)), ("b", range(1000, 1600))) for i in ids]
+    out = mixing.mix_sources(spark.createDataFrame(made_up, "doc_id int, text string, source string"), weights=(3, 1)).toPandas()
+    for _, mine in out.groupby("source"):
+        assert abs(mine.taken.sum() - mine.target.iloc[0]) <= 0.005 * mine.target.iloc[0] + 1 and mine.copies.nunique() == 2
+
+
 def test_packing(docs, rows, nothing):
     out = best_fit.pack_documents(docs, capacities=(16, 64, 128), block=30).toPandas()
     assert out.length.sum() == sum(len((r[1] or "").encode().split()) + 1 for r in rows)
