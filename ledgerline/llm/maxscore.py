@@ -1,9 +1,11 @@
-"""Exact top-k search by inner product with score bounds.
+"""Exact top-k search by inner product with score bounds (MaxScore).
 
-A vector is a document whose terms are its dimensions.  In a shard, every term has a bound on
-what it can add to a query's score.  The terms are tried in order of their bounds: the
-essential ones are scored for all rows, the others only for rows that can still reach the
-k-th best score found so far.  The best rows of all shards are merged at the end.
+A vector is a document whose terms are its dimensions with their signs: the posting list of a
+term names the rows of a shard with a component of that sign.  Only terms whose sign agrees
+with the query raise a score, each by a bounded amount.  The terms of least bounds, together
+short of the k-th best score, are non-essential: a row in none of the other lists can't be
+among the best.  So the essential lists are traversed, and their rows looked up under the
+other terms while they can still reach that score.  The best rows of all shards are merged.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 2048
-BLOCK_ROWS = 1024
 
 
 def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
@@ -31,34 +32,52 @@ def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return out
 
 
-def best_rows(query: np.ndarray, own: int, ids: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) of one shard, highest first, ties to smaller ids."""
-    bounds = np.maximum(query * weights.max(axis=0), query * weights.min(axis=0))
-    spread = bounds - np.minimum(query * weights.max(axis=0), query * weights.min(axis=0))
-    terms = np.argsort(-spread)
-    terms = terms[spread[terms] > 0]
-    fixed = int(bounds.sum() - bounds[terms].sum())  # terms on which all rows agree
-    rest = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # the most that terms from here on can add
-    top_ids, top_scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for at in range(0, len(ids), BLOCK_ROWS):
-        rows = np.arange(at, min(at + BLOCK_ROWS, len(ids)))
-        rows = rows[ids[rows] != own]
-        scores = np.full(len(rows), fixed)
-        least = top_scores[-1] if len(top_scores) == k else None
-        step = 0
-        while step < len(terms) and len(rows):
-            # without a least score all terms are essential; later, ever more terms are only probed
-            until = len(terms) if least is None else min(len(terms), max(step + 8, len(terms) // 2))
-            now = terms[step:until]
-            scores = scores + weights[np.ix_(rows, now)] @ query[now]
-            step = until
-            if least is not None:
-                competitive = scores + rest[step] >= least
-                rows, scores = rows[competitive], scores[competitive]
-        found_ids, found = np.concatenate([top_ids, ids[rows]]), np.concatenate([top_scores, scores])
-        order = np.lexsort((found_ids, -found))[:k]
-        top_ids, top_scores = found_ids[order], found[order]
-    return list(zip(top_scores.tolist(), top_ids.tolist()))
+class Shard:
+    """Rows of whole-number weights with a posting list, and a bound, per term.
+
+    A posting list has its rows, their weights, and the ``leading`` rows of the largest weights.
+    """
+
+    def __init__(self, ids: np.ndarray, weights: np.ndarray, leading: int = 50):
+        self.ids, self.weights, self.columns = ids, weights, np.ascontiguousarray(weights.T)
+        self.postings = []
+        for column in self.columns:
+            lists = [np.flatnonzero(column > 0), np.flatnonzero(column < 0)]
+            self.postings.append([(rows, column[rows], rows[np.argsort(-np.abs(column[rows]))[:leading]]) for rows in lists])
+        self.highest, self.lowest = np.maximum(weights.max(axis=0), 0), np.minimum(weights.min(axis=0), 0)
+
+    def _best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        scores = self.weights[rows] @ query
+        order = np.lexsort((self.ids[rows], -scores))[:k]
+        return scores[order], self.ids[rows][order]
+
+    def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
+        """The k best (score, id) for a query, highest first, ties to smaller ids; never its own id."""
+        bounds = np.where(query > 0, query * self.highest, query * self.lowest)
+        terms = np.argsort(-bounds)
+        terms = terms[bounds[terms] > 0]
+        beyond = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # the most that terms from here on can add
+        other = self.ids != own
+        least = None
+        for term in terms[:4]:  # rows that stand out under the strongest terms give a first k-th best score
+            strong = self.postings[term][int(query[term] < 0)][2]
+            scores, _ = self._best(query, strong[other[strong]], k)
+            if len(scores) == k:
+                least = scores[-1] if least is None else max(least, scores[-1])
+        if least is None or least <= 0:  # even a row without any of the terms may be among the best
+            return list(zip(*(x.tolist() for x in self._best(query, np.flatnonzero(other), k))))
+        essential = int(np.argmax(beyond < least))
+        raised, seen = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), bool)
+        for term in terms[:essential]:
+            rows, weights, _ = self.postings[term][int(query[term] < 0)]
+            raised[rows] += weights * query[term]
+            seen[rows] = True
+        rows = np.flatnonzero(seen & other)
+        for at in range(essential, len(terms) + 1):
+            rows = rows[raised[rows] + beyond[at] >= least]
+            if at < len(terms):
+                raised[rows] += np.maximum(self.columns[terms[at]][rows] * query[terms[at]], 0)
+        return list(zip(*(x.tolist() for x in self._best(query, rows, k))))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -86,9 +105,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
         found = []
         if asking.num_rows and shard.num_rows:
             size = max(pa.compute.max(pa.compute.list_value_length(t.column("vector"))).as_py() for t in (asking, shard))
-            weights, ids = _matrix(shard.column("vector"), size), shard.column("id").to_numpy()
+            rows = Shard(shard.column("id").to_numpy(), _matrix(shard.column("vector"), size))
             for own, query in zip(asking.column("id").to_pylist(), _matrix(asking.column("vector"), size)):
-                found += [(own, vec_id, score) for score, vec_id in best_rows(query, own, ids, weights, k)]
+                found += [(own, vec_id, score) for score, vec_id in rows.search(query, own, k)]
         return pa.Table.from_arrays([pa.array([r[i] for r in found], pa.int64()) for i in range(3)], ["query_id", "vec_id", "score"])
 
     found = queries.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
