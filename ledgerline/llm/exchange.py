@@ -42,10 +42,11 @@ def unpack(data: bytes, dtype: type, width: int | None = None) -> np.ndarray:
 def part_count(documents: DataFrame, text: str, part_bytes: int = 2 << 20, most: int = 1000) -> int:
     """Number of parts for a corpus: ``part_bytes`` of text each, and beyond ``most`` parts
     both number and size grow, which keeps the messages between parts few."""
-    return _parts(documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0, part_bytes, most)
+    return parts_for(documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0, part_bytes, most)
 
 
-def _parts(total: int, part_bytes: int, most: int = 1000) -> int:
+def parts_for(total: int, part_bytes: int, most: int = 1000) -> int:
+    """Number of parts for ``total`` bytes, see ``part_count``."""
     parts = math.ceil(total / part_bytes)
     return max(1, parts if parts <= most else math.isqrt(parts * most))
 
@@ -72,7 +73,7 @@ def deal_copies_together(documents: DataFrame, id_column: str, text_column: str,
     sizes = documents.groupBy(alike.alias("alike")).agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("bytes"))
     sizes = materialize(sizes, "beginnings")
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    parts = _parts(total, part_bytes)
+    parts = parts_for(total, part_bytes)
     share = total / parts / 4
     large = sizes.where(F.col("bytes") > share).select("alike", F.ceil(F.col("bytes") / max(share, 1)).alias("spread"))
     rows = documents.select(F.col(id_column).alias("doc_id"), text.alias("text"), alike.alias("alike")).join(F.broadcast(large), "alike", "left")

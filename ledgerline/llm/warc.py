@@ -12,6 +12,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.exchange import parts_for
 from ledgerline.session import materialize, scratch_path
 
 FRAME_BYTES = 1 << 20
@@ -29,6 +31,12 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seek table'
 INDEX = "page_id bigint, bundle string, frame int, offset bigint, length bigint"
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location and the path in it; Spark's names for S3 are understood too."""
+    scheme, colon, rest = path.partition("://")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}{colon}{rest}")
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record.  A revisit names the page with the same payload and has no content."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -53,7 +61,7 @@ class BundleWriter:
 
     def __init__(self, path: str):
         self.path = path
-        system, inner = fs.FileSystem.from_uri(path)
+        system, inner = file_system(path)
         self.file = system.open_output_stream(inner, compression=None)  # frames are compressed here
         self.frames: list[tuple[int, int]] = []
         self.pending: list[bytes] = []
@@ -87,7 +95,7 @@ class BundleReader:
     """Read single frames of a bundle through its seek table."""
 
     def __init__(self, path: str):
-        system, inner = fs.FileSystem.from_uri(path)
+        system, inner = file_system(path)
         self.file = system.open_input_file(inner)
         end = self.file.size()
         count, _, magic = struct.unpack("<IBI", self.file.read_at(9, end - 9))
@@ -125,7 +133,7 @@ def write_bundles(pages: DataFrame, folder: str | None = None, least_bytes: int
         for batch in batches:
             for page in batch.to_pylist():
                 if writer is None:
-                    system, inner = fs.FileSystem.from_uri(folder)
+                    system, inner = file_system(folder)
                     system.create_dir(inner, recursive=True)
                     writer = BundleWriter(f"{folder}/{uuid.uuid4().hex}.warc.zst")
                 index.append((page["page_id"], writer.path, *writer.add(record(page["page_id"], page["url"], page["html"].encode(), page["refers_to"], date))))
@@ -144,21 +152,32 @@ def write_bundles(pages: DataFrame, folder: str | None = None, least_bytes: int
 
 def read_records(index: DataFrame) -> DataFrame:
     """Read the indexed records back: page_id, url, record_type, refers_to, payload_digest,
-    payload_bytes and content, which is null for revisits.  Contents are checked."""
-
-    def read(table: pa.Table) -> pa.Table:
-        rows, reader, held = [], BundleReader(table.column("bundle")[0].as_py()), (-1, b"")
-        page = lambda name: int(name[10:-1]) if name and name != "<urn:page:>" else None
-        for row in table.sort_by([("frame", "ascending"), ("offset", "ascending")]).select(["frame", "offset", "length"]).to_pylist():
-            if row["frame"] != held[0]:
-                held = row["frame"], reader.frame(row["frame"])
-            fields, content = parse(held[1][row["offset"]: row["offset"] + row["length"]])
-            digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
-            if not revisit and base64.b32encode(hashlib.sha1(content).digest()).decode() != digest:
-                raise ValueError(f"content of {fields['WARC-Record-ID']} does not match its digest")
-            rows.append((page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"], page(fields.get("WARC-Refers-To")), digest,
-                         int(fields["WARC-Payload-Length"]), None if revisit else content))
-        types = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "content"])
-
-    return index.groupBy("bundle").applyInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, content binary")
+    payload_bytes and content, which is null for revisits.  Contents are checked.
+
+    Many tasks share a bundle, eight frames at a time, and each holds one frame in memory.
+    """
+    names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "content"]
+    types = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
+    page = lambda name: int(name[10:-1]) if name and name != "<urn:page:>" else None
+
+    def content_of(data: bytes) -> tuple:
+        fields, content = parse(data)
+        digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
+        if not revisit and base64.b32encode(hashlib.sha1(content).digest()).decode() != digest:
+            raise ValueError(f"content of {fields['WARC-Record-ID']} does not match its digest")
+        return (page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"], page(fields.get("WARC-Refers-To")), digest,
+                int(fields["WARC-Payload-Length"]), None if revisit else content)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+        for bundle, held in groupby(places, key=lambda p: p[0]):
+            reader = BundleReader(bundle)
+            for number, records in groupby(held, key=lambda p: p[1]):
+                frame = reader.frame(number)
+                rows = [content_of(frame[offset: offset + length]) for *_, offset, length in records]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            reader.file.close()
+
+    tasks = parts_for(index.agg(F.sum("length")).first()[0] or 0, 8 << 20)
+    frames = index.select("bundle", "frame", "offset", "length").repartition(tasks, "bundle", F.floor(F.col("frame") / 8)).sortWithinPartitions("bundle", "frame", "offset")
+    return frames.mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, content binary")

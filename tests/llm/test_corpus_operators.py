@@ -193,6 +193,9 @@ def test_exact_search(spark):
     expected = {q: [(s, i) for s, i in sorted(((sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:10]] for q in whole if q % 20 == 0}
     assert got == expected
     assert maxscore.top_k(frame.limit(0), F.lit(True)).count() == 0
+    twice = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [-1.0, -1.0]), (3, [0.0, 0.0]), (3, [0.0, 0.0])], "vec_id bigint, embedding array<double>")
+    found = maxscore.top_k(twice, F.col("vec_id") == 1, k=5, scale=1).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 3, 0), (1, 2, 3, 0), (1, 3, 2, -2)]
 
 
 def test_nearest_neighbours(spark):
@@ -273,4 +276,15 @@ def test_archive_round_trip(spark):
         first = {2: 1, 4: 3}.get(page_id)
         assert (r.record_type, r.refers_to, r.payload_bytes) == ("revisit" if first else "response", first, len(payload))
         assert first or hashlib.sha1(bytes(r.content)).digest() == hashlib.sha1(payload).digest()
-    assert warc.write_bundles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+    nothing = warc.write_bundles(spark.createDataFrame([], "page_id bigint, url string, html string"))
+    assert nothing.count() == warc.read_records(nothing).count() == 0
+
+
+def test_archives_are_read_by_many_tasks(spark):
+    # Made up: rows that repeat an id and content, and columns named like those of the index.
+    made_up = [(i, f"http://{i}", random.Random(i).randbytes(30_000).hex(), "frame", 1) for i in range(400)] + [(7, "again", "same", "f", 2), (7, "again", "same", "f", 2), (9, "other", "same", "f", 3)]
+    pages = spark.createDataFrame(made_up, "page_id bigint, url string, html string, bundle string, frame int")
+    records = warc.read_records(warc.write_bundles(pages))
+    assert records.rdd.getNumPartitions() > 1
+    got = Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in records.collect())
+    assert got == Counter([*((i, "response", None, 60_000) for i in range(400)), *[(7, "response", None, 4)] * 2, (9, "revisit", 7, 4)])
