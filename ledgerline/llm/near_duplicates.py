@@ -141,8 +141,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     confirm, schema = _links(width, percent, docs.schema["doc_id"].dataType.simpleString())
     links = docs.join(tiles, "doc_id").groupBy("component", "low", "high").applyInArrow(confirm, schema)
 
-    copies = known.join(sets.select("digest", "check", "lead"), ["digest", "check"]).where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
-    found = components(links.unionByName(copies), "a", "b").withColumnRenamed("node", "doc_id")
-    component = F.coalesce("component", "doc_id")
-    return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
+    # Only the leads of equal sets are linked; their copies, however many, look the component up.
+    led = signed.join(sets.select("digest", "check", "lead"), ["digest", "check"], "left").withColumn("lead", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("lead")))
+    led = materialize(led.select("doc_id", "n_shingles", "lead"), "leads")
+    versions = led.where("lead is not null").groupBy("doc_id").agg(F.min("lead").alias("first"), F.max("lead").alias("last")).where("first <> last")  # ids given to several texts
+    bridges = led.join(versions, "doc_id").where("lead <> first").select(F.col("lead").alias("a"), F.col("first").alias("b")).distinct()
+    found = components(links.unionByName(bridges), "a", "b").withColumnRenamed("node", "lead")
+    component = F.coalesce("component", "lead", "doc_id")
+    return led.join(found, "lead", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
