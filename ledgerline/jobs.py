@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import RELEASE_PERIODS, periods_frame
-from ledgerline.plans import (analyses, capital, checks, conform, costing, dimensions, evidence, facts, ledger, lots, marts, metrics,
-                              release, reports, rules, supply, warehouse, worklists)
+from ledgerline.plans import (analyses, capital, checks, claims, conform, costing, dimensions, evidence, facts, ledger, listing, lots, marts,
+                              metrics, release, reports, risk, rules, supply, warehouse, worklists)
 from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources import copy as copying
 from ledgerline.sources import maintenance, staging
@@ -61,6 +61,26 @@ def deduction_recovery_worklist(spark: SparkSession, path: str) -> DataFrame:
     return worklists.deduction_recovery_worklist(t.deductions, t.disputes, t.trade_partners)
 
 
+def open_receivables(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return claims.open_receivables(t.purchase_orders, t.remittances, t.trade_partners)
+
+
+def deduction_order_links(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return claims.deduction_order_links(t.deductions, t.purchase_orders)
+
+
+def data_fine_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return listing.data_fine_audit(t.chargebacks, t.product_master)
+
+
+def chargeback_risk(spark: SparkSession, path: str) -> DataFrame:
+    t = RawTables(spark, path)
+    return risk.chargeback_risk(t.purchase_orders, t.shipments, t.chargebacks)
+
+
 def otif_scorecard(spark: SparkSession, path: str) -> DataFrame:
     t = RawTables(spark, path)
     return worklists.otif_scorecard(t.purchase_orders, t.trade_partners, t.shipments)

@@ -13,7 +13,7 @@ MODULES = ["ledgerline.sources.staging", "ledgerline.sources.maintenance", "ledg
            "ledgerline.plans.facts", "ledgerline.plans.dimensions", "ledgerline.plans.checks",
            "ledgerline.plans.metrics", "ledgerline.plans.reports", "ledgerline.plans.costing",
            "ledgerline.plans.rules", "ledgerline.plans.analyses", "ledgerline.plans.supply", "ledgerline.plans.worklists",
-           "ledgerline.plans.capital", "ledgerline.plans.ledger", "ledgerline.plans.lots"]
+           "ledgerline.plans.capital", "ledgerline.plans.ledger", "ledgerline.plans.lots", "ledgerline.plans.claims"]
 
 ALIASES = {"stage_raw_tables": "ORDER_LINES_SQL"}
 
