@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +64,10 @@ def chargeback_risk(purchase_orders: DataFrame, shipments: DataFrame, chargeback
             "often": F.log("n_lines"), "volume": F.log1p(F.greatest("units", F.lit(0))), "short": flag(F.col("short") > 0), "late": flag(F.col("late") > 0),
             "short_and_late": flag((F.col("short") > 0) & (F.col("late") > 0)), "partner_risk": F.coalesce("partner_risk", F.lit(0.0)), "sku_risk": F.coalesce("sku_risk", F.lit(0.0))}
         joined = rows.join(partners, "partner_id", "left").join(skus, "sku", "left")
-        named = joined.select(*CASE, "label", *(value.alias(name) for name, value in columns.items()))
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(named)
+        return joined.select(*CASE, "label", *(value.alias(name) for name, value in columns.items()))
 
-    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(described(earlier))
-    chance = vector_to_array("probability")[1]
-    return result(model.transform(described(later)), F.least(F.greatest(chance, F.lit(1e-9)), F.lit(1 - 1e-9)))
+    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described(earlier)))
+    # A fitted model holds on to its session, which can't be sent to tasks once any query of it was observed; its weights can.
+    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    chance = 1 / (1 + F.exp(-log_odds))
+    return result(described(later), F.least(F.greatest(chance, F.lit(1e-9)), F.lit(1 - 1e-9)))

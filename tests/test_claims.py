@@ -5,6 +5,7 @@ import math
 import os
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
@@ -102,3 +103,11 @@ def test_fine_risk_without_earlier_fines(spark):
     shipments = orders.select("order_id", F.col("po_date").alias("ship_date"), "lines")
     fines = spark.createDataFrame([("P", "A", D(2024, 8, 1))] * 2, "partner_id string, sku string, month date")
     assert [tuple(r) for r in risk.chargeback_risk(orders, shipments, fines).collect()] == [("P", "A", D(2024, 8, 1), 0.5, True)]
+
+
+def test_fine_risk_in_a_session_with_observed_queries(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
+    rows = jobs.chargeback_risk(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()
+    assert rows and all(0 < r.probability < 1 for r in rows)
