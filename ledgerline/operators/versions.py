@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 SCAN_KEY = ("sku", "store_id", "week_ending")
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys``, for groupings by them in which most rows have a key of their own.
+
+    Combining such rows before the shuffle drops few of them, yet takes a hash table of all
+    rows that a task reads.  After this shuffle a task only holds its share of the keys,
+    which ``spark.sql.shuffle.partitions`` sets.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_version(df: DataFrame, keys: Sequence[str], order_col: str,
                    value_cols: Sequence[str] | None = None, count_versions: str | None = None) -> DataFrame:
     """One row per key holding the values of the row with the greatest ``order_col``.

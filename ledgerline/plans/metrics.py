@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 
 from ledgerline.functions.calendar import periods_sql_values
 from ledgerline.operators.ranges import PeriodBits, by_period, fill_periods
-from ledgerline.operators.versions import current_disputes, current_scans, distinct_events
+from ledgerline.operators.versions import current_disputes, current_scans, dealt, distinct_events
 from ledgerline.plans.conform import partner_channels
 from ledgerline.plans.costing import FREIGHT_ALLOCATION_SQL, OVERHEAD_ALLOCATION_SQL
 from ledgerline.plans.marts import CHANNEL_CONTRIBUTION_SQL
@@ -280,15 +280,15 @@ def distribution_metrics(distribution_log: DataFrame, scan_data: DataFrame, peri
     start_of, end_of = F.col("authorized_date"), F.col("deauthorized_date")
     counted = {"starts": lambda start, end: start_of.between(start, end), "ends": lambda start, end: end_of.between(start, end),
                "active_at_end": lambda start, end: (start_of <= end) & (end_of.isNull() | (end_of > end))}
-    log = distribution_log.select("sku", "store_id", "authorized_date", "deauthorized_date", *bits.mask(
-        "open", lambda start, end: (start_of <= end) & (end_of.isNull() | (end_of >= start))))
+    rows = distribution_log.agg(*(F.count_if(holds(F.lit(start), F.lit(end))).alias(f"{name}_{i}")
+                                  for name, holds in counted.items() for i, (_, start, end) in enumerate(bits.periods)))
+    log = distribution_log.select("sku", "store_id", *bits.mask("open", lambda start, end: (start_of <= end) & (end_of.isNull() | (end_of >= start))))
     scans = scan_data.select("sku", "store_id", *bits.mask("sold", lambda start, end: F.col("week_ending").between(start, end)))
-    rows = {f"{name}_{i}": F.count_if(holds(F.lit(start), F.lit(end))) for name, holds in counted.items() for i, (_, start, end) in enumerate(bits.periods)}
-    pairs = (log.unionByName(scans, allowMissingColumns=True).groupBy("sku", "store_id")
-             .agg(*bits.combined("open"), *bits.combined("sold"), *(count.alias(name) for name, count in rows.items())))
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows]
+    pairs = (dealt(log.unionByName(scans, allowMissingColumns=True), "sku", "store_id").groupBy("sku", "store_id")
+             .agg(*bits.combined("open"), *bits.combined("sold")))
+    held_and_selling = []
     for i in range(len(bits.periods)):
-        totals += [F.count_if(bits.has("open", i)).alias(f"pairs_{i}"), F.count_if(bits.has("open", i) & bits.has("sold", i)).alias(f"selling_{i}")]
+        held_and_selling += [F.count_if(bits.has("open", i)).alias(f"pairs_{i}"), F.count_if(bits.has("open", i) & bits.has("sold", i)).alias(f"selling_{i}")]
 
     def measures(i: int, period: str) -> F.Column:
         held, selling = F.col(f"pairs_{i}"), F.col(f"selling_{i}")
@@ -296,7 +296,7 @@ def distribution_metrics(distribution_log: DataFrame, scan_data: DataFrame, peri
         return F.struct(F.lit(period).alias("period"), *(F.col(f"{name}_{i}").alias(name) for name in counted),
                         held.alias("overlapping_pairs"), (held - selling).alias("voids"), share.alias("pct_selling"))
 
-    return pairs.agg(*totals).select(F.inline(F.array(*(measures(i, period) for i, (period, *_) in enumerate(bits.periods)))))
+    return rows.crossJoin(pairs.agg(*held_and_selling)).select(F.inline(F.array(*(measures(i, period) for i, (period, *_) in enumerate(bits.periods)))))
 
 
 DISTRIBUTION_METRICS_SQL = f"""

@@ -34,3 +34,9 @@ def test_distribution_over_more_periods_than_one_word_of_bits(spark):
     assert len(got) == 130 and got[str(days[0])] == (0, 0, 0, 0, 0, None)
     assert got[str(days[65])] == (0, 0, 2, 2, 1, 50.0) and got[str(days[70])] == (0, 1, 1, 2, 2, 0.0)
     assert got[str(days[100])] == (1, 0, 2, 2, 2, 0.0) and got[str(days[129])] == (0, 0, 2, 2, 1, 50.0)
+
+
+def test_distribution_rows_are_dealt_by_pair_before_they_are_grouped(spark, sf001):
+    log, scans = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("distribution_log", "scan_data"))
+    plan = plan_of(metrics.distribution_metrics(log, scans, periods_frame(spark)))
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning(sku")[-1]  # a hash table of all pairs of a task
