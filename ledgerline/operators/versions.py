@@ -3,6 +3,7 @@
 All helpers are plain aggregations keyed on the business key, so Spark runs a partial
 (map-side) aggregation before the shuffle: redeliveries and superseded versions are
 dropped before they cross the network, and a hot key costs one combined row per task.
+Weekly scans are the exception: few are restated, so they are dealt out by key first.
 """
 
 from __future__ import annotations
@@ -44,13 +45,15 @@ def latest_version(df: DataFrame, keys: Sequence[str], order_col: str,
     return out.select(*keys, *value_cols, order_col, *([count_versions] if count_versions else []))
 
 
-def current_scans(scan_data: DataFrame, value_cols: Sequence[str] = ("units_sold", "dollars_sold")) -> DataFrame:
+def current_scans(scan_data: DataFrame, value_cols: Sequence[str] = ("units_sold", "dollars_sold"), deal: bool = True) -> DataFrame:
     """Current weekly scan rows: per (sku, store_id, week_ending) the latest received row.
 
     Restatements supersede earlier versions; exact repeats collapse.  Negative units and
-    null dollars are kept as sent.
+    null dollars are kept as sent.  ``deal=False`` leaves rows where they
+    lie, for tables in buckets.
     """
-    return latest_version(scan_data, SCAN_KEY, "received_at", list(value_cols))
+    needed = scan_data.select(*SCAN_KEY, *value_cols, "received_at")
+    return latest_version(dealt(needed, *SCAN_KEY) if deal else needed, SCAN_KEY, "received_at", list(value_cols))
 
 
 def current_disputes(disputes: DataFrame, value_cols: Sequence[str] | None = None) -> DataFrame:

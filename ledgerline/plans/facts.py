@@ -169,7 +169,7 @@ def distribution_facts(distribution_log: DataFrame, stores: DataFrame, scan_data
     Scans are summarised per (sku, store) once and joined to every authorization of the
     pair, so two intervals of one pair carry the same figures.
     """
-    hist = current_scans(scan_data).groupBy("sku", "store_id").agg(
+    hist = current_scans(scan_data, deal=False).groupBy("sku", "store_id").agg(
         F.count("*").alias("scan_weeks"), F.sum("units_sold").cast("bigint").alias("units"),
         F.sum("dollars_sold").cast("decimal(22,2)").alias("dollars"),
         F.round(F.avg("units_sold"), 2).alias("mean_weekly_units"),

@@ -10,6 +10,7 @@ from ledgerline.functions.calendar import reporting_windows
 from ledgerline.functions.numeric import clamp, ratio
 from ledgerline.operators.ranges import asof_backward, by_period
 from ledgerline.operators.versions import current_scans, distinct_events, latest_version
+from ledgerline.plans import analyses
 
 D = dt.date
 TS = dt.datetime
@@ -103,3 +104,13 @@ def test_upsert_rows_modes(spark):
     assert rows(upsert_rows(target, changes.select("k", "n"), ["k"])) == rows(
         spark.createDataFrame([("a", 1, "x"), ("b", 20, "y"), (None, 3, "z"), ("c", 30, None), (None, 99, None)],
                               "k string, n int, s string"))
+
+
+def _below_first_shuffle(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(sku")[-1]
+
+
+def test_scans_are_dealt_by_key_before_they_are_grouped(spark, sf001):
+    scans = spark.read.parquet(f"{sf001}/scan_data.parquet")
+    for grouped in (current_scans(scans), analyses.approx_velocity_quantiles(scans)):
+        assert "Aggregate" not in _below_first_shuffle(grouped)  # a hash table of all rows of a task
