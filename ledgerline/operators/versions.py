@@ -49,9 +49,11 @@ def current_scans(scan_data: DataFrame, value_cols: Sequence[str] = ("units_sold
     """Current weekly scan rows: per (sku, store_id, week_ending) the latest received row.
 
     Restatements supersede earlier versions; exact repeats collapse.  Negative units and
-    null dollars are kept as sent.  ``deal=False`` leaves rows where they
-    lie, for tables in buckets.
+    null dollars are kept as sent.  A table without ``received_at`` holds current rows only
+    and stays as it is.  ``deal=False`` leaves rows where they lie, for tables in buckets.
     """
+    if "received_at" not in scan_data.columns:
+        return scan_data.select(*SCAN_KEY, *value_cols)
     needed = scan_data.select(*SCAN_KEY, *value_cols, "received_at")
     return latest_version(dealt(needed, *SCAN_KEY) if deal else needed, SCAN_KEY, "received_at", list(value_cols))
 

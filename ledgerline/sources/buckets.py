@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_bucketed(df: DataFrame, path: str, columns: Sequence[str], buckets: int) -> None:
+def write_bucketed(df: DataFrame, path: str, columns: Sequence[str], buckets: int, dealt: bool = False) -> None:
     """Write ``df`` to the new folder ``path`` in ``buckets`` files by the hash of ``columns``.
 
-    Choose ``buckets`` so that one of them fits an executor core's share of memory.
+    Choose ``buckets`` so that one of them fits an executor core's share of memory.  Say
+    ``dealt`` if the rows come from ``repartition(buckets, *columns)`` and still lie that way.
     """
     name = f"bucketed_{uuid.uuid4().hex}"
-    (df.repartition(buckets, *columns).write.format("parquet").bucketBy(buckets, *columns).sortBy(*columns)
+    ((df if dealt else df.repartition(buckets, *columns)).write.format("parquet").bucketBy(buckets, *columns).sortBy(*columns)
      .option("path", path).saveAsTable(name))
     df.sparkSession.sql(f"DROP TABLE {name}")  # an external table: only its name goes
 

@@ -114,3 +114,10 @@ def test_scans_are_dealt_by_key_before_they_are_grouped(spark, sf001):
     scans = spark.read.parquet(f"{sf001}/scan_data.parquet")
     for grouped in (current_scans(scans), analyses.approx_velocity_quantiles(scans)):
         assert "Aggregate" not in _below_first_shuffle(grouped)  # a hash table of all rows of a task
+
+
+def test_current_scans_stay_as_they_are(spark, sf001):
+    current = current_scans(spark.read.parquet(f"{sf001}/scan_data.parquet")).drop("received_at").localCheckpoint()
+    again = current_scans(current)
+    assert "Aggregate" not in again._jdf.queryExecution().executedPlan().toString()
+    assert again.columns == current.columns and again.exceptAll(current).isEmpty() and again.count() == current.count()

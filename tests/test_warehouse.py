@@ -44,3 +44,15 @@ def test_facts_in_buckets_join_without_a_shuffle(spark, tables, workdir):
     raw = facts.distribution_facts(tables["distribution_log"], tables["stores"], tables["scan_data"])
     assert "hashpartitioning(sku" in raw._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, got.collect())) == sorted(map(repr, raw.collect()))
+
+
+def test_buckets_follow_the_number_of_scans(spark, tables, workdir, monkeypatch):
+    n = tables["scan_data"].count()
+    monkeypatch.setattr(warehouse, "MIN_BUCKETS", 2)
+    for per_bucket, files in ((n, 2), (n // 5, 5)):
+        monkeypatch.setattr(warehouse, "SCANS_PER_BUCKET", per_bucket)
+        out = os.path.join(workdir, f"tables-{files}")
+        warehouse.nightly_warehouse_build(spark, tables, out, (), ["scan_facts", "distribution_facts"])
+        assert len([f for f in os.listdir(os.path.join(out, "scan_facts")) if f.endswith(".parquet")]) == files
+        want = facts.distribution_facts(tables["distribution_log"], tables["stores"], tables["scan_data"])
+        assert sorted(map(repr, spark.read.parquet(os.path.join(out, "distribution_facts")).collect())) == sorted(map(repr, want.collect()))
