merge_scan_restatements: write merged months once and swap them in by rename

Symptom: A batch that restates weeks wrote its merged months twice, and the first batch was cached although it is read once.
Evidence: Over 5.5 million scans in four batches the job read 41.7 million rows; 6.3 million of them were merged months read back only to be copied into the table.
Fix: Merged months are written by month beside the table and change places with its old months by rename, and the first batch goes straight into the table. A stopped batch still resumes from its complete copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2490 -> 1649 s, shuffle 3.62 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 7.78 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11498 -> 6745 s, shuffle 21.78 -> 17.00 GB, spill 6.34 -> 0.00 GB, read 64.33 -> 47.83 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 2570 -> 1701 s, shuffle 3.62 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 7.78 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
@@ -109,43 +109,51 @@ def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str
 
     The table is Parquet partitioned by the month of week_ending.  Only the months the
     batch touches are read (static partition pruning on a short, calendar-bounded list) and
-    rewritten (dynamic partition overwrite), so a day's restatements cost the months they
-    restate, not the whole history.
+    replaced, so a day's restatements cost the months they restate, not the whole history.
 
     ``staging_path`` belongs to this batch alone.  The merged months are written there first,
-    because a job may not overwrite the files it reads.  A batch that stopped part-way is
-    applied again with the same path, before any later batch: if its staging copy is
-    complete, the months are replaced from it without reading the table, which may lack the
-    month that was being replaced.  A batch that was applied to the end is left alone.
+    because the table must keep its months until all of them are merged, and then change
+    places with the table's by rename.  A batch that stopped part-way is applied again with
+    the same path, before any later batch: if its staging copy is complete, the months still
+    in it are moved without reading the table, which may lack the month that was being
+    replaced.  A batch that was applied to the end is left alone.
     """
-    table = f"{table_path}/current"
+    table, merged = f"{table_path}/current", f"{staging_path}/merged"
     if folders.exists(spark, f"{staging_path}/_APPLIED"):
         return
-    if not folders.exists(spark, f"{staging_path}/_SUCCESS"):
+    if not folders.exists(spark, f"{merged}/_SUCCESS"):
+        if not folders.exists(spark, table):
+            # Reads nothing of the table, so it needs no staging; months that a stopped
+            # first batch left behind are merged like any others.
+            _write_months(merge_scan_batch(None, batch), table)
+            return
         batch = batch.select(*SCAN_KEY, *SCAN_VALUES, "received_at").persist()
         try:
             months = [r[0] for r in batch.select(F.trunc("week_ending", "month")).distinct().collect()]
             if not months:
                 return
-            if not folders.exists(spark, table):
-                # Reads nothing of the table, so it needs no staging; months that a stopped
-                # first batch left behind are merged like any others.
-                _replace_months(merge_scan_batch(None, batch), table)
-                return
             touched = F.col(SCAN_PARTITION).isin([m for m in months if m is not None])
             if None in months:
                 touched = touched | F.col(SCAN_PARTITION).isNull()
             current = spark.read.schema(SCAN_TABLE).parquet(table).filter(touched)
-            merge_scan_batch(current, batch).write.mode("overwrite").parquet(staging_path)
+            _write_months(merge_scan_batch(current, batch), merged)
         finally:
             batch.unpersist()
-    _replace_months(spark.read.parquet(staging_path), table)
+    _replace_months(merged, table)
     folders.mark(spark, f"{staging_path}/_APPLIED")
 
 
-def _replace_months(rows: DataFrame, table: str) -> None:
+def _write_months(rows: DataFrame, path: str) -> None:
     (rows.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(SCAN_PARTITION).parquet(table))
+     .partitionBy(SCAN_PARTITION).parquet(path))
+
+
+def _replace_months(merged: str, table: str) -> None:
+    """Move every month below ``merged`` into ``table``; the months they replace are kept beside ``merged``."""
+    spark = SparkSession.active()
+    months = [name for name in folders.children(spark, merged) if name.startswith(f"{SCAN_PARTITION}=")]
+    folders.swap_in(spark, [(f"{merged}/{month}", f"{table}/{month}") for month in months], f"{merged}-replaced")
+    spark.catalog.refreshByPath(table)
 
 
 def read_current_scans(spark, table_path: str) -> DataFrame:

@@ -200,6 +200,25 @@ def test_partitioned_scan_merge_rewrites_only_touched_months(spark, workdir):
     assert _rows(maintenance.read_current_scans(spark, at_once)) == got
 
 
+def test_scan_merge_writes_merged_months_once(spark, workdir):
+    from ledgerline.sources import maintenance
+    schema = ("sku string, store_id string, week_ending date, units_sold int, dollars_sold decimal(10,2), "
+              "received_at timestamp_ntz")
+    jan, mar = dt.date(2024, 1, 6), dt.date(2024, 3, 2)
+    table = os.path.join(workdir, "table")
+    batches = [[], [("A", "S1", jan, 5, None, TS(2024, 1, 8)), ("A", "S1", mar, 7, None, TS(2024, 3, 4))],
+               [("A", "S1", mar, 8, None, TS(2024, 3, 9)), (None, "S1", None, 1, None, TS(2024, 3, 9))], []]
+    for i, batch in enumerate(batches):
+        maintenance.apply_scan_batch(spark, table, spark.createDataFrame(batch, schema), os.path.join(workdir, f"s{i}"))
+    assert {tuple(r) for r in maintenance.read_current_scans(spark, table).collect()} == {
+        ("A", "S1", jan, 5, None, TS(2024, 1, 8), 1), ("A", "S1", mar, 8, None, TS(2024, 3, 9), 2),
+        (None, "S1", None, 1, None, TS(2024, 3, 9), 1)}
+    # The files merged in staging are the table's files now, and the month they replace is kept beside them.
+    staged = os.path.join(workdir, "s2")
+    assert [d for d in os.listdir(os.path.join(staged, "merged")) if d.startswith("week_month=")] == []
+    assert os.listdir(os.path.join(staged, "merged-replaced")) == ["week_month=2024-03-01"]
+
+
 def test_scan_merge_resumes_after_a_stop_at_each_write(spark, workdir, monkeypatch):
     from ledgerline.sources import maintenance
     schema = ("sku string, store_id string, week_ending date, units_sold int, dollars_sold decimal(10,2), "
