stream_scan_current_totals: merge scan versions with one sort instead of lists per key

Symptom: Merging a large batch into the current scan table spilled to disk, before the shuffle and after it.
Evidence: Over 55 million scans (sf0.1 a hundred times, 6 local cores, 6 GB heap, 80 shuffle partitions) grouping the versions of each key into lists spilled 965 MB in the tasks that read the feed and 2,117 MB in those that merged it. Few scans are restated, so nearly all rows were sorted in both places, and again to be written by month.
Fix: Rows are shuffled as they are and sorted once, by month and key. A window picks the latest version, and the order serves the writing too. merge_scan_restatements uses the same merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1615 -> 974 s, shuffle 2.37 -> 1.91 GB, spill 1.85 -> 0.00 GB, read 4.15 -> 1.05 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 7986 -> 4341 s, shuffle 14.42 -> 11.43 GB, spill 28.09 -> 0.00 GB, read 24.73 -> 6.27 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 1573 -> 1021 s, shuffle 2.37 -> 1.91 GB, spill 1.85 -> 0.00 GB, read 4.17 -> 1.05 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import DEFAULT_AS_OF
@@ -94,14 +94,24 @@ def merge_scan_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
     ``seen`` lists the distinct received_at of every version ever applied to the key, so
     re-applying a batch changes neither the row nor its number of versions.
+
+    Grouping into lists would sort all rows before the shuffle and again after it, as few
+    are restated.  A window sorts them once, after the shuffle, and by month first, which is
+    the order that writing by month needs.
     """
-    key, value = list(SCAN_KEY), [*SCAN_VALUES, "received_at"]
-    rows = batch.select(*key, *value, F.array_compact(F.array("received_at")).alias("seen"))
+    key = list(SCAN_KEY)
+    rows = batch.select(*key, *SCAN_VALUES, "received_at", F.lit(None).cast("array<timestamp_ntz>").alias("seen"))
     if current is not None:
-        rows = current.select(*key, *value, "seen").unionByName(rows)
-    return rows.groupBy(*key).agg(
-        *[F.max_by(c, "received_at").alias(c) for c in SCAN_VALUES], F.max("received_at").alias("received_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"))
+        rows = current.select(*rows.columns).unionByName(rows)
+    latest_first = Window.partitionBy(SCAN_PARTITION, *key).orderBy(F.desc_nulls_last("received_at"))
+    versions = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = rows.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month")).withColumns({
+        "place": F.row_number().over(latest_first), "before": F.collect_set("seen").over(versions),
+        "sent": F.collect_set("received_at").over(versions)}).filter("place = 1")
+    # A row without an arrival time is no version, so its values don't count.
+    return latest.select(
+        *key, *[F.when(F.col("received_at").isNotNull(), F.col(c)).alias(c) for c in SCAN_VALUES], "received_at",
+        F.sort_array(F.array_union(F.flatten("before"), "sent")).alias("seen"), SCAN_PARTITION)
 
 
 def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str) -> None:
@@ -144,8 +154,7 @@ def apply_scan_batch(spark, table_path: str, batch: DataFrame, staging_path: str
 
 
 def _write_months(rows: DataFrame, path: str) -> None:
-    (rows.withColumn(SCAN_PARTITION, F.trunc("week_ending", "month")).write.mode("overwrite")
-     .partitionBy(SCAN_PARTITION).parquet(path))
+    rows.write.mode("overwrite").partitionBy(SCAN_PARTITION).parquet(path)
 
 
 def _replace_months(merged: str, table: str) -> None:

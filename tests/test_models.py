@@ -139,6 +139,20 @@ def test_scan_merge_is_order_and_batch_independent(spark):
     assert (a[3], a[4], a[6]) == (6, None, 3)
 
 
+def test_scan_merge_sorts_rows_once(spark):
+    rows = [("A", "S1", D(2024, 1, 6), 5, Decimal("10"), None), ("A", "S1", D(2024, 1, 6), 6, None, TS(2024, 1, 8)),
+            ("B", "S1", D(2024, 1, 6), 7, Decimal("7"), None), (None, "S1", None, 1, None, TS(2024, 1, 9)),
+            (None, "S1", None, 1, None, TS(2024, 1, 9)), (None, "S1", None, 2, Decimal("2"), TS(2024, 1, 2))]
+    merged = maintenance.merge_scan_batch(None, spark.createDataFrame(rows, SCAN))
+    # A row without an arrival time keeps its key, but counts as no version; null keys are keys.
+    assert {(*r[:6], tuple(r.seen)) for r in merged.collect()} == {
+        ("A", "S1", D(2024, 1, 6), 6, None, TS(2024, 1, 8), (TS(2024, 1, 8),)),
+        ("B", "S1", D(2024, 1, 6), None, None, None, ()),
+        (None, "S1", None, 1, None, TS(2024, 1, 9), (TS(2024, 1, 2), TS(2024, 1, 9)))}
+    plan = merged.sortWithinPartitions("week_month")._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Sort ["), plan.count("Exchange"), plan.count("Aggregate")) == (1, 1, 0)
+
+
 def test_fingerprint_laws(spark):
     base = [("x", 1), ("y", None), ("z ", 2)]
     schema = "a string, b int"
