scan_arrival_audit: shuffle scans once and count restatements in order of arrival

Symptom: The audit shuffled over five times the bytes of its input.
Evidence: Over 5.5 million scans it shuffled nearly all rows three times, 173, 153 and 108 MB: to drop copies, to find the distinct arrivals of a key, and to group by key.
Fix: Scans are shuffled once, by SKU, store and week, and sorted by arrival. Copies then follow each other, and a restated key is counted where its second version begins. Stores are still broadcast only if Spark finds them small enough.
Effect: at 1 GB of input CPU 929 -> 671 s, shuffle 4.43 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 805 -> 304 MB; at 6 GB of input CPU 4175 -> 2554 s, shuffle 26.91 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 705 -> 353 MB; with hot keys, at 1 GB of input CPU 912 -> 562 s, shuffle 4.43 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 805 -> 304 MB.

@@ -131,16 +131,24 @@ SELECT min(v), max(v), quantile_cont(v, 0.1), quantile_cont(v, 0.9), sum(r) FILT
 
 
 def scan_arrival_audit(scan_data: DataFrame, stores: DataFrame) -> DataFrame:
-    """How late and how often weekly scans arrive and are restated, per retailer and week."""
-    raw = scan_data.distinct()
-    lag = F.datediff(F.to_date("received_at"), "week_ending")
-    per_key = raw.withColumn("lag", lag).groupBy(*SCAN_KEY).agg(
-        F.count("*").alias("rows"), F.count_distinct("received_at").alias("versions"),
-        F.count_if(F.col("lag") > 7).alias("late"), F.max("lag").alias("max_lag"))
-    d = per_key.join(stores.select("store_id", "retailer_id"), "store_id", "left")
+    """How late and how often weekly scans arrive and are restated, per retailer and week.
+
+    Scans are shuffled once, by SKU, store and week.  In order of arrival, copies of a row
+    follow each other, and a restated key is counted at the first row of its second version,
+    so no grouping by key is needed.
+    """
+    values = [c for c in scan_data.columns if c not in (*SCAN_KEY, "received_at")]
+    arrival = Window.partitionBy(*SCAN_KEY).orderBy("received_at", *values)
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = F.lag("received_at").over(arrival)
+    raw = scan_data.withColumns({
+        "first_copy": F.row_number().over(arrival) == F.rank().over(arrival),
+        "second_version": (F.col("received_at") > previous) & (previous == F.min("received_at").over(so_far))})
+    d = (raw.filter("first_copy").withColumn("lag", F.datediff(F.to_date("received_at"), "week_ending"))
+         .join(stores.select("store_id", "retailer_id"), "store_id", "left"))
     return d.groupBy("retailer_id", "week_ending").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.count_if(F.col("versions") > 1).alias("restated_keys"),
-        F.sum("late").cast("bigint").alias("late_rows"), F.max("max_lag").cast("int").alias("max_lag_days"))
+        F.count("*").alias("rows"), F.count_if("second_version").alias("restated_keys"),
+        F.count_if(F.col("lag") > 7).alias("late_rows"), F.max("lag").alias("max_lag_days"))
 
 
 SCAN_ARRIVAL_AUDIT_SQL = """

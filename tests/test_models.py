@@ -153,6 +153,21 @@ def test_scan_merge_sorts_rows_once(spark):
     assert (plan.count("Sort ["), plan.count("Exchange"), plan.count("Aggregate")) == (1, 1, 0)
 
 
+def test_scan_arrival_audit_shuffles_scans_once(spark):
+    w = D(2024, 1, 6)
+    rows = [("A", "S1", w, 5, None, TS(2024, 1, 8)), ("A", "S1", w, 5, None, TS(2024, 1, 8)),   # a copy
+            ("A", "S1", w, 6, None, TS(2024, 1, 20)), ("A", "S1", w, 7, None, TS(2024, 2, 5)),  # restated twice
+            ("B", "S1", w, 1, Decimal("1"), TS(2024, 1, 8)), ("B", "S1", w, 1, None, TS(2024, 1, 8)),
+            ("C", "S1", w, 1, None, None), ("C", "S1", w, 1, None, TS(2024, 1, 9)),             # one known arrival
+            (None, "S2", None, 1, None, TS(2024, 1, 8)), (None, "S2", None, 1, None, TS(2024, 1, 9)),
+            ("A", "S9", w, 1, None, None), ("A", None, w, 1, None, TS(2024, 1, 8))]
+    stores = spark.createDataFrame([("S1", "R1"), ("S2", "R1"), (None, "R2")], "store_id string, retailer_id string")
+    got = analyses.scan_arrival_audit(spark.createDataFrame(rows, SCAN), stores)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sku") == 1
+    assert {tuple(r) for r in got.collect()} == {("R1", w, 7, 1, 2, 30), ("R1", None, 2, 1, 0, None), (None, w, 2, 0, 0, 2)}
+
+
 def test_fingerprint_laws(spark):
     base = [("x", 1), ("y", None), ("z ", 2)]
     schema = "a string, b int"
